@@ -1,0 +1,51 @@
+"""Each job against a DuckDB statement of what it returns, on whole tables.
+
+Runs on sf0.01 and on the small "odd" copy with nulls, repeats and
+repeated keys.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from oracle import assert_same, duck
+from venue_analytics.operators import categories as cat
+from venue_analytics.operators import recommend as rec
+from venue_analytics.operators import reviews as rev
+from venue_analytics.operators import users as usr
+from venue_analytics.plans import summaries as s
+
+CASES = [
+    (s.category_tokens, cat.CATEGORY_TOKENS_SQL),
+    (s.city_category_counts, cat.CITY_CATEGORY_COUNTS_SQL),
+    (s.city_category, cat.CITY_CATEGORY_SQL),
+    (s.city_category_corrected, cat.CITY_CATEGORY_CORRECTED_SQL),
+    (s.top_categories_per_city, cat.TOP_CATEGORIES_PER_CITY_SQL),
+    (s.category_cooccurrence, cat.CATEGORY_COOCCURRENCE_SQL),
+    (s.review_business_join, rev.REVIEW_BUSINESS_JOIN_SQL),
+    (s.review_summary, rev.REVIEW_SUMMARY_SQL),
+    (s.review_summary_corrected, rev.REVIEW_SUMMARY_CORRECTED_SQL),
+    (s.review_summary_deduplicated, rev.REVIEW_SUMMARY_DEDUPLICATED_SQL),
+    (s.dedupe_reviews, rev.CURRENT_REVIEWS_SQL),
+    (s.user_summary, usr.USER_SUMMARY_SQL),
+    (s.user_summary_corrected, usr.USER_SUMMARY_CORRECTED_SQL),
+    (s.elite_year_counts, usr.ELITE_YEAR_COUNTS_SQL),
+    (s.prepared_requests, rec.PREPARED_REQUESTS_SQL),
+    (s.same_cell_pairs, rec.SAME_CELL_PAIRS_SQL),
+    (s.eligible_pairs, rec.ELIGIBLE_PAIRS_SQL),
+    (s.ranked_candidates, rec.RANKED_CANDIDATES_SQL),
+    (s.business_recommendation, rec.BUSINESS_RECOMMENDATION_SQL),
+    (s.business_recommendation_latest_request, rec.BUSINESS_RECOMMENDATION_LATEST_REQUEST_SQL),
+    (s.business_recommendation_corrected, rec.BUSINESS_RECOMMENDATION_CORRECTED_SQL),
+    (s.recommendation_reach, rec.RECOMMENDATION_REACH_SQL),
+    (s.category_supply_demand_by_cell, rec.CATEGORY_SUPPLY_DEMAND_BY_CELL_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, data_root, folder, job, sql):
+    d = os.path.join(data_root, folder)
+    assert_same(job(spark, d), duck(d), sql)
