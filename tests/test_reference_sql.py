@@ -15,6 +15,11 @@ from venue_analytics.operators import categories as cat
 from venue_analytics.operators import recommend as rec
 from venue_analytics.operators import reviews as rev
 from venue_analytics.operators import users as usr
+from venue_analytics.operators import activity as act
+from venue_analytics.operators import graph as gr
+from venue_analytics.operators import quality as qa
+from venue_analytics.operators import text as txt
+from venue_analytics.plans import reports as r
 from venue_analytics.plans import summaries as s
 
 CASES = [
@@ -41,6 +46,31 @@ CASES = [
     (s.business_recommendation_corrected, rec.BUSINESS_RECOMMENDATION_CORRECTED_SQL),
     (s.recommendation_reach, rec.RECOMMENDATION_REACH_SQL),
     (s.category_supply_demand_by_cell, rec.CATEGORY_SUPPLY_DEMAND_BY_CELL_SQL),
+    (s.business_geohash, s.BUSINESS_GEOHASH_SQL),
+    (s.request_geohash, s.REQUEST_GEOHASH_SQL),
+    (s.business_popularity, s.BUSINESS_POPULARITY_SQL),
+    (s.business_hours_map, s.BUSINESS_HOURS_MAP_SQL),
+    (s.weekly_schedule, s.WEEKLY_SCHEDULE_SQL),
+    (r.businesses_open_at, r.BUSINESSES_OPEN_AT_SQL),
+    (r.open_businesses_by_hour, r.OPEN_BUSINESSES_BY_HOUR_SQL),
+    (r.category_rating_summary, r.CATEGORY_RATING_SUMMARY_SQL),
+    (r.input_quality_report, r.INPUT_QUALITY_REPORT_SQL),
+    (r.orphan_reviews, qa.ORPHAN_REVIEWS_SQL),
+    (r.businesses_without_reviews, qa.BUSINESSES_WITHOUT_REVIEWS_SQL),
+    (r.review_count_drift, qa.REVIEW_COUNT_DRIFT_SQL),
+    (r.malformed_hours_report, qa.MALFORMED_HOURS_REPORT_SQL),
+    (r.repeat_reviews_same_user_business, qa.REPEAT_REVIEWS_SAME_USER_BUSINESS_SQL),
+    (r.city_business_profile, qa.CITY_BUSINESS_PROFILE_SQL),
+    (r.city_spelling_variants, qa.CITY_SPELLING_VARIANTS_SQL),
+    (r.monthly_business_ratings, act.MONTHLY_BUSINESS_RATINGS_SQL),
+    (r.rolling_90d_business_rating, act.ROLLING_90D_BUSINESS_RATING_SQL),
+    (r.user_review_activity, act.USER_REVIEW_ACTIVITY_SQL),
+    (r.business_review_concentration, act.BUSINESS_REVIEW_CONCENTRATION_SQL),
+    (r.friend_degree_distribution, gr.FRIEND_DEGREE_DISTRIBUTION_SQL),
+    (r.unreciprocated_friendships, gr.UNRECIPROCATED_FRIENDSHIPS_SQL),
+    (r.user_social_reach, gr.USER_SOCIAL_REACH_SQL),
+    (r.friend_components, gr.FRIEND_COMPONENTS_SQL),
+    (r.top_words_by_star, txt.TOP_WORDS_BY_STAR_SQL),
 ]
 
 

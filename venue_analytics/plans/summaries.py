@@ -155,3 +155,42 @@ def recommendation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_supply_demand_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.category_supply_demand_by_cell(src.location_requests(spark, data_dir), src.businesses(spark, data_dir))
+
+
+# DuckDB statements stating what the per-row jobs above return.
+_DAYS_SQL = "['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday']"
+_DAY_VALUES_SQL = ("[hours.Monday, hours.Tuesday, hours.Wednesday, hours.Thursday, hours.Friday, "
+                   "hours.Saturday, hours.Sunday]")
+
+BUSINESS_GEOHASH_SQL = f"""
+SELECT business_id, {rec.geohash_sql('latitude', 'longitude', 9)} AS geohash9,
+       {rec.geohash_sql('latitude', 'longitude', 5)} AS geohash5
+FROM businesses
+"""
+
+REQUEST_GEOHASH_SQL = f"""
+SELECT request_id, user_id, {rec.geohash_sql('latitude', 'longitude', 5)} AS geokey FROM location_requests
+"""
+
+BUSINESS_POPULARITY_SQL = "SELECT business_id, (review_count * stars)::FLOAT AS popularity FROM businesses"
+
+BUSINESS_HOURS_MAP_SQL = f"""
+SELECT business_id, unnest({_DAYS_SQL}) AS day,
+       unnest(CASE WHEN hours IS NULL THEN ['', '', '', '', '', '', ''] ELSE {_DAY_VALUES_SQL} END) AS hours
+FROM businesses
+"""
+
+_PAT = "'^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$'"
+
+WEEKLY_SCHEDULE_SQL = f"""
+SELECT business_id, day,
+       (TRY_CAST(regexp_extract(v, {_PAT}, 1) AS INT) * 3600 + TRY_CAST(regexp_extract(v, {_PAT}, 2) AS INT) * 60)
+         AS open_s,
+       (TRY_CAST(regexp_extract(v, {_PAT}, 3) AS INT) * 3600 + TRY_CAST(regexp_extract(v, {_PAT}, 4) AS INT) * 60)
+         AS close_s
+FROM (SELECT business_id, unnest({_DAYS_SQL}) AS day, unnest({_DAY_VALUES_SQL}) AS v
+      FROM businesses WHERE hours IS NOT NULL)
+WHERE regexp_matches(v, {_PAT})
+  AND TRY_CAST(regexp_extract(v, {_PAT}, 1) AS INT) <= 23 AND TRY_CAST(regexp_extract(v, {_PAT}, 2) AS INT) <= 59
+  AND TRY_CAST(regexp_extract(v, {_PAT}, 3) AS INT) <= 23 AND TRY_CAST(regexp_extract(v, {_PAT}, 4) AS INT) <= 59
+"""
