@@ -21,6 +21,7 @@ from venue_analytics.operators import quality as qa
 from venue_analytics.operators import text as txt
 from venue_analytics.plans import reports as r
 from venue_analytics.plans import summaries as s
+from venue_analytics.plans import tables as t
 
 CASES = [
     (s.category_tokens, cat.CATEGORY_TOKENS_SQL),
@@ -33,7 +34,7 @@ CASES = [
     (s.review_summary, rev.REVIEW_SUMMARY_SQL),
     (s.review_summary_corrected, rev.REVIEW_SUMMARY_CORRECTED_SQL),
     (s.review_summary_deduplicated, rev.REVIEW_SUMMARY_DEDUPLICATED_SQL),
-    (s.dedupe_reviews, rev.CURRENT_REVIEWS_SQL),
+    (t.dedupe_reviews, rev.CURRENT_REVIEWS_SQL),
     (s.user_summary, usr.USER_SUMMARY_SQL),
     (s.user_summary_corrected, usr.USER_SUMMARY_CORRECTED_SQL),
     (s.elite_year_counts, usr.ELITE_YEAR_COUNTS_SQL),

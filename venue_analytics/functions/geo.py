@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The geohash base-32 alphabet, in digit order (value 0 to 31).
@@ -27,32 +27,41 @@ def valid_point(lat: Column, lon: Column) -> Column:
     )
 
 
-def _cell_index(value: Column, low: float, high: float, bits: int) -> Column:
-    """Index of the bisection interval holding ``value`` after ``bits`` halvings.
+def _quotient(value: Column, low: float, high: float, bits: int) -> Column:
+    """Floating-point estimate of the interval index, clamped to the valid range."""
+    n = 1 << bits
+    width = (high - low) / n
+    return F.least(
+        F.greatest(F.floor((value - F.lit(low)) / F.lit(width)).cast("long"), F.lit(0).cast("long")),
+        F.lit(n - 1).cast("long"),
+    )
+
+
+def _corrected(value: Column, q: Column, low: float, high: float, bits: int) -> Column:
+    """Nudge the estimate by one against the exact interval edges.
 
     Bisection puts a value on a midpoint into the upper half, which is the
-    same as ``floor((value - low) / width)``.  The quotient is computed in
-    floating point and then nudged by one against the exact interval edges
-    (dyadic fractions of the range, exact in a double), so the result equals
-    true bisection even next to an edge.  The top of the range falls in the
-    last interval.
+    same as ``floor((value - low) / width)``.  The edges are dyadic
+    fractions of the range, exact in a double, so comparing against them
+    gives true bisection even next to an edge.  The top of the range falls
+    in the last interval.
     """
     n = 1 << bits
     width = (high - low) / n
-    last = F.lit(n - 1).cast("long")
-    q = F.least(
-        F.greatest(F.floor((value - F.lit(low)) / F.lit(width)).cast("long"), F.lit(0).cast("long")),
-        last,
-    )
     edge = q.cast("double") * F.lit(width) + F.lit(low)
     next_edge = (q + 1).cast("double") * F.lit(width) + F.lit(low)
     return (
         F.when(value < edge, q - 1)
-        .when((q < last) & (value >= next_edge), q + 1)
+        .when((q < F.lit(n - 1)) & (value >= next_edge), q + 1)
         .otherwise(q)
     )
 
 
+def _cell_index(value: Column, low: float, high: float, bits: int) -> Column:
+    """Index of the bisection interval holding ``value`` after ``bits`` halvings."""
+    return _corrected(value, _quotient(value, low, high, bits), low, high, bits)
+
+
 def _char_table(first_axis_bits: int) -> str:
     """Alphabet re-ordered for one geohash character.
 
@@ -82,7 +91,8 @@ def geohash(lat: Column, lon: Column, precision: int) -> Column:
 
     Bits alternate starting with longitude; each bit halves the current range
     and is 1 when the value is at or above the midpoint.  Null when a
-    coordinate is null or out of range.
+    coordinate is null or out of range.  Prefer :func:`with_geohash` inside
+    DataFrame pipelines: it yields the same value with smaller generated code.
     """
     if not 1 <= precision <= 12:
         raise ValueError("geohash precision must be between 1 and 12")
@@ -90,24 +100,49 @@ def geohash(lat: Column, lon: Column, precision: int) -> Column:
     nlon, nlat = (total + 1) // 2, total // 2
     ilon = _cell_index(lon, -180.0, 180.0, nlon)
     ilat = _cell_index(lat, -90.0, 90.0, nlat)
-    # Both kinds of character read bits in the order a b a b a, where a is
-    # the axis holding three of the five bits, so one table serves both.
+    return F.when(valid_point(lat, lon), _chars(ilon, ilat, precision))
+
+
+def _chars(ilon: Column, ilat: Column, precision: int) -> Column:
+    total = 5 * precision
+    nlon, nlat = (total + 1) // 2, total // 2
     table = F.lit(_char_table(3))
     chars = []
     for k in range(precision):
         if k % 2 == 0:
-            # Stream positions 5k..5k+4 start on a longitude bit: 3 lon, 2 lat.
             top = 5 * k // 2
             a = F.shiftright(ilon, nlon - 3 - top).bitwiseAND(F.lit(7))
             b = F.shiftright(ilat, nlat - 2 - top).bitwiseAND(F.lit(3))
-            chars.append(F.substr(table, a * 4 + b + 1, F.lit(1)))
         else:
-            # Starts on a latitude bit: 3 lat, 2 lon.
             top = (5 * k - 1) // 2
             a = F.shiftright(ilat, nlat - 3 - top).bitwiseAND(F.lit(7))
             b = F.shiftright(ilon, nlon - 2 - (top + 1)).bitwiseAND(F.lit(3))
-            chars.append(F.substr(table, a * 4 + b + 1, F.lit(1)))
-    return F.when(valid_point(lat, lon), F.concat(*chars))
+        chars.append(F.substr(table, a * 4 + b + 1, F.lit(1)))
+    return F.concat(*chars)
+
+
+def with_geohash(df: DataFrame, lat: str, lon: str, precision: int, out: str) -> DataFrame:
+    """Add the geohash of (lat, lon) as column ``out``, computed in stages.
+
+    Same result as :func:`geohash`, but each axis index is its own column,
+    so the generated code evaluates it once instead of once per character
+    (smaller code, much faster to compile).
+    """
+    if not 1 <= precision <= 12:
+        raise ValueError("geohash precision must be between 1 and 12")
+    total = 5 * precision
+    nlon, nlat = (total + 1) // 2, total // 2
+    tmp = [f"_{out}_q_lon", f"_{out}_q_lat", f"_{out}_lon", f"_{out}_lat"]
+    df = df.withColumns({
+        tmp[0]: _quotient(F.col(lon), -180.0, 180.0, nlon),
+        tmp[1]: _quotient(F.col(lat), -90.0, 90.0, nlat),
+    })
+    df = df.withColumns({
+        tmp[2]: _corrected(F.col(lon), F.col(tmp[0]), -180.0, 180.0, nlon),
+        tmp[3]: _corrected(F.col(lat), F.col(tmp[1]), -90.0, 90.0, nlat),
+    })
+    df = df.withColumn(out, F.when(valid_point(F.col(lat), F.col(lon)), _chars(F.col(tmp[2]), F.col(tmp[3]), precision)))
+    return df.drop(*tmp)
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
@@ -150,39 +185,61 @@ def _band_cells(band: Column, band_deg: float, radius_km: float,
     )
 
 
-def radius_block(lat: Column, lon: Column, radius_km: float,
-                 earth_radius_km: float = EARTH_RADIUS_KM) -> Column:
-    """Block key (band, cell) of a point, for a radius search of ``radius_km``.
+def radius_band(lat: Column, radius_km: float, earth_radius_km: float = EARTH_RADIUS_KM) -> Column:
+    """Latitude band index of a point for a radius search."""
+    h = radius_band_height_deg(radius_km, earth_radius_km)
+    return F.floor((lat + F.lit(90.0)) / F.lit(h)).cast("long")
 
-    Null for an invalid point.  Blocks are about ``radius_km`` on a side, so
-    every point within the radius of another lies in that point's block or
-    in one of the blocks listed by :func:`radius_neighbour_blocks`.
-    """
+
+def radius_cell(band: Column, lon: Column, radius_km: float, earth_radius_km: float = EARTH_RADIUS_KM,
+                offset: int = 0) -> Column:
+    """Longitude cell of ``lon`` in ``band``, shifted by ``offset`` cells with wrap-around."""
     h = radius_band_height_deg(radius_km, earth_radius_km)
-    band = F.floor((lat + F.lit(90.0)) / F.lit(h)).cast("long")
     n = _band_cells(band, h, radius_km, earth_radius_km)
-    cell = F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(360.0) * n).cast("long"), n)
-    return F.when(valid_point(lat, lon), F.struct(band.alias("band"), cell.alias("cell")))
+    return F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(360.0) * n).cast("long") + F.lit(offset), n)
+
+
+def with_radius_block(df: DataFrame, lat: str, lon: str, radius_km: float, out: str = "block",
+                      earth_radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Add the block key (band, cell) of each point; null for an invalid point.
+
+    Blocks are about ``radius_km`` on a side, so every point within the
+    radius of another lies in that point's block or in one of the blocks
+    listed by :func:`with_neighbour_blocks`.
+    """
+    band = f"_{out}_band"
+    df = df.withColumn(band, radius_band(F.col(lat), radius_km, earth_radius_km))
+    key = F.struct(F.col(band).alias("band"), radius_cell(F.col(band), F.col(lon), radius_km, earth_radius_km).alias("cell"))
+    return df.withColumn(out, F.when(valid_point(F.col(lat), F.col(lon)), key)).drop(band)
 
 
-def radius_neighbour_blocks(lat: Column, lon: Column, radius_km: float,
-                            earth_radius_km: float = EARTH_RADIUS_KM) -> Column:
-    """Distinct block keys that can hold a point within ``radius_km``.
+def with_neighbour_blocks(df: DataFrame, lat: str, lon: str, radius_km: float, out: str = "blocks",
+                          earth_radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Add the distinct block keys that can hold a point within ``radius_km``.
 
     Up to nine keys: the bands above, at and below the point, and in each
     band the cell under the point's longitude and its two neighbours,
-    wrapping across the antimeridian.  Null for an invalid point.
+    wrapping across the antimeridian.  Null for an invalid point.  The band
+    and per-band cells are separate columns so each expression stays small.
     """
+    band = f"_{out}_band"
     h = radius_band_height_deg(radius_km, earth_radius_km)
-    band = F.floor((lat + F.lit(90.0)) / F.lit(h)).cast("long")
+    df = df.withColumn(band, radius_band(F.col(lat), radius_km, earth_radius_km))
+    counts = {f"_{out}_n{i}": _band_cells(F.col(band) + F.lit(i - 1), h, radius_km, earth_radius_km) for i in range(3)}
+    df = df.withColumns(counts)
+    centres = {
+        f"_{out}_c{i}": F.floor((F.col(lon) + F.lit(180.0)) / F.lit(360.0) * F.col(f"_{out}_n{i}")).cast("long")
+        for i in range(3)
+    }
+    df = df.withColumns(centres)
     keys = []
-    for db in (-1, 0, 1):
-        b = band + db
-        n = _band_cells(b, h, radius_km, earth_radius_km)
-        centre = F.floor((lon + F.lit(180.0)) / F.lit(360.0) * n).cast("long")
+    for i in range(3):
+        b = F.col(band) + F.lit(i - 1)
         for dc in (-1, 0, 1):
-            keys.append(F.struct(b.alias("band"), F.pmod(centre + dc, n).alias("cell")))
-    return F.when(valid_point(lat, lon), F.array_distinct(F.array(*keys)))
+            cell = F.pmod(F.col(f"_{out}_c{i}") + F.lit(dc), F.col(f"_{out}_n{i}"))
+            keys.append(F.struct(b.alias("band"), cell.alias("cell")))
+    blocks = F.when(valid_point(F.col(lat), F.col(lon)), F.array_distinct(F.array(*keys)))
+    return df.withColumn(out, blocks).drop(band, *counts, *centres)
 
 
 def geohash_sql(lat: str, lon: str, precision: int) -> str:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venue_analytics.functions.clock import WEEKDAYS, second_of_day, utc_wall_clock, weekday_index, weekday_name
-from venue_analytics.functions.geo import geohash, geohash_sql
+from venue_analytics.functions.geo import geohash_sql, with_geohash
 from venue_analytics.functions.hours import open_at, weekly_schedule
 from venue_analytics.functions.lists import pieces, stripped_pieces
 
@@ -50,22 +50,24 @@ def business_features(business: DataFrame, precision: int = CELL_PRECISION,
     cats = stripped_pieces(F.col("categories")) if trim_tokens else pieces(F.col("categories"))
     if trim_tokens:
         cats = F.filter(cats, lambda p: p != F.lit(""))
-    return business.select(
-        "business_id",
-        geohash(F.col("latitude"), F.col("longitude"), precision).alias("geokey"),
+    b = business.select(
+        "business_id", "latitude", "longitude",
         F.array_distinct(cats).alias("cats"),
         popularity_expr().alias("popularity"),
         weekly_schedule(F.col("hours")).alias("schedule"),
     )
+    return with_geohash(b, "latitude", "longitude", precision, "geokey").select(
+        "business_id", "geokey", "cats", "popularity", "schedule"
+    )
 
 
 def prepare_requests(requests: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
     """Requests with cell, UTC wall clock, weekday and second of day."""
     ts = F.col("timestamp")
-    return requests.select(
+    return with_geohash(requests, "latitude", "longitude", precision, "geokey").select(
         "request_id",
         "user_id",
-        geohash(F.col("latitude"), F.col("longitude"), precision).alias("geokey"),
+        "geokey",
         utc_wall_clock(ts).alias("request_time"),
         weekday_name(weekday_index(ts)).alias("weekday"),
         second_of_day(ts).alias("second_of_day"),
@@ -75,10 +77,10 @@ def prepare_requests(requests: DataFrame, precision: int = CELL_PRECISION) -> Da
 
 def _request_features(requests: DataFrame, precision: int) -> DataFrame:
     ts = F.col("timestamp")
-    return requests.select(
+    return with_geohash(requests, "latitude", "longitude", precision, "geokey").select(
         "request_id",
         "user_id",
-        geohash(F.col("latitude"), F.col("longitude"), precision).alias("geokey"),
+        "geokey",
         weekday_index(ts).alias("wd"),
         second_of_day(ts).alias("sec"),
         F.array_distinct(F.col("category")).alias("wanted"),
@@ -88,13 +90,11 @@ def _request_features(requests: DataFrame, precision: int) -> DataFrame:
 def same_cell_pairs(requests: DataFrame, business: DataFrame,
                     precision: int = CELL_PRECISION) -> DataFrame:
     """Every (request row, business row) pair in the same non-null cell."""
-    r = requests.select(
-        "request_id", "user_id",
-        geohash(F.col("latitude"), F.col("longitude"), precision).alias("geokey"),
-    ).where(F.col("geokey").isNotNull())
-    b = business.select(
-        "business_id", geohash(F.col("latitude"), F.col("longitude"), precision).alias("geokey")
-    ).where(F.col("geokey").isNotNull())
+    r = with_geohash(requests.select("request_id", "user_id", "latitude", "longitude"),
+                     "latitude", "longitude", precision, "geokey")
+    r = r.select("request_id", "user_id", "geokey").where(F.col("geokey").isNotNull())
+    b = with_geohash(business.select("business_id", "latitude", "longitude"), "latitude", "longitude", precision, "geokey")
+    b = b.select("business_id", "geokey").where(F.col("geokey").isNotNull())
     return r.join(b, "geokey").select("request_id", "user_id", "business_id", "geokey")
 
 
@@ -193,23 +193,16 @@ def category_supply_demand_by_cell(requests: DataFrame, business: DataFrame,
                                    precision: int = CELL_PRECISION) -> DataFrame:
     """Per (cell, category): distinct requests asking for it, distinct businesses offering it."""
     r = (
-        one_row_per_request(requests)
-        .select(
-            "request_id",
-            geohash(F.col("latitude"), F.col("longitude"), precision).alias("geokey"),
-            F.explode("category").alias("category"),
-        )
+        with_geohash(one_row_per_request(requests), "latitude", "longitude", precision, "geokey")
+        .select("request_id", "geokey", F.explode("category").alias("category"))
         .select("request_id", "geokey", F.btrim(F.col("category"), F.lit(" ")).alias("category"))
         .where(F.col("geokey").isNotNull() & F.col("category").isNotNull() & (F.col("category") != ""))
         .groupBy("geokey", "category")
         .agg(F.countDistinct("request_id").alias("requests"))
     )
     b = (
-        business.select(
-            "business_id",
-            geohash(F.col("latitude"), F.col("longitude"), precision).alias("geokey"),
-            F.explode(stripped_pieces(F.col("categories"))).alias("category"),
-        )
+        with_geohash(business, "latitude", "longitude", precision, "geokey")
+        .select("business_id", "geokey", F.explode(stripped_pieces(F.col("categories"))).alias("category"))
         .where(F.col("geokey").isNotNull() & (F.col("category") != "") & F.col("business_id").isNotNull())
         .groupBy("geokey", "category")
         .agg(F.countDistinct("business_id").alias("businesses"))

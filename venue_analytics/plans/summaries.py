@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venue_analytics.functions.geo import geohash
+from venue_analytics.functions.geo import with_geohash
 from venue_analytics.functions.hours import day_value, parse_day
 from venue_analytics.functions.clock import WEEKDAYS
 from venue_analytics.operators import categories as cat
 from venue_analytics.operators import recommend as rec
 from venue_analytics.operators import reviews as rev
+from venue_analytics.operators import proximity as prox
 from venue_analytics.operators import users as usr
 from venue_analytics.sources import tables as src
 
@@ -59,10 +60,6 @@ def review_summary_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame
     return rev.review_summary_deduplicated(src.businesses(spark, data_dir), src.reviews(spark, data_dir))
 
 
-def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rev.current_reviews(src.reviews(spark, data_dir))
-
-
 # User summary --------------------------------------------------------------
 
 def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,16 +77,13 @@ def elite_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Business recommendation ---------------------------------------------------
 
 def business_geohash(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = src.businesses(spark, data_dir)
-    g9 = geohash(F.col("latitude"), F.col("longitude"), 9)
-    return b.select("business_id", g9.alias("geohash9")).select(
-        "business_id", "geohash9", F.substring("geohash9", 1, 5).alias("geohash5")
-    )
+    b = with_geohash(src.businesses(spark, data_dir), "latitude", "longitude", 9, "geohash9")
+    return b.select("business_id", "geohash9", F.substring("geohash9", 1, 5).alias("geohash5"))
 
 
 def request_geohash(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = src.location_requests(spark, data_dir)
-    return r.select("request_id", "user_id", geohash(F.col("latitude"), F.col("longitude"), 5).alias("geokey"))
+    r = with_geohash(src.location_requests(spark, data_dir), "latitude", "longitude", 5, "geokey")
+    return r.select("request_id", "user_id", "geokey")
 
 
 def business_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,3 +188,13 @@ WHERE regexp_matches(v, {_PAT})
   AND TRY_CAST(regexp_extract(v, {_PAT}, 1) AS INT) <= 23 AND TRY_CAST(regexp_extract(v, {_PAT}, 2) AS INT) <= 59
   AND TRY_CAST(regexp_extract(v, {_PAT}, 3) AS INT) <= 23 AND TRY_CAST(regexp_extract(v, {_PAT}, 4) AS INT) <= 59
 """
+
+
+def recommendations_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request, three most popular open matching businesses within 1 km."""
+    return prox.recommendations_within_radius(src.location_requests(spark, data_dir), src.businesses(spark, data_dir))
+
+
+def nearest_open_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request, five nearest open matching businesses within 5 km."""
+    return prox.nearest_open_businesses(src.location_requests(spark, data_dir), src.businesses(spark, data_dir))
