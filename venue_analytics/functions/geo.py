@@ -213,33 +213,33 @@ def with_radius_block(df: DataFrame, lat: str, lon: str, radius_km: float, out:
     return df.withColumn(out, F.when(valid_point(F.col(lat), F.col(lon)), key)).drop(band)
 
 
-def with_neighbour_blocks(df: DataFrame, lat: str, lon: str, radius_km: float, out: str = "blocks",
-                          earth_radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
-    """Add the distinct block keys that can hold a point within ``radius_km``.
+def explode_neighbour_blocks(df: DataFrame, lat: str, lon: str, radius_km: float, out: str = "block",
+                             earth_radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """One row per input row and distinct block that can hold a point within ``radius_km``.
 
-    Up to nine keys: the bands above, at and below the point, and in each
+    Up to nine blocks: the bands above, at and below the point, and in each
     band the cell under the point's longitude and its two neighbours,
-    wrapping across the antimeridian.  Null for an invalid point.  The band
-    and per-band cells are separate columns so each expression stays small.
+    wrapping across the antimeridian.  Rows with an invalid point are
+    dropped.  The nine (band, cell) offsets are a constant array exploded
+    first, so each block key is one small expression per output row.
     """
-    band = f"_{out}_band"
     h = radius_band_height_deg(radius_km, earth_radius_km)
-    df = df.withColumn(band, radius_band(F.col(lat), radius_km, earth_radius_km))
-    counts = {f"_{out}_n{i}": _band_cells(F.col(band) + F.lit(i - 1), h, radius_km, earth_radius_km) for i in range(3)}
-    df = df.withColumns(counts)
-    centres = {
-        f"_{out}_c{i}": F.floor((F.col(lon) + F.lit(180.0)) / F.lit(360.0) * F.col(f"_{out}_n{i}")).cast("long")
-        for i in range(3)
-    }
-    df = df.withColumns(centres)
-    keys = []
-    for i in range(3):
-        b = F.col(band) + F.lit(i - 1)
-        for dc in (-1, 0, 1):
-            cell = F.pmod(F.col(f"_{out}_c{i}") + F.lit(dc), F.col(f"_{out}_n{i}"))
-            keys.append(F.struct(b.alias("band"), cell.alias("cell")))
-    blocks = F.when(valid_point(F.col(lat), F.col(lon)), F.array_distinct(F.array(*keys)))
-    return df.withColumn(out, blocks).drop(band, *counts, *centres)
+    offsets = F.array(*[F.struct(F.lit(db).alias("db"), F.lit(dc).alias("dc"))
+                        for db in (-1, 0, 1) for dc in (-1, 0, 1)])
+    o, band, n = f"_{out}_o", f"_{out}_band", f"_{out}_n"
+    df = df.where(valid_point(F.col(lat), F.col(lon)))
+    df = df.withColumn(o, F.explode(offsets))
+    df = df.withColumn(band, radius_band(F.col(lat), radius_km, earth_radius_km) + F.col(f"{o}.db"))
+    df = df.withColumn(n, _band_cells(F.col(band), h, radius_km, earth_radius_km))
+    dc = F.col(f"{o}.dc")
+    # In bands of one or two cells the three offsets name the same cell twice.
+    keep = (F.col(n) >= 3) | (dc == 0) | ((F.col(n) == 2) & (dc == 1))
+    cell = F.pmod(F.floor((F.col(lon) + F.lit(180.0)) / F.lit(360.0) * F.col(n)).cast("long") + dc, F.col(n))
+    return (
+        df.where(keep)
+        .withColumn(out, F.struct(F.col(band).alias("band"), cell.alias("cell")))
+        .drop(o, band, n)
+    )
 
 
 def geohash_sql(lat: str, lon: str, precision: int) -> str:

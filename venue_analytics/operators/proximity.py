@@ -1,7 +1,7 @@
 """Radius searches: recommendations within a distance and nearest open businesses.
 
 Points are blocked on a latitude-band / longitude-cell grid about one
-radius wide (``functions.geo.radius_block``).  A request lists the up to
+radius wide (``functions.geo.with_radius_block``).  A request lists the up to
 nine blocks that can hold a point within the radius, so the equi-join on
 (block, category) finds every candidate without a cell-edge miss, and the
 exact haversine distance then decides.  Block width adapts to latitude, so
@@ -14,24 +14,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venue_analytics.functions.clock import second_of_day, weekday_index
-from venue_analytics.functions.geo import haversine_km, with_neighbour_blocks, with_radius_block
+from venue_analytics.functions.geo import haversine_km, explode_neighbour_blocks, with_radius_block
 from venue_analytics.functions.hours import open_at, weekly_schedule
 from venue_analytics.functions.lists import stripped_pieces
-from venue_analytics.operators.recommend import collect_ranked, one_row_per_request, popularity_expr, top_per_group
+from venue_analytics.session import spread
+from venue_analytics.operators.recommend import (
+    collect_ranked,
+    first_shared_token,
+    popularity_expr,
+    top_per_group,
+)
 
 
 def within_radius_pairs(requests: DataFrame, business: DataFrame, radius_km: float) -> DataFrame:
     """(request, business row) pairs within the radius, sharing a wanted category
     (stripped pieces) and open at the request time (half-open, overnight rule)."""
-    r = one_row_per_request(requests).select(
+    # Copies of a request yield the same pairs; the per-request aggregations
+    # downstream absorb them, so requests are only spread, not de-duplicated.
+    r = spread(requests, "request_id").select(
         "request_id", "user_id",
         F.col("latitude").alias("rlat"), F.col("longitude").alias("rlon"),
         weekday_index(F.col("timestamp")).alias("wd"), second_of_day(F.col("timestamp")).alias("sec"),
         F.array_distinct("category").alias("wanted"),
     )
-    r = with_neighbour_blocks(r, "rlat", "rlon", radius_km).where(F.col("blocks").isNotNull())
     r = r.select("*", F.explode("wanted").alias("token")).where(F.col("token").isNotNull())
-    r = r.select("*", F.explode("blocks").alias("block")).drop("blocks")
+    r = explode_neighbour_blocks(r, "rlat", "rlon", radius_km, "block")
     cats = F.array_distinct(F.filter(stripped_pieces(F.col("categories")), lambda p: p != F.lit("")))
     b = business.select(
         "business_id", F.col("latitude").alias("blat"), F.col("longitude").alias("blon"),
@@ -42,10 +49,11 @@ def within_radius_pairs(requests: DataFrame, business: DataFrame, radius_km: flo
     b = b.select("*", F.explode("cats").alias("token"))
     pairs = r.join(b, ["block", "token"])
     distance = haversine_km(F.col("rlat"), F.col("rlon"), F.col("blat"), F.col("blon"))
+    # Cheap, selective tests first; conjuncts are evaluated left to right.
     return (
-        pairs.where(F.col("token") == F.array_min(F.array_intersect("wanted", "cats")))
+        pairs.where(open_at(F.col("schedule"), F.col("wd"), F.col("sec"), half_open=True))
         .withColumn("distance_km", distance)
-        .where((F.col("distance_km") <= radius_km) & open_at(F.col("schedule"), F.col("wd"), F.col("sec"), half_open=True))
+        .where((F.col("distance_km") <= radius_km) & first_shared_token())
         .select("request_id", "user_id", "business_id", "popularity", "distance_km")
     )
 

@@ -26,6 +26,7 @@ from venue_analytics.functions.clock import WEEKDAYS, second_of_day, utc_wall_cl
 from venue_analytics.functions.geo import geohash_sql, with_geohash
 from venue_analytics.functions.hours import open_at, weekly_schedule
 from venue_analytics.functions.lists import pieces, stripped_pieces
+from venue_analytics.session import spread
 
 CELL_PRECISION = 5
 
@@ -106,18 +107,27 @@ def eligible_pairs(requests: DataFrame, business: DataFrame, corrected: bool = F
     ``corrected=True``: stripped pieces and half-open spans that carry into
     the next day.  Repeated rows on either side multiply the pairs.
     """
-    r = _request_features(requests, precision).where(F.col("geokey").isNotNull())
+    r = _request_features(spread(requests, "request_id"), precision).where(F.col("geokey").isNotNull())
     r = r.select("*", F.explode("wanted").alias("token")).where(F.col("token").isNotNull())
     b = business_features(business, precision, trim_tokens=corrected).where(F.col("geokey").isNotNull())
     b = b.select("*", F.explode("cats").alias("token"))
     pairs = r.join(b, ["geokey", "token"])
-    shared_first = F.array_min(F.array_intersect(F.col("wanted"), F.col("cats")))
+    # Cheap, selective test first; conjuncts are evaluated left to right.
     return pairs.where(
-        (F.col("token") == shared_first)
-        & open_at(F.col("schedule"), F.col("wd"), F.col("sec"), half_open=corrected)
+        open_at(F.col("schedule"), F.col("wd"), F.col("sec"), half_open=corrected) & first_shared_token()
     ).select("request_id", "user_id", "business_id", "popularity")
 
 
+def first_shared_token() -> Column:
+    """True on the one join row of a pair that carries its smallest shared category.
+
+    A pair sharing k categories meets k times in the (cell, category) join;
+    keeping the smallest shared one counts it once.  With a single wanted
+    category there is nothing to check.
+    """
+    return (F.size("wanted") == 1) | (F.col("token") == F.array_min(F.array_intersect("wanted", "cats")))
+
+
 def _by_popularity() -> list[Column]:
     return [F.col("popularity").desc_nulls_last(), F.col("business_id").asc()]
 
@@ -172,8 +182,12 @@ def one_row_per_request(requests: DataFrame) -> DataFrame:
 
 def recommend_per_request(requests: DataFrame, business: DataFrame, k: int = 3) -> DataFrame:
     """Corrected recommendations: per request, stripped tokens, half-open spans,
-    each business at its best position, no repeated id."""
-    pairs = eligible_pairs(one_row_per_request(requests), business, corrected=True)
+    each business at its best position, no repeated id.
+
+    Retried copies of a request produce the same pairs, and the per-request
+    maximum below absorbs them, so no separate de-duplication is needed.
+    """
+    pairs = eligible_pairs(requests, business, corrected=True)
     best = pairs.groupBy("request_id", "user_id", "business_id").agg(F.max("popularity").alias("popularity"))
     top = top_per_group(best, "request_id", k)
     # A request has one user, so grouping by both keeps the window's partitioning.

@@ -50,3 +50,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), "venue_analytics", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def spread(df, *cols: str):
+    """Hash-partition ``df`` on ``cols`` into ``spark.sql.shuffle.partitions`` parts.
+
+    Used on the small side of an exploding join (requests), before the
+    explosion: moving the raw rows is the cheapest shuffle in the plan, and a
+    fixed partition count keeps adaptive execution from merging a few
+    kilobytes of input into one task that then emits millions of pairs.
+    Partitioning on the later aggregation key also lets those aggregations
+    and windows run without another exchange.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
