@@ -1,4 +1,4 @@
-"""Row-multiset comparison of a Spark result with a DuckDB reference statement."""
+"""Row-multiset comparison of a Spark result with a DuckDB statement of it."""
 
 from __future__ import annotations
 

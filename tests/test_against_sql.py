@@ -77,6 +77,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_sql_statement(spark, data_root, folder, job, sql):
     d = os.path.join(data_root, folder)
     assert_same(job(spark, d), duck(d), sql)

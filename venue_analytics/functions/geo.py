@@ -243,7 +243,7 @@ def explode_neighbour_blocks(df: DataFrame, lat: str, lon: str, radius_km: float
 
 
 def geohash_sql(lat: str, lon: str, precision: int) -> str:
-    """The same geohash as a DuckDB SQL expression, for reference statements.
+    """The same geohash as a DuckDB SQL expression, for statements checking results.
 
     Quantizes each axis to its bisection interval index, then reads the
     interleaved bits five at a time.

@@ -41,7 +41,7 @@ def clean_pieces(packed: Column, placeholders: tuple[str, ...] = ()) -> Column:
 
 
 def packed_size(packed: Column) -> Column:
-    """Number of raw comma pieces; a null list counts -1 as the source jobs did."""
+    """Number of raw comma pieces; a null list counts -1 (the established definition)."""
     return F.coalesce(F.size(pieces(packed)), F.lit(-1))
 
 

@@ -3,8 +3,8 @@
 The summaries aggregate reviews per ``business_id`` *before* meeting the
 business table.  Partial aggregation collapses a business holding a tenth
 of all reviews into one row per task, so the join that follows has one row
-per business on each side and no hot key.  Joining first, as the source job
-did, would shuffle every review row through one partition.
+per business on each side and no hot key.  Joining first would shuffle
+every review of the hot business through one partition.
 """
 
 from __future__ import annotations
@@ -86,8 +86,8 @@ def summarize(aggregates: DataFrame, names: DataFrame, votes: str = "counted",
 
     A business row present n times multiplies its reviews n times, which
     leaves means unchanged and multiplies totals by n.  ``votes="counted"``
-    adds the non-null counts of the three vote columns (the source job's
-    behaviour); ``votes="summed"`` adds their values, nulls as 0.
+    adds the non-null counts of the three vote columns (the established
+    definition); ``votes="summed"`` adds their values, nulls as 0.
     """
     j = aggregates.join(names, "business_id")
     if votes == "counted":
