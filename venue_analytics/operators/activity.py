@@ -15,7 +15,7 @@ from venue_analytics.operators.reviews import CURRENT_REVIEWS_SQL, current_revie
 
 def monthly_business_ratings(reviews: DataFrame) -> DataFrame:
     """Per (business_id, 'YYYY-MM'): current reviews and their mean stars."""
-    cur = current_reviews(reviews)
+    cur = current_reviews(reviews, ["business_id", "date", "stars"])
     return cur.groupBy("business_id", F.date_format("date", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars")
     )
@@ -24,7 +24,7 @@ def monthly_business_ratings(reviews: DataFrame) -> DataFrame:
 def rolling_business_rating(reviews: DataFrame, days: int = 90) -> DataFrame:
     """Per (business_id, review day): count and mean stars over the trailing window."""
     daily = (
-        current_reviews(reviews)
+        current_reviews(reviews, ["business_id", "date", "stars"])
         .groupBy("business_id", F.to_date("date").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -45,7 +45,7 @@ def rolling_business_rating(reviews: DataFrame, days: int = 90) -> DataFrame:
 def user_review_activity(reviews: DataFrame, users: DataFrame) -> DataFrame:
     """Per author of current reviews: count, first and last date, mean stars, claimed count."""
     per_user = (
-        current_reviews(reviews)
+        current_reviews(reviews, ["user_id", "date", "stars"])
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(

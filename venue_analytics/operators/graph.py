@@ -131,8 +131,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             "id", F.coalesce(F.col("_has_out"), F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
         )
     )
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for i in range(max_iterations):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         contrib = (
             weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy("dst")
@@ -145,7 +145,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             F.col("rank").alias("_old"),
         )
         new = _checkpointed(new) if (i + 1) % checkpoint_every == 0 else new.cache()
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        # One action per round: the change and the next round's dangling mass.
+        delta, dangling = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("_old"))),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
+        ).first()
         ranks.unpersist()
         ranks = new.drop("_old")
         if delta < tol:

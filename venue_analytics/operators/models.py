@@ -18,8 +18,8 @@ from venue_analytics.operators.reviews import current_reviews
 SPLIT_DATE = "2019-07-01"
 
 
-def _split(reviews: DataFrame, split_date: str) -> tuple[DataFrame, DataFrame]:
-    cur = current_reviews(reviews)
+def _split(reviews: DataFrame, split_date: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    cur = current_reviews(reviews, columns)
     cutoff = F.lit(split_date).cast("timestamp_ntz")
     return cur.where(F.col("date") < cutoff), cur.where(F.col("date") >= cutoff)
 
@@ -41,7 +41,7 @@ def review_star_predictions(reviews: DataFrame, split_date: str = SPLIT_DATE) ->
     Trained on earlier current reviews with stars and text; only text is
     used as input.
     """
-    train, test = _split(reviews, split_date)
+    train, test = _split(reviews, split_date, ["stars", "text", "date"])
     train = train.where(F.col("stars").isNotNull() & F.col("text").isNotNull()).select(
         "text", (F.col("stars").cast("int") - 1).cast("double").alias("label")
     )
@@ -77,7 +77,7 @@ def rating_biases(train: DataFrame, reg_user: float = 5.0, reg_item: float = 5.0
 
 def user_business_rating_predictions(reviews: DataFrame, split_date: str = SPLIT_DATE) -> DataFrame:
     """Predicted stars for later reviews between users and businesses seen in training."""
-    train, test = _split(reviews, split_date)
+    train, test = _split(reviews, split_date, ["user_id", "business_id", "stars", "date"])
     train = train.where(F.col("user_id").isNotNull() & F.col("stars").isNotNull()).select(
         "user_id", "business_id", "stars"
     )

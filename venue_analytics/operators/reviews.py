@@ -24,18 +24,31 @@ def current_version_order() -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in CURRENT_VERSION_COLUMNS]
 
 
-def current_reviews(reviews: DataFrame) -> DataFrame:
+def current_reviews(reviews: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per non-null review_id: its latest, then greatest, version.
 
     Re-deliveries and edits share a review_id, so one shuffle on that id
     brings each review's few versions together; the window keeps the first.
+
+    ``columns`` names the columns the caller needs (all by default).  Ties
+    are broken column by column, so tie-breakers after the last needed one
+    cannot change the needed values and are left out: most callers never
+    read ``text``, by far the widest column.
     """
-    w = Window.partitionBy("review_id").orderBy(*current_version_order())
+    if columns is None:
+        order = CURRENT_VERSION_COLUMNS
+        out = reviews.columns
+    else:
+        last = max([CURRENT_VERSION_COLUMNS.index(c) for c in columns if c in CURRENT_VERSION_COLUMNS] + [0])
+        order = CURRENT_VERSION_COLUMNS[: last + 1]
+        out = ["review_id"] + [c for c in columns if c != "review_id"]
+        reviews = reviews.select(*dict.fromkeys(["review_id", *order, *out]))
+    w = Window.partitionBy("review_id").orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return (
         reviews.where(F.col("review_id").isNotNull())
         .withColumn("_v", F.row_number().over(w))
         .where(F.col("_v") == 1)
-        .drop("_v")
+        .select(*out)
     )
 
 
@@ -131,7 +144,7 @@ def review_summary_corrected(business: DataFrame, reviews: DataFrame) -> DataFra
 def review_summary_deduplicated(business: DataFrame, reviews: DataFrame) -> DataFrame:
     """Summary over current reviews and distinct business records, with review counts."""
     s = summarize(
-        review_aggregates(current_reviews(reviews)),
+        review_aggregates(current_reviews(reviews, ["business_id", "stars", "funny", "cool", "useful"])),
         business_names(business, distinct_rows=True),
         votes="summed",
         with_review_count=True,

@@ -41,7 +41,7 @@ def business_cities(business: DataFrame) -> DataFrame:
 
 def approx_median_stars_by_city(reviews: DataFrame, business: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median stars of current reviews per city (rank error 1/accuracy)."""
-    cur = current_reviews(reviews).where(F.col("stars").isNotNull()).select("business_id", "stars")
+    cur = current_reviews(reviews, ["business_id", "stars"]).where(F.col("stars").isNotNull())
     joined = cur.join(business_cities(business), "business_id")
     return joined.groupBy("city").agg(
         F.count(F.lit(1)).alias("reviews"),
@@ -51,7 +51,7 @@ def approx_median_stars_by_city(reviews: DataFrame, business: DataFrame, accurac
 
 def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile text length per star rating."""
-    cur = current_reviews(reviews).where(F.col("stars").isNotNull() & F.col("text").isNotNull())
+    cur = current_reviews(reviews, ["stars", "text"]).where(F.col("stars").isNotNull() & F.col("text").isNotNull())
     q = F.percentile_approx(F.length("text"), [0.5, 0.9, 0.99], accuracy)
     return (
         cur.groupBy(F.col("stars").cast("int").alias("stars"))

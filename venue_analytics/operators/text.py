@@ -30,7 +30,7 @@ def top_words_by_star(reviews: DataFrame, k: int = 20) -> DataFrame:
     after the shuffle to the star partitions, so each of the five star
     groups receives at most k rows per task.
     """
-    cur = current_reviews(reviews).where(F.col("stars").isNotNull() & F.col("text").isNotNull())
+    cur = current_reviews(reviews, ["stars", "text"]).where(F.col("stars").isNotNull() & F.col("text").isNotNull())
     counts = (
         cur.select(F.col("stars").cast("int").alias("stars"), F.explode(words(F.col("text"))).alias("word"))
         .groupBy("stars", "word")
@@ -62,7 +62,7 @@ def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, bands: int
     candidate with probability 1 - (1 - 0.8**5)**20 > 0.999.  Every
     candidate is verified exactly, so no pair below the threshold is output.
     """
-    sets = shingle_sets(current_reviews(reviews), min_words).cache()
+    sets = shingle_sets(current_reviews(reviews, ["text"]), min_words).cache()
     k = bands * rows_per_band
     sig = sets.select(
         "review_id",

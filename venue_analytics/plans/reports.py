@@ -102,7 +102,7 @@ def category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Reviews are reduced to one row per business before meeting categories.
     """
     per_business = (
-        rev.current_reviews(src.reviews(spark, data_dir))
+        rev.current_reviews(src.reviews(spark, data_dir), ["business_id", "stars"])
         .groupBy("business_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"), F.count("stars").alias("k"))
     )
