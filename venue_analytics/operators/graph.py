@@ -71,15 +71,15 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100,
-                         checkpoint_every: int = 3) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     Min-label propagation with pointer jumping: each round a node takes the
     smallest label among itself and its neighbours, then the label of its
     label.  Rounds run until no label changes; the number of rounds grows
     with the logarithm of component diameter in practice, and each round is
-    one join over the edges plus one over the labels.
+    one join over the edges plus one over the labels.  Labels are
+    checkpointed every round so plans stay constant in size.
     """
     labels = nodes.select(F.col("id"), F.col("id").alias("label"))
     for i in range(max_iterations):
@@ -90,8 +90,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         jumped = hooked.join(
             hooked.select(F.col("id").alias("label"), F.col("label").alias("_label2")), "label", "left"
         ).select("id", F.least(F.col("label"), F.coalesce(F.col("_label2"), F.col("label"))).alias("label"))
-        if (i + 1) % checkpoint_every == 0:
-            jumped = _checkpointed(jumped)
+        jumped = _checkpointed(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").where(
             F.col("label") != F.col("_old")
         )
@@ -112,24 +111,33 @@ def friend_components(users: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iterations: int = 200, checkpoint_every: int = 5) -> DataFrame:
+             max_iterations: int = 200) -> DataFrame:
     """PageRank with uniform teleport; dangling nodes spread their rank evenly.
 
     Power iteration on (id, rank): contributions flow along edges by a join
     on the source and a sum on the destination; the dangling mass is one
     scalar per round.  Stops when the L1 change falls below ``tol``.
+
+    Edges are stored hash-partitioned by source and ranks by id with the
+    same partition count, so the edge join and the rank update need no
+    exchange: each round shuffles only the partially aggregated
+    contributions.  Every round's ranks are checkpointed (one table of N
+    rows), which keeps each round's plan constant in size; unpersisting a
+    cached round instead would make Spark re-derive the next one.
     """
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = nodes.count()
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    # Edges carry their source's out-degree once, so each round joins two tables.
     weighted = _checkpointed(
-        edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
+        edges.join(outdeg, "src")
+        .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
+        .repartition(parts, "src")
     )
     has_out = outdeg.select(F.col("src").alias("id"), F.lit(True).alias("_has_out"))
     ranks = _checkpointed(
-        nodes.join(has_out, "id", "left").select(
-            "id", F.coalesce(F.col("_has_out"), F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
-        )
+        nodes.join(has_out, "id", "left")
+        .select("id", F.coalesce(F.col("_has_out"), F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
+        .repartition(parts, "id")
     )
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for i in range(max_iterations):
@@ -137,6 +145,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
+            .repartition(parts, "dst")
         )
         base = (1.0 - damping) / n + damping * dangling / n
         new = ranks.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
@@ -144,13 +153,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        new = _checkpointed(new) if (i + 1) % checkpoint_every == 0 else new.cache()
-        # One action per round: the change and the next round's dangling mass.
+        new = _checkpointed(new)
         delta, dangling = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
         ).first()
-        ranks.unpersist()
         ranks = new.drop("_old")
         if delta < tol:
             break

@@ -52,3 +52,18 @@ def reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "location_requests")
+
+
+def register_views(spark: SparkSession, **tables: DataFrame) -> None:
+    """Name DataFrames as temporary views so they can be queried with ``spark.sql``.
+
+    SQL over the views compiles to the same plans as the DataFrame API, so
+    either can express a job.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
+def load_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All four inputs of a data folder, by table name."""
+    return {name: read_table(spark, data_dir, name) for name in INPUTS}
