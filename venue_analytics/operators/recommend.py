@@ -91,7 +91,7 @@ def _request_features(requests: DataFrame, precision: int) -> DataFrame:
 def same_cell_pairs(requests: DataFrame, business: DataFrame,
                     precision: int = CELL_PRECISION) -> DataFrame:
     """Every (request row, business row) pair in the same non-null cell."""
-    r = with_geohash(requests.select("request_id", "user_id", "latitude", "longitude"),
+    r = with_geohash(spread(requests.select("request_id", "user_id", "latitude", "longitude"), "request_id"),
                      "latitude", "longitude", precision, "geokey")
     r = r.select("request_id", "user_id", "geokey").where(F.col("geokey").isNotNull())
     b = with_geohash(business.select("business_id", "latitude", "longitude"), "latitude", "longitude", precision, "geokey")

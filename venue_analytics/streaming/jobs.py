@@ -1,11 +1,13 @@
 """Structured Streaming jobs over the review and request feeds.
 
-Each job reads a stream, keeps its progress in a checkpoint folder and
-writes a keyed table through ``foreachBatch``.  Sinks upsert by key, so
-replaying the micro-batch that was in flight when a job stopped rewrites
-the same rows: restarts neither lose nor double count.  Running state that
-must survive restarts (per-business totals, seen request ids) lives in
-Spark's state store under the same checkpoint.
+Each job reads a stream and keeps its progress and running state (per-
+business totals, current review versions, seen request ids, hourly counts)
+in Spark's state store under its checkpoint folder.  Every micro-batch
+emits only the keys it changed, and ``foreachBatch`` records them as that
+batch's change set of a keyed change-log table (``keyed_tables``): a
+replayed batch overwrites its own change set, so restarts neither lose nor
+double count, and no batch rewrites the whole table.  Read the current
+table with ``keyed_tables.read_merged``.
 """
 
 from __future__ import annotations
@@ -61,16 +63,16 @@ def review_summary_stream(reviews: DataFrame, business: DataFrame, table: str, c
                           trigger_once: bool = True) -> StreamingQuery:
     """Keep the per-business review summary current as reviews stream in.
 
-    Running sums and counts per business_id are a streaming aggregation
-    (state store); each micro-batch emits the businesses it changed, which
-    are joined with the static business names and upserted.
+    Running sums and counts per business_id are a streaming aggregation;
+    each micro-batch emits the businesses it changed, which are joined with
+    the static business names and recorded as changed summary rows.
     """
     totals = rev.review_aggregates(reviews)
     names = rev.business_names(business)
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        summary = rev.narrow_summary(rev.summarize(batch, names))
-        kt.upsert_table(batch.sparkSession, table, summary, REVIEW_SUMMARY_BY_NAME, required=["business_id"])
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        summary = kt.conform(rev.narrow_summary(rev.summarize(batch, names)), REVIEW_SUMMARY_BY_NAME)
+        kt.append_changes(batch.sparkSession, table, summary, batch_id)
 
     return _start(totals, checkpoint, handle, "update", trigger_once)
 
@@ -79,35 +81,40 @@ def current_reviews_stream(reviews: DataFrame, table: str, checkpoint: str,
                            trigger_once: bool = True) -> StreamingQuery:
     """Maintain the current version of every review from the review stream.
 
-    Each micro-batch competes with the stored versions of the review ids it
-    carries; the latest (then greatest) version wins, so a late-arriving
-    older version never replaces a newer one and re-deliveries change nothing.
+    The state store keeps, per review_id, the greatest version by (date,
+    stars, useful, funny, cool, user_id, business_id, text), so a
+    late-arriving older version never replaces a newer one and exact
+    re-deliveries change nothing.
     """
+    order = rev.CURRENT_VERSION_COLUMNS
+    others = [c for c in REVIEWS.fieldNames() if c != "review_id" and c not in order]
+    best = (
+        reviews.where(F.col("review_id").isNotNull())
+        .groupBy("review_id")
+        .agg(F.max(F.struct(*order, *others)).alias("v"))
+        .select("review_id", *[F.col(f"v.{c}").alias(c) for c in REVIEWS.fieldNames() if c != "review_id"])
+    )
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.where(F.col("review_id").isNotNull())
-        stored = kt.read_latest(spark, table, REVIEWS)
-        if stored is None:
-            candidates = batch
-        else:
-            ids = batch.select("review_id").distinct()
-            candidates = stored.join(ids, "review_id", "left_semi").unionByName(batch)
-        winners = rev.current_reviews(candidates)
-        kt.commit(spark, table, kt.upsert(stored, winners, ["review_id"]))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        kt.append_changes(batch.sparkSession, table, kt.conform(batch, CURRENT_REVIEWS), batch_id)
 
-    return _start(reviews, checkpoint, handle, "append", trigger_once)
+    return _start(best, checkpoint, handle, "update", trigger_once)
 
 
 def recommendations_stream(requests: DataFrame, business: DataFrame, table: str, checkpoint: str,
                            trigger_once: bool = True) -> StreamingQuery:
-    """Answer each streamed request against the static business table, once per request_id."""
+    """Answer each streamed request once, against the static business table.
+
+    Retries of an already answered request_id are dropped by the state
+    store, so every request is answered in exactly one micro-batch.
+    """
+    fresh = requests.dropDuplicates(["request_id"])
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        answers = rec.recommend_per_request(batch, business)
-        kt.upsert_table(batch.sparkSession, table, answers, RECOMMENDATIONS)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        answers = kt.conform(rec.recommend_per_request(batch, business), RECOMMENDATIONS)
+        kt.append_changes(batch.sparkSession, table, answers, batch_id)
 
-    return _start(requests, checkpoint, handle, "append", trigger_once)
+    return _start(fresh, checkpoint, handle, "append", trigger_once)
 
 
 def hourly_request_counts_stream(requests: DataFrame, table: str, checkpoint: str,
@@ -115,7 +122,7 @@ def hourly_request_counts_stream(requests: DataFrame, table: str, checkpoint: st
     """Distinct requests per (geohash-5 cell, UTC hour), late rows included.
 
     Retries are dropped by request_id in the state store; counts are a
-    running aggregation whose changed rows are upserted each micro-batch.
+    running aggregation whose changed rows are recorded each micro-batch.
     No watermark is set because a row late by any amount still counts.
     """
     counts = (
@@ -129,8 +136,8 @@ def hourly_request_counts_stream(requests: DataFrame, table: str, checkpoint: st
         .agg(F.count(F.lit(1)).alias("requests"))
     )
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        kt.upsert_table(batch.sparkSession, table, batch, HOURLY_REQUESTS)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        kt.append_changes(batch.sparkSession, table, kt.conform(batch, HOURLY_REQUESTS), batch_id)
 
     return _start(counts, checkpoint, handle, "update", trigger_once)
 
@@ -155,7 +162,7 @@ def daily_review_counts_stream(reviews: DataFrame, table: str, checkpoint: str,
         )
     )
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        kt.upsert_table(batch.sparkSession, table, batch, DAILY_REVIEWS)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        kt.append_changes(batch.sparkSession, table, kt.conform(batch, DAILY_REVIEWS), batch_id)
 
     return _start(counts, checkpoint, handle, "append", trigger_once)
