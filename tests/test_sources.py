@@ -68,3 +68,20 @@ def test_declared_schema_is_used_for_scans(spark, sf0001):
     plan = src.businesses(spark, sf0001).select("business_id").where(F.col("state") == "NV")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PushedFilters: [IsNotNull(state), EqualTo(state,NV)]" in plan
+
+
+def test_change_log_replay_merge_and_compaction(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    root = str(tmp_path / "log")
+    kt.append_changes(spark, root, spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    kt.append_changes(spark, root, spark.createDataFrame([("b", 2), ("c", 2)], schema), 1)
+    # Replaying batch 1 (as after a restart) rewrites its own change set only.
+    kt.append_changes(spark, root, spark.createDataFrame([("b", 2), ("c", 2)], schema), 1)
+    merged = sorted(tuple(r) for r in kt.read_merged(spark, root, ["k"], schema).collect())
+    assert merged == [("a", 1), ("b", 2), ("c", 2)]
+    kt.compact(spark, root, ["k"], schema)
+    kt.append_changes(spark, root, spark.createDataFrame([("a", 3)], schema), 2)
+    merged = sorted(tuple(r) for r in kt.read_merged(spark, root, ["k"], schema).collect())
+    assert merged == [("a", 3), ("b", 2), ("c", 2)]
