@@ -1,14 +1,14 @@
 """Learned models: star rating from review text, and user/business rating biases.
 
-Both train with distributed Spark jobs (MLlib's logistic regression over
-hashed term frequencies; grouped aggregations for the bias model) and score
-with native expressions, so neither pulls training data to the driver.
+Both train with distributed Spark jobs (MLlib's Naive Bayes or logistic
+regression over hashed term counts; grouped aggregations for the bias
+model), so neither pulls training data to the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +24,33 @@ def _split(reviews: DataFrame, split_date: str, columns: list[str]) -> tuple[Dat
     return cur.where(F.col("date") < cutoff), cur.where(F.col("date") >= cutoff)
 
 
-def star_classifier(num_features: int = 1 << 18, reg: float = 0.01) -> Pipeline:
-    """Text -> star pipeline: letter tokens, hashed TF-IDF, multinomial regression."""
-    return Pipeline(stages=[
+def star_classifier(method: str = "naive_bayes", num_features: int = 1 << 18) -> Pipeline:
+    """Text -> star pipeline over letter tokens and hashed term counts.
+
+    ``naive_bayes`` (complement Naive Bayes) trains in a single aggregation
+    pass over the data, which is what makes it affordable on the full
+    review history; ``logistic`` (multinomial regression on TF-IDF) is more
+    accurate but makes one distributed pass per optimizer iteration.
+    """
+    stages = [
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}]+", toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                           regParam=reg, elasticNetParam=0.0, maxIter=60),
-    ])
-
-
-def review_star_predictions(reviews: DataFrame, split_date: str = SPLIT_DATE) -> DataFrame:
+    ]
+    if method == "naive_bayes":
+        stages.append(NaiveBayes(featuresCol="tf", labelCol="label", modelType="complement", smoothing=1.0))
+    elif method == "logistic":
+        stages += [
+            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+            LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
+                               regParam=0.01, elasticNetParam=0.0, maxIter=60),
+        ]
+    else:
+        raise ValueError("method must be 'naive_bayes' or 'logistic'")
+    return Pipeline(stages=stages)
+
+
+def review_star_predictions(reviews: DataFrame, split_date: str = SPLIT_DATE,
+                            method: str = "naive_bayes") -> DataFrame:
     """Predicted stars (1 to 5) for current reviews dated on or after the split.
 
     Trained on earlier current reviews with stars and text; only text is
@@ -46,7 +61,7 @@ def review_star_predictions(reviews: DataFrame, split_date: str = SPLIT_DATE) ->
         "text", (F.col("stars").cast("int") - 1).cast("double").alias("label")
     )
     test = test.where(F.col("text").isNotNull()).select("review_id", "text")
-    model = star_classifier().fit(train)
+    model = star_classifier(method).fit(train)
     return model.transform(test).select(
         "review_id", (F.col("prediction").cast("int") + 1).alias("predicted_stars")
     )
