@@ -171,31 +171,76 @@ def reviewer_pagerank(users: DataFrame, damping: float = 0.85) -> DataFrame:
     return pagerank(nodes, edges, damping).select(F.col("id").alias("user_id"), "rank")
 
 
+def two_hop_pairs(edges: DataFrame, pairs_per_bucket: int = 1_000_000, max_buckets: int = 1024) -> DataFrame:
+    """Distinct (u, w) with u < w, joined by a path u - mid - w in an undirected
+    edge table (both directions stored); each unordered pair appears once.
+
+    A middle user with d neighbours yields d^2 paths, so a hub would put
+    millions of paths in one task.  Each middle user is therefore split into
+    ``ceil(d^2 / pairs_per_bucket)`` buckets: its incoming side is spread
+    over the buckets by a hash of u and its outgoing side is copied into
+    each bucket.  Only hubs get more than one bucket, so only their edges
+    are copied, and every bucket holds about the same number of paths.
+    """
+    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
+    buckets = degree.select(
+        F.col("src").alias("mid"),
+        F.least(F.ceil(F.col("d") * F.col("d") / F.lit(float(pairs_per_bucket))), F.lit(max_buckets))
+        .cast("int").alias("nb"),
+    )
+    left = (
+        edges.select(F.col("dst").alias("u"), F.col("src").alias("mid"))
+        .join(buckets, "mid")
+        .withColumn("salt", F.pmod(F.xxhash64("u"), F.col("nb")).cast("int"))
+        .drop("nb")
+    )
+    right = (
+        edges.select(F.col("src").alias("mid"), F.col("dst").alias("w"))
+        .join(buckets, "mid")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)))
+        .drop("nb")
+    )
+    # Both sides hash-partitioned on (mid, salt) with a fixed count: the buckets
+    # land in different tasks, and a small edge table is not merged into one
+    # task that would then emit every path.
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = left.repartition(parts, "mid", "salt")
+    right = right.repartition(parts, "mid", "salt")
+    return left.join(right, ["mid", "salt"]).where(F.col("u") < F.col("w")).select("u", "w").distinct()
+
+
 def user_social_reach(users: DataFrame) -> DataFrame:
     """Per user: mutual-graph neighbours and distinct users exactly two hops away.
 
-    Two-hop paths are formed by joining the edge table with itself on the
-    middle user; adaptive execution splits a hub's partition across tasks.
+    Users get numeric ids (fixed by a checkpoint) so the path join and the
+    distinct shuffle pairs of longs instead of pairs of strings, and each
+    unordered pair is produced once and credited to both ends.
     """
-    e = mutual_edges(users)
-    paths = (
-        e.select(F.col("src").alias("u"), F.col("dst").alias("mid"))
-        .join(e.select(F.col("src").alias("mid"), F.col("dst").alias("w")), "mid")
-        .where(F.col("u") != F.col("w"))
-        .select("u", "w")
-        .distinct()
+    ids = _checkpointed(
+        users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+        .withColumn("n", F.monotonically_increasing_id())
+    )
+    named = mutual_edges(users)
+    e = _checkpointed(
+        named.join(ids.select(F.col("user_id").alias("src"), F.col("n").alias("s")), "src")
+        .join(ids.select(F.col("user_id").alias("dst"), F.col("n").alias("d")), "dst")
+        .select(F.col("s").alias("src"), F.col("d").alias("dst"))
+    )
+    pairs = two_hop_pairs(e).join(
+        e.select(F.col("src").alias("u"), F.col("dst").alias("w")), ["u", "w"], "left_anti"
     )
     two_hop = (
-        paths.join(e.select(F.col("src").alias("u"), F.col("dst").alias("w")), ["u", "w"], "left_anti")
-        .groupBy("u")
-        .agg(F.count(F.lit(1)).alias("two_hop"))
+        pairs.select(F.col("u").alias("n")).unionByName(pairs.select(F.col("w").alias("n")))
+        .groupBy("n").agg(F.count(F.lit(1)).alias("two_hop"))
     )
-    degree = e.groupBy("src").agg(F.count(F.lit(1)).alias("friends")).withColumnRenamed("src", "u")
-    ids = users.select(F.col("user_id").alias("u")).where(F.col("u").isNotNull())
-    return ids.join(degree, "u", "left").join(two_hop, "u", "left").select(
-        F.col("u").alias("user_id"),
-        F.coalesce(F.col("friends"), F.lit(0)).cast("long").alias("friends"),
-        F.coalesce(F.col("two_hop"), F.lit(0)).cast("long").alias("two_hop"),
+    degree = e.groupBy(F.col("src").alias("n")).agg(F.count(F.lit(1)).alias("friends"))
+    return (
+        ids.join(degree, "n", "left").join(two_hop, "n", "left")
+        .select(
+            "user_id",
+            F.coalesce(F.col("friends"), F.lit(0)).cast("long").alias("friends"),
+            F.coalesce(F.col("two_hop"), F.lit(0)).cast("long").alias("two_hop"),
+        )
     )
 
 
