@@ -64,13 +64,12 @@ def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, bands: int
     """
     sets = shingle_sets(current_reviews(reviews, ["text"]), min_words).cache()
     k = bands * rows_per_band
-    sig = sets.select(
-        "review_id",
-        F.transform(
-            F.sequence(F.lit(0), F.lit(k - 1)),
-            lambda i: F.array_min(F.transform("shingles", lambda s: F.xxhash64(s, i))),
-        ).alias("sig"),
-    )
+    # One row per shingle and k min-aggregates, evaluated in generated code.
+    # The de-duplication already partitioned rows by review_id, so grouping
+    # by it adds no shuffle.
+    per_shingle = sets.select("review_id", F.explode("shingles").alias("s"))
+    mins = per_shingle.groupBy("review_id").agg(*[F.min(F.xxhash64("s", F.lit(i))).alias(f"m{i}") for i in range(k)])
+    sig = mins.select("review_id", F.array(*[F.col(f"m{i}") for i in range(k)]).alias("sig"))
     keyed = sig.select(
         "review_id",
         F.explode(
