@@ -72,6 +72,8 @@ CASES = [
     (r.user_social_reach, gr.USER_SOCIAL_REACH_SQL),
     (r.friend_components, gr.FRIEND_COMPONENTS_SQL),
     (r.top_words_by_star, txt.TOP_WORDS_BY_STAR_SQL),
+    (r.user_rating_bias, act.USER_RATING_BIAS_SQL),
+    (r.category_monthly_trend, r.CATEGORY_MONTHLY_TREND_SQL),
 ]
 
 

@@ -145,3 +145,50 @@ SELECT row_number() OVER (ORDER BY reviews DESC, business_id)::INTEGER AS positi
        reviews::BIGINT AS reviews, reviews / (SELECT sum(reviews) FROM n) AS share
 FROM n ORDER BY reviews DESC, business_id LIMIT 10
 """
+
+
+def user_rating_bias(reviews: DataFrame) -> DataFrame:
+    """Per author: how far their ratings sit above or below each business's mean.
+
+    bias = mean over the author's current reviews of (stars - that business's
+    mean stars over all current reviews).  Business means are one row per
+    business (partial aggregation) before meeting the reviews.
+    """
+    cur = current_reviews(reviews, ["user_id", "business_id", "stars"]).where(F.col("stars").isNotNull())
+    means = cur.groupBy("business_id").agg(F.avg("stars").alias("business_mean"))
+    return (
+        cur.where(F.col("user_id").isNotNull())
+        .join(means, "business_id")
+        .groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.avg("stars").alias("mean_stars"),
+            F.avg(F.col("stars") - F.col("business_mean")).alias("bias"),
+        )
+    )
+
+
+def category_monthly_trend(reviews: DataFrame, category_sets: DataFrame) -> DataFrame:
+    """Per (category, 'YYYY-MM'): current reviews of businesses carrying it and their mean stars.
+
+    Reviews are reduced to one row per (business, month) before meeting the
+    (business, category) pairs, so no hot business crosses the join as rows.
+    """
+    per_business = (
+        current_reviews(reviews, ["business_id", "date", "stars"])
+        .groupBy("business_id", F.date_format("date", "yyyy-MM").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"), F.count("stars").alias("k"))
+    )
+    return (
+        per_business.join(category_sets, "business_id")
+        .groupBy("category", "month")
+        .agg(F.sum("n").alias("reviews"), (F.sum("s") / F.sum("k")).alias("mean_stars"))
+    )
+
+
+USER_RATING_BIAS_SQL = f"""
+WITH c AS (SELECT * FROM ({CURRENT_REVIEWS_SQL}) WHERE stars IS NOT NULL),
+m AS (SELECT business_id, avg(stars) AS business_mean FROM c GROUP BY 1)
+SELECT c.user_id, count(*)::BIGINT AS reviews, avg(stars) AS mean_stars, avg(stars - business_mean) AS bias
+FROM c JOIN m ON c.business_id = m.business_id WHERE c.user_id IS NOT NULL GROUP BY 1
+"""

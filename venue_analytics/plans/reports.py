@@ -140,6 +140,15 @@ def late_review_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.late_reviews(src.reviews(spark, data_dir))
 
 
+def user_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.user_rating_bias(src.reviews(spark, data_dir))
+
+
+def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    sets = cat.business_category_sets(src.businesses(spark, data_dir))
+    return act.category_monthly_trend(src.reviews(spark, data_dir), sets)
+
+
 # Friendship graph -------------------------------------------------------------
 
 def friend_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,6 +255,14 @@ SELECT s.category, count(DISTINCT s.business_id)::BIGINT AS businesses, count(cu
 FROM s LEFT JOIN cur ON cur.business_id = s.business_id GROUP BY 1
 """
 
+CATEGORY_MONTHLY_TREND_SQL = f"""
+WITH cur AS ({rev.CURRENT_REVIEWS_SQL}),
+s AS (SELECT DISTINCT business_id, category FROM ({cat.CATEGORY_TOKENS_SQL})
+      WHERE business_id IS NOT NULL AND category <> '')
+SELECT s.category, strftime(cur.date, '%Y-%m') AS month, count(*)::BIGINT AS reviews, avg(cur.stars) AS mean_stars
+FROM s JOIN cur ON cur.business_id = s.business_id GROUP BY 1, 2
+"""
+
 INPUT_QUALITY_REPORT_SQL = f"""
 WITH b AS (SELECT *, count(*) OVER (PARTITION BY business_id) AS n FROM businesses),
 r AS (SELECT *, count(*) OVER (PARTITION BY review_id) AS n FROM reviews),
