@@ -85,3 +85,16 @@ def test_change_log_replay_merge_and_compaction(spark, tmp_path):
     kt.append_changes(spark, root, spark.createDataFrame([("a", 3)], schema), 2)
     merged = sorted(tuple(r) for r in kt.read_merged(spark, root, ["k"], schema).collect())
     assert merged == [("a", 3), ("b", 2), ("c", 2)]
+
+
+def test_jobs_run_on_json_exports(spark, tmp_path, sf0001):
+    """The same jobs over JSON Lines exports named as the raw dumps are."""
+    for name, export in [("businesses", "business.json"), ("reviews", "review.json"),
+                         ("reviewers", "user.json"), ("location_requests", "userlocation.json")]:
+        src.read_table(spark, sf0001, name).coalesce(1).write.json(str(tmp_path / export))
+    json_dir = str(tmp_path)
+    for job in (summaries.city_category, summaries.review_summary, summaries.user_summary,
+                summaries.business_recommendation):
+        a = sorted(map(tuple, job(spark, json_dir).collect()), key=repr)
+        b = sorted(map(tuple, job(spark, sf0001).collect()), key=repr)
+        assert a == b, job.__name__

@@ -15,15 +15,39 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# JSON Lines export file names accepted for each input when no Parquet table exists.
+JSON_EXPORT_NAMES = {
+    "businesses": ["businesses.json", "business.json"],
+    "reviews": ["reviews.json", "review.json"],
+    "reviewers": ["reviewers.json", "user.json"],
+    "location_requests": ["location_requests.json", "userlocation.json"],
+}
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read an input table with its declared schema.
 
-    The declared schema doubles as the projection list: Parquet only decodes
-    the columns a query later selects, and filters on them reach the scan.
+    ``<name>.parquet`` is preferred.  Without it, a JSON Lines export of the
+    table (``JSON_EXPORT_NAMES``) is read under the same declared schema,
+    so jobs run unchanged on raw exports.  The declared schema doubles as
+    the projection list: Parquet only decodes the columns a query selects,
+    and filters on them reach the scan.
     """
     schema = schema if schema is not None else INPUTS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    parquet = table_path(data_dir, name)
+    if not _exists(spark, parquet):
+        for candidate in JSON_EXPORT_NAMES.get(name, []):
+            path = os.path.join(data_dir, candidate)
+            if _exists(spark, path):
+                return read_json(spark, path, schema)
+    return spark.read.schema(schema).parquet(parquet)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
