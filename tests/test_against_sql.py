@@ -82,3 +82,18 @@ CASES = [
 def test_matches_sql_statement(spark, data_root, folder, job, sql):
     d = os.path.join(data_root, folder)
     assert_same(job(spark, d), duck(d), sql)
+
+
+@pytest.mark.parametrize("candidates", [1, 3])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pruned_top_k_is_exact(spark, data_root, folder, candidates):
+    """Few candidates per (cell, category) list force the exact fallback path."""
+    from venue_analytics.sources import tables as src
+
+    d = os.path.join(data_root, folder)
+    r, b = src.location_requests(spark, d), src.businesses(spark, d)
+    con = duck(d)
+    assert_same(rec.recommend(r, b, 3, candidates, prune_above=0), con, rec.BUSINESS_RECOMMENDATION_SQL)
+    assert_same(rec.recommend_per_request(r, b, 3, candidates, prune_above=0), con,
+                rec.BUSINESS_RECOMMENDATION_CORRECTED_SQL)
+    assert_same(rec.ranked_candidates(r, b, 3, candidates, prune_above=0), con, rec.RANKED_CANDIDATES_SQL)

@@ -15,6 +15,9 @@ Plan, all native expressions:
    Spark applies the limit on both sides of the shuffle (WindowGroupLimit),
    so a heavy user sends at most three rows per task.  Collecting the list
    reuses the window's partitioning.
+
+When a (cell, category) list is long (dense cells at scale), forming every
+pair is replaced by the exact pruned top-k of ``topk``.
 """
 
 from __future__ import annotations
@@ -138,9 +141,42 @@ def top_per_group(pairs: DataFrame, key: str, k: int = 3) -> DataFrame:
     return pairs.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
 
 
-def ranked_candidates(requests: DataFrame, business: DataFrame, k: int = 3) -> DataFrame:
+PRUNE_ABOVE = 512
+
+
+def longest_list(business: DataFrame, trim_tokens: bool, precision: int = CELL_PRECISION) -> int:
+    """Length of the longest (cell, category) business list: one small aggregate."""
+    f = business_features(business, precision, trim_tokens).where(F.col("geokey").isNotNull())
+    counts = f.select("geokey", F.explode("cats").alias("token")).groupBy("geokey", "token").count()
+    return counts.agg(F.max("count")).first()[0] or 0
+
+
+def _use_pruning(business: DataFrame, corrected: bool, prune_above: int) -> bool:
+    """Prune candidates only where lists are long enough for pairs to explode."""
+    return prune_above <= 0 or longest_list(business, corrected) > prune_above
+
+
+def _per_user_top(requests: DataFrame, business: DataFrame, k: int, candidates: int,
+                  prune_above: int = PRUNE_ABOVE) -> DataFrame:
+    """Each user's k best slots, pooled over the user's requests.
+
+    With short lists every eligible pair is formed directly.  With long
+    lists (dense cells) the exact per-request top-k of ``topk`` is computed
+    first; a user's best k are among the union of their requests' best k.
+    """
+    if not _use_pruning(business, False, prune_above):
+        pairs = eligible_pairs(requests, business).where(F.col("user_id").isNotNull())
+        return top_per_group(pairs, "user_id", k)
+    from venue_analytics.operators.topk import top_slots_per_request
+
+    slots = top_slots_per_request(requests, business, k, corrected=False, candidates=candidates)
+    return top_per_group(slots.drop("rn").where(F.col("user_id").isNotNull()), "user_id", k)
+
+
+def ranked_candidates(requests: DataFrame, business: DataFrame, k: int = 3, candidates: int = 32,
+                      prune_above: int = PRUNE_ABOVE) -> DataFrame:
     """Each user's k best eligible pairs, numbered 1..k."""
-    top = top_per_group(eligible_pairs(requests, business).where(F.col("user_id").isNotNull()), "user_id", k)
+    top = _per_user_top(requests, business, k, candidates, prune_above)
     return top.select("user_id", F.col("rn").cast("int").alias("rn"), "business_id", "popularity")
 
 
@@ -153,15 +189,15 @@ def collect_ranked(top: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def recommend(requests: DataFrame, business: DataFrame, k: int = 3) -> DataFrame:
+def recommend(requests: DataFrame, business: DataFrame, k: int = 3, candidates: int = 32,
+              prune_above: int = PRUNE_ABOVE) -> DataFrame:
     """Per user, the k most popular open matching businesses in the request's cell.
 
     Ranking pools all of a user's requests; a business can repeat when
     several requests (or repeated business rows) reach it.  Users without a
     match get no row.
     """
-    pairs = eligible_pairs(requests, business).where(F.col("user_id").isNotNull())
-    return collect_ranked(top_per_group(pairs, "user_id", k), "user_id")
+    return collect_ranked(_per_user_top(requests, business, k, candidates, prune_above), "user_id")
 
 
 def latest_request_per_user(requests: DataFrame) -> DataFrame:
@@ -180,17 +216,20 @@ def one_row_per_request(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def recommend_per_request(requests: DataFrame, business: DataFrame, k: int = 3) -> DataFrame:
+def recommend_per_request(requests: DataFrame, business: DataFrame, k: int = 3, candidates: int = 32,
+                          prune_above: int = PRUNE_ABOVE) -> DataFrame:
     """Corrected recommendations: per request, stripped tokens, half-open spans,
-    each business at its best position, no repeated id.
-
-    Retried copies of a request produce the same pairs, and the per-request
-    maximum below absorbs them, so no separate de-duplication is needed.
-    """
-    pairs = eligible_pairs(requests, business, corrected=True)
-    best = pairs.groupBy("request_id", "user_id", "business_id").agg(F.max("popularity").alias("popularity"))
-    top = top_per_group(best, "request_id", k)
-    # A request has one user, so grouping by both keeps the window's partitioning.
+    each business at its best position, no repeated id."""
+    if _use_pruning(business, True, prune_above):
+        from venue_analytics.operators.topk import top_slots_per_request
+
+        top = top_slots_per_request(requests, business, k, corrected=True, candidates=candidates)
+    else:
+        # Copies of a request yield the same pairs; the per-request maximum absorbs them.
+        pairs = eligible_pairs(requests, business, corrected=True)
+        best = pairs.groupBy("request_id", "user_id", "business_id").agg(F.max("popularity").alias("popularity"))
+        top = top_per_group(best, "request_id", k)
+    # A request has one user, so grouping by both keeps the request partitioning.
     return collect_ranked(top, "request_id", "user_id").select("request_id", "user_id", "business")
 
 

@@ -64,3 +64,14 @@ def spread(df, *cols: str):
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, *cols)
+
+
+def durable(df):
+    """Materialize ``df`` as a reliable checkpoint in the shared checkpoint folder.
+
+    Used where a table is read several times and must be identical each
+    time (ids assigned by ``monotonically_increasing_id``), and to cut the
+    lineage of iterative jobs.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
