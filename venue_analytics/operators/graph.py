@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venue_analytics.functions.lists import clean_pieces
-from venue_analytics.session import checkpoint_root
+from venue_analytics.session import durable
 
 
 def listed_friends(users: DataFrame) -> DataFrame:
@@ -66,11 +66,6 @@ def unreciprocated_friendships(users: DataFrame) -> DataFrame:
     return e.join(back, ["user_id", "friend_id"], "left_anti")
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
@@ -90,7 +85,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         jumped = hooked.join(
             hooked.select(F.col("id").alias("label"), F.col("label").alias("_label2")), "label", "left"
         ).select("id", F.least(F.col("label"), F.coalesce(F.col("_label2"), F.col("label"))).alias("label"))
-        jumped = _checkpointed(jumped)
+        jumped = durable(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").where(
             F.col("label") != F.col("_old")
         )
@@ -128,13 +123,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = nodes.count()
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    weighted = _checkpointed(
+    weighted = durable(
         edges.join(outdeg, "src")
         .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
         .repartition(parts, "src")
     )
     has_out = outdeg.select(F.col("src").alias("id"), F.lit(True).alias("_has_out"))
-    ranks = _checkpointed(
+    ranks = durable(
         nodes.join(has_out, "id", "left")
         .select("id", F.coalesce(F.col("_has_out"), F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
         .repartition(parts, "id")
@@ -153,7 +148,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        new = _checkpointed(new)
+        new = durable(new)
         delta, dangling = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
@@ -216,12 +211,12 @@ def user_social_reach(users: DataFrame) -> DataFrame:
     distinct shuffle pairs of longs instead of pairs of strings, and each
     unordered pair is produced once and credited to both ends.
     """
-    ids = _checkpointed(
+    ids = durable(
         users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
         .withColumn("n", F.monotonically_increasing_id())
     )
     named = mutual_edges(users)
-    e = _checkpointed(
+    e = durable(
         named.join(ids.select(F.col("user_id").alias("src"), F.col("n").alias("s")), "src")
         .join(ids.select(F.col("user_id").alias("dst"), F.col("n").alias("d")), "dst")
         .select(F.col("s").alias("src"), F.col("d").alias("dst"))
