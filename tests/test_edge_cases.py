@@ -251,3 +251,17 @@ def test_conform_rejects_overflow(spark):
     with pytest.raises(Exception):
         kt.conform(df, spec).collect()
     assert kt.conform(spark.createDataFrame([(7,)], "n bigint"), spec).collect()[0].n == 7
+
+
+def test_late_reviews_carry_across_files(spark, tmp_path):
+    from venue_analytics.operators.activity import late_reviews
+
+    day = lambda d: dt.datetime(2019, 1, d)
+    first = [_review("r1", "b", date=day(1)), _review("r2", "b", date=day(20)), _review("r3", "b", date=day(5))]
+    second = [_review("r4", "b", date=day(12)), _review("r5", "b", date=day(25)), _review("r6", "b", date=day(24))]
+    for name, rows in (("part-1", first), ("part-2", second)):
+        spark.createDataFrame(rows, REVIEWS).coalesce(1).write.parquet(str(tmp_path / "feed" / name))
+    feed = spark.read.schema(REVIEWS).parquet(str(tmp_path / "feed" / "part-1"), str(tmp_path / "feed" / "part-2"))
+    got = {r.review_id: round(r.days_late) for r in late_reviews(feed, min_late_days=0.5).collect()}
+    # r3 trails r2 in its own file; r4 trails the maximum carried from the first file.
+    assert got == {"r3": 15, "r4": 8, "r6": 1}
