@@ -75,3 +75,15 @@ def durable(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    For small intermediates read by several branches of one plan: each
+    branch then reads the files instead of recomputing the inputs, and the
+    files survive the loss of the executors that produced them.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
