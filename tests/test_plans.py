@@ -39,3 +39,14 @@ def test_scans_prune_columns(spark, sf001):
     p = plan_of(summaries.user_summary(spark, sf001))
     assert "ReadSchema: struct<user_id:string,name:string,useful:bigint" in p
     assert "member_since" not in p.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_pruned_top_k_forms_no_cross_product(spark, sf001):
+    from venue_analytics.operators.topk import top_slots_per_request
+    from venue_analytics.sources import tables as src
+
+    df = top_slots_per_request(src.location_requests(spark, sf001), src.businesses(spark, sf001), 3,
+                               corrected=True, candidates=2)
+    p = plan_of(df)
+    assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+    assert "BatchEvalPython" not in p
