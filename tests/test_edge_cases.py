@@ -265,3 +265,30 @@ def test_late_reviews_carry_across_files(spark, tmp_path):
     got = {r.review_id: round(r.days_late) for r in late_reviews(feed, min_late_days=0.5).collect()}
     # r3 trails r2 in its own file; r4 trails the maximum carried from the first file.
     assert got == {"r3": 15, "r4": 8, "r6": 1}
+
+
+def test_city_spelling_variants_unicode_whitespace(spark):
+    from venue_analytics.operators.quality import city_business_profile, city_spelling_variants
+
+    rows = [
+        business_row(business_id="1", state="NV", city="Springfield", is_open=1, stars=4.0),
+        business_row(business_id="2", state="NV", city="springfield\u00a0", is_open=0, stars=2.0),
+        business_row(business_id="3", state="NV", city=" SPRINGFIELD\t", is_open=1, stars=None),
+        business_row(business_id="3", state="NV", city=" SPRINGFIELD\t", is_open=0, stars=3.0),
+        business_row(business_id="4", state="NV", city="Ville", is_open=1, stars=5.0),
+        business_row(business_id="5", state="NV", city="Étoile", is_open=1, stars=5.0),
+        business_row(business_id="6", state="NV", city="étoile", is_open=1, stars=5.0),
+        business_row(business_id="7", state="NV", city=" ", is_open=1, stars=5.0),
+        business_row(business_id="8", state="NV", city=None, is_open=1, stars=5.0),
+    ]
+    df = spark.createDataFrame(rows, BUSINESSES)
+    got = sorted((r.city_key, r.city, r.rows) for r in city_spelling_variants(df).collect())
+    assert got == [
+        ("springfield", " SPRINGFIELD\t", 2), ("springfield", "Springfield", 1),
+        ("springfield", "springfield\u00a0", 1),
+        ("étoile", "Étoile", 1), ("étoile", "étoile", 1),
+    ]
+    profile = {r.city: r for r in city_business_profile(df).collect()}
+    s = profile["springfield"]
+    assert (s.business_rows, s.businesses, s.open_businesses, s.mean_stars) == (4, 3, 2, 3.0)
+    assert "" not in profile
