@@ -278,7 +278,7 @@ def test_city_spelling_variants_unicode_whitespace(spark):
         business_row(business_id="4", state="NV", city="Ville", is_open=1, stars=5.0),
         business_row(business_id="5", state="NV", city="Étoile", is_open=1, stars=5.0),
         business_row(business_id="6", state="NV", city="étoile", is_open=1, stars=5.0),
-        business_row(business_id="7", state="NV", city=" ", is_open=1, stars=5.0),
+        business_row(business_id="7", state="NV", city="\u00a0", is_open=1, stars=5.0),
         business_row(business_id="8", state="NV", city=None, is_open=1, stars=5.0),
     ]
     df = spark.createDataFrame(rows, BUSINESSES)
