@@ -184,7 +184,9 @@ def similar_documents(docs: DataFrame, *, threshold: float = 0.8, recall: float
 
     One row for each row of ``docs``: ``doc_id``, ``text_hash`` (xxhash64 of
     the text), ``class_id`` (the smallest id of those connected with it by
-    links) and ``links`` (the number of other documents similar to it).
+    links), ``links`` (the number of other documents similar to it) and
+    ``group_key`` (one value for each class, also where ids are null; null for
+    texts without words).
 
     Case and punctuation don't count.  Texts under five words are similar if
     their words are equal; null texts and texts without words are alone.
@@ -281,7 +283,7 @@ def similar_documents(docs: DataFrame, *, threshold: float = 0.8, recall: float
     names = of_rows.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("class_id"))
     return of_rows.join(names, "group", "left").select(
         "doc_id", "text_hash", F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.coalesce(F.col("documents") - 1 + F.col("links"), F.lit(0)).alias("links"))
+        F.coalesce(F.col("documents") - 1 + F.col("links"), F.lit(0)).alias("links"), F.col("group").alias("group_key"))
 
 
 def _groups(links: DataFrame) -> DataFrame:
