@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,17 +34,23 @@ PARQUET_OPTIONS = {
     "parquet.enable.dictionary": "true",
     "parquet.dictionary.page.size": str(1 << 20),
 }
-#: Encoded word pieces that a Python worker remembers.
-REMEMBERED = 400_000
-_encoders: dict[int, Callable[[str], bytes]] = {}
+#: Documents whose words are encoded together, and documents whose ids are put together.
+BATCH, SLICE = 5_000, 500
+_encoders: dict[int, Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]] = {}
 
 
-def _encoder(model: str) -> Callable[[str], bytes]:
-    """Text to little-endian 32-bit ids, for a byte-level BPE model given as its JSON.
+def _gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Runs of ``values``, one after another."""
+    return values[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
 
-    Such a model splits before the last space of every run of white space, so
-    a text whose spaces all stand alone is the sum of its pieces, and pieces
-    repeat: each is encoded once.  Other texts are encoded in one go.
+
+def _encoder(model: str) -> Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """Texts to their ids, one after another, and the number for each, in slices; for a model given as its JSON.
+
+    A byte-level BPE model splits before the last space of every run of white
+    space, so a text whose spaces all stand alone is the sum of its pieces, and
+    pieces repeat: each is encoded once for a batch of texts.  Other texts, and
+    all texts for other models, are encoded in one go.
     """
     key = zlib.crc32(model.encode())
     if key in _encoders:
@@ -56,31 +63,62 @@ def _encoder(model: str) -> Callable[[str], bytes]:
     split = parts["pre_tokenizer"] or {}
     splits = parts["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex") \
         and not split.get("add_prefix_space")
-    known: dict[str, bytes] = {}
-
-    def ids(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(text: str) -> bytes:
-        if not splits or "  " in text:
-            return ids([text])[0]
-        first, *rest = text.split(" ")
-        new = list(set(rest).difference(known))
-        fresh = dict(zip(new, ids([f" {piece}" for piece in new])))
-        if len(known) < REMEMBERED:
-            known.update(fresh)
-        if not fresh:
-            return ids([first])[0] + b"".join(map(known.__getitem__, rest))
-        return ids([first])[0] + b"".join([fresh[p] if p in fresh else known[p] for p in rest])
+    opens = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)  # ids that start with a space
+    opens[[i for word, i in tokenizer.get_vocab().items() if word.startswith("\u0120")]] = True
+
+    def each(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.int32), *found]), np.array([len(f) for f in found], np.int64)
+
+    def spaced(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of each piece after a space: many in one text, cut where an id starts with a space."""
+        texts, ids, sizes = pieces.to_pylist(), [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for start in range(0, len(texts), 5000):
+            part = texts[start:start + 5000]
+            found, _ = each([" " + " ".join(part)])
+            cuts = np.flatnonzero(opens[found])
+            if len(cuts) != len(part):
+                found, size = each([f" {p}" for p in part])
+            else:
+                size = np.diff(cuts, append=len(found))
+            ids.append(found), sizes.append(size)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def encode(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        whole = pc.match_substring(texts, "  ") if splits else pa.array([True] * len(texts))
+        lists = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        firsts = pc.if_else(whole, texts, pc.list_element(lists, 0))
+        words = lists.flatten().dictionary_encode()
+        # A comma or full stop after a word is an id of its own: the word serves for all three.
+        bare = pc.utf8_rtrim(words.dictionary, ",.")
+        marked = pc.and_(pc.utf8_is_alpha(bare), pc.equal(
+            pc.subtract(pc.binary_length(words.dictionary), pc.binary_length(bare)), 1))
+        stems = pc.if_else(marked, bare, words.dictionary).dictionary_encode()
+        ids, sizes = spaced(stems.dictionary)
+        stem = stems.indices.to_numpy()
+        ids, sizes = _gathered(ids, (np.cumsum(sizes) - sizes)[stem], sizes[stem]), sizes[stem]
+        marked = marked.to_numpy(zero_copy_only=False)
+        if marked.any():
+            commas = pc.ends_with(words.dictionary, ",").to_numpy(zero_copy_only=False)[marked]
+            comma, stop = each([",", "."])[0]
+            ids = np.insert(ids, np.cumsum(sizes)[marked], np.where(commas, comma, stop))
+            sizes = sizes + marked
+        places, bounds = np.cumsum(sizes) - sizes, lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        order, firsts = words.indices.to_numpy(), firsts.to_pylist()
+        del lists, words, bare, stems
+        for start in range(0, len(firsts), SLICE):  # ids take more room than words: not all at once
+            edges = bounds[start:start + SLICE + 1]
+            taken = order[edges[0]:edges[-1]].astype(np.int64)
+            more, more_sizes = each(firsts[start:start + SLICE])
+            opening = edges[:-1] - edges[0]
+            taken[opening] = 0
+            runs, starts = sizes[taken], places[taken]
+            runs[opening], starts[opening] = more_sizes, len(ids) + np.cumsum(more_sizes) - more_sizes
+            yield _gathered(np.concatenate([ids, more]), starts, runs), np.add.reduceat(runs, opening)
 
     return _encoders.setdefault(key, encode)
 
 
-def _lists(buffers: list[bytes]) -> pa.ListArray:
-    ends = np.cumsum([0] + [len(b) // 4 for b in buffers], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(buffers), "<i4")))
-
-
 def write_token_files(docs: DataFrame, path: str, *, tokenizer_json: str, end_id: int = 0, id_col: str = "doc_id",
                       text_col: str = "text", metadata: Iterable[str] = ()) -> None:
     """Write one row per document to ``path``, sorted by ``id_col`` over all files.
@@ -98,21 +136,21 @@ def write_token_files(docs: DataFrame, path: str, *, tokenizer_json: str, end_id
     keep = [id_col, *metadata]
     schema = (docs.select(*keep).schema.add("n_tokens", IntegerType()).add("tokens", ArrayType(IntegerType()))
               .add("part", IntegerType()).add("part_start", LongType()))
-    end = int(end_id).to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_ids, at, part = _encoder(tokenizer_json), 0, TaskContext.get().partitionId()
         for batch in batches:
-            for k in range(0, batch.num_rows, 256):
-                rows = batch.slice(k, 256)
-                got = [text_ids(t or "") + end for t in rows.column(len(keep)).to_pylist()]
-                n = np.array([len(b) // 4 for b in got])
-                starts = at + np.cumsum(n) - n
-                at += int(n.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns[: len(keep)], pa.array(n, pa.int32()), _lists(got),
-                     pa.array(np.full(len(n), part), pa.int32()), pa.array(starts, pa.int64())],
-                    names=schema.names)
+            done = 0
+            for k in range(0, batch.num_rows, BATCH):
+                for ids, sizes in text_ids(pc.fill_null(batch.column(len(keep)).slice(k, BATCH), "")):
+                    ids, n = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
+                    lists = pa.ListArray.from_arrays(
+                        pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32()), pa.array(ids, pa.int32()))
+                    yield pa.RecordBatch.from_arrays(
+                        [*[c.slice(done, len(n)) for c in batch.columns[: len(keep)]], pa.array(n, pa.int32()), lists,
+                         pa.array(np.full(len(n), part), pa.int32()), pa.array(at + np.cumsum(n) - n, pa.int64())],
+                        names=schema.names)
+                    at, done = at + int(n.sum()), done + len(n)
 
     chosen = docs.select(*keep, F.col(text_col).alias("text_to_encode"))
     order = [F.col(f"`{id_col}`"), F.xxhash64("text_to_encode")]
