@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venue_analytics.llm.workers import ship_package
+from venue_analytics.session import materialize
 
 #: What a look-alike character may stand for.
 LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
@@ -117,26 +118,33 @@ def _stems(words: set[str], lengths: Iterable[int] = STEMS, known: frozenset[str
     return [stem + "*" * more for stem, times in seen.items() for more in range(min(times, 4))]
 
 
-def learn_lexicon(labelled: DataFrame, model: np.ndarray, text_col: str = "text",
-                  label_col: str = "toxic") -> dict[str, float]:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, model: np.ndarray, *, id_col: str = "doc_id",
+                  text_col: str = "text", label_col: str = "toxic") -> dict[str, float]:
     """Word stems that tell toxic texts, with the chance that a text with one is toxic.
 
-    A star after a stem stands for one more word that starts with it.
-    The empty stem has the chance of a text without any other.  Learns from
-    about ``SAMPLE_TEXTS`` distinct texts of each class, drawn by hash.  A stem
-    counts if it is in half a percent of the toxic texts and clearly rarer in
-    clean ones; of stems that start each other, the most telling stands.  Rows
-    without text or label are left out; with one class there are no stems.
+    A star after a stem stands for one more word that starts with it.  The
+    empty stem has the chance of a text without any other.  ``labels`` has 1
+    or 0 for ids of ``docs``.
+
+    Learns from about ``SAMPLE_TEXTS`` distinct texts of each class, drawn by
+    hash; only their texts are moved.  A stem counts if it is in half a percent
+    of the toxic texts and clearly rarer in clean ones; of stems that start
+    each other, the most telling stands.  Rows without text or label are left
+    out; with one class there are no stems.
     """
-    ship_package(labelled.sparkSession)
-    rows = labelled.select(F.col(text_col).alias("text"), (F.col(label_col) == 1).alias("toxic")).where(
-        "text IS NOT NULL AND toxic IS NOT NULL").withColumn("hash", F.xxhash64("text"))
-    sizes = {r.toxic: r.texts for r in rows.groupBy("toxic").agg(F.approx_count_distinct("hash").alias("texts")).collect()}
+    ship_package(docs.sparkSession)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
+        "text IS NOT NULL").withColumn("hash", F.xxhash64("text"))
+    marks = labels.select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic")).where("toxic IS NOT NULL")
+    rows = materialize(texts.select("id", "hash").join(marks, "id").groupBy("hash").agg(
+        F.max("toxic").alias("toxic")), "labelled")
+    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return {"": float(True in sizes)}
-    share = {k: min(1.0, SAMPLE_TEXTS / max(n, 1)) for k, n in sizes.items()}
-    drawn = rows.where(F.pmod("hash", F.lit(1 << 30)) <= F.when(F.col("toxic"), share[True]).otherwise(
-        share[False]) * (1 << 30)).dropDuplicates(["hash"])
+    share = {k: min(1.0, SAMPLE_TEXTS / n) for k, n in sizes.items()}
+    picked = rows.where(F.pmod("hash", F.lit(1 << 30)) <= F.when(F.col("toxic"), share[True]).otherwise(
+        share[False]) * (1 << 30))
+    drawn = texts.join(F.broadcast(picked), "hash").dropDuplicates(["hash"])
 
     @F.pandas_udf("array<string>")
     def stems(texts: pd.Series) -> pd.Series:
@@ -183,8 +191,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones outside a held-out third."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(
         "doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"))
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic").where("toxic IS NOT NULL")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     model = character_model(docs)
-    lexicon = learn_lexicon(docs.where(~F.coalesce("held_out", F.lit(True))).join(labels, "doc_id"), model)
+    lexicon = learn_lexicon(docs.where(~F.coalesce("held_out", F.lit(True))), labels, model)
     return docs.select("doc_id", "held_out", toxicity(F.col("text"), model, lexicon).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int"))
