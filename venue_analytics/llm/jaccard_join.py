@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venue_analytics.llm.workers import ship_package
+from venue_analytics.llm.workers import release_memory, ship_package
 from venue_analytics.operators.graph import connected_components
 from venue_analytics.session import materialize
 
@@ -127,6 +127,7 @@ def _linked(batches: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFr
         kept = rows[~whole]
     if kept is not None:
         yield links(kept)
+    release_memory()
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
@@ -176,6 +177,8 @@ def _compared(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.
             kept.append(rows)
     if kept:
         yield compare(pd.concat(kept))
+    del kept
+    release_memory()
 
 
 def similar_documents(docs: DataFrame, *, threshold: float = 0.8, recall: float = 0.99, id_col: str = "doc_id",
@@ -214,6 +217,7 @@ def similar_documents(docs: DataFrame, *, threshold: float = 0.8, recall: float
                                 values.astype(np.uint32).tobytes(), values.astype(np.uint8).tobytes()))
                 frame = pd.DataFrame(out, columns=["doc_id", "text_hash", "class", "buckets", "signature", "brief"])
                 yield frame.astype({"doc_id": "Int64", "text_hash": "Int64", "class": "Int64"})
+            release_memory()
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
                         F.col(text_col).alias("text"))
@@ -264,6 +268,7 @@ def similar_documents(docs: DataFrame, *, threshold: float = 0.8, recall: float
             for start in range(0, len(batch), 200):
                 rows = batch.iloc[start:start + 200]
                 yield rows.drop(columns="text").assign(runs=[shingles(t).tobytes() for t in rows["text"]])
+        release_memory()
 
     wanted = members.select("class", "group", "documents", "text_hash", "block", "blocks")
     sets = texts.select("text_hash", "text").join(wanted, "text_hash").dropDuplicates(["class"]).select(

@@ -13,12 +13,12 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venue_analytics.llm.workers import ship_package
+from venue_analytics.llm.workers import release_memory, ship_package
 
-#: Bytes of a language's dictionary, characters taken from each of its texts, and texts drawn for it at most.
+#: Bytes of a language's dictionary, characters taken from each of its texts, and texts drawn for it.
 DICTIONARY_BYTES, SAMPLE_CHARS, SAMPLE_TEXTS = 64_000, 400, 400
 #: Bytes compressed at once; a text longer than that adds up its pieces.
 PIECE = 2_000
@@ -31,19 +31,20 @@ _compressors: dict[int, tuple[list[str], np.ndarray, list[zstandard.ZstdCompress
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, tuple[bytes, float]]:
     """A dictionary and a share of the rows for every language of ``labelled``.
 
-    Counts cover all rows; the dictionaries hold parts of at most
-    ``SAMPLE_TEXTS`` distinct texts each, those with the smallest hash.  Rows
+    Counts cover all rows; the dictionaries hold parts of about
+    ``SAMPLE_TEXTS`` distinct texts each, drawn by hash.  Rows
     without text or language are left out; an empty table gives no languages.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         "lang IS NOT NULL AND text IS NOT NULL")
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     hashed = rows.withColumn("hash", F.xxhash64("text"))
-    smallest = Window.partitionBy("lang").orderBy("hash")
-    drawn = hashed.select("lang", "hash").distinct().withColumn("n", F.row_number().over(smallest)).where(
-        F.col("n") <= SAMPLE_TEXTS).drop("n")
+    seen = hashed.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("hash").alias("texts")).collect()
+    if not seen:
+        return {}
+    counts = {r.lang: r.rows for r in seen}
+    share = F.create_map(*[F.lit(x) for r in seen for x in (r.lang, SAMPLE_TEXTS / max(r.texts, 1))])
     start = F.pmod(F.col("hash"), F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
-    parts = hashed.join(F.broadcast(drawn), ["lang", "hash"]).select(
+    parts = hashed.where(F.pmod(F.col("hash"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)).select(
         "lang", "hash", F.substr("text", start, F.lit(SAMPLE_CHARS)).alias("part")).dropDuplicates(["lang", "hash"])
     texts: dict[str, str] = dict.fromkeys(sorted(counts), "")
     for row in sorted(parts.collect(), key=lambda r: (r.lang, r.hash)):
@@ -63,6 +64,7 @@ def _loaded(models: Mapping[str, tuple[bytes, float]]):
             words = zstandard.ZstdCompressionDict(data.ljust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             words.precompute_compress(compression_params=settings)
             made.append(zstandard.ZstdCompressor(compression_params=settings, dict_data=words))
+        _compressors.clear()  # a worker needs the languages of one job at a time
         _compressors[key] = list(models), np.log([max(share, 1e-9) for _, share in models.values()]), made
     return _compressors[key]
 
@@ -110,6 +112,7 @@ def language_of(text: Column, models: Mapping[str, tuple[bytes, float]], *, min_
             best = int(fit.argmax())
             margin = fit[best] - np.delete(fit, best).max(initial=0)
             out.append((langs[best], float(fit[best]), bool(margin >= min_margin or sum(map(len, pieces)) < min_bytes)))
+        release_memory()
         return pd.DataFrame(out, columns=["lang", "score", "accepted"])
 
     return identify(text)

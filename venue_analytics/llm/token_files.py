@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
-from venue_analytics.llm.workers import ship_package
+from venue_analytics.llm.workers import release_memory, ship_package
 from venue_analytics.session import new_run_dir
 
 #: Writer settings: zstd pages of at most 20,000 documents or 256 KB in row groups of 32 MB, ids by dictionary.
@@ -151,6 +151,7 @@ def write_token_files(docs: DataFrame, path: str, *, tokenizer_json: str, end_id
                          pa.array(np.full(len(n), part), pa.int32()), pa.array(at + np.cumsum(n) - n, pa.int64())],
                         names=schema.names)
                     at, done = at + int(n.sum()), done + len(n)
+                release_memory()
 
     chosen = docs.select(*keep, F.col(text_col).alias("text_to_encode"))
     order = [F.col(f"`{id_col}`"), F.xxhash64("text_to_encode")]
