@@ -66,7 +66,7 @@ def _ranked(docs: DataFrame, plan: DataFrame, id_col: str, text_col: str, source
     odd = (F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     pull = F.greatest(F.coalesce(F.col(weight_col).cast("double"), F.lit(0.0)), F.lit(0.0)) if weight_col else F.lit(1.0)
     expected = F.least(F.lit(float(max_repeats)), F.coalesce(
-        pull * F.col("mix_plan.target") / F.col("mix_plan.pulled_size"), F.lit(0.0)))
+        F.try_divide(pull * F.col("mix_plan.target"), F.col("mix_plan.pulled_size")), F.lit(0.0)))
     sure = F.floor("mix_expected").cast("long")
     share = F.col("mix_expected") - F.col("mix_sure")
     rank = F.when(F.col("mix_sure") >= max_repeats, F.lit(float("inf"))).when(
