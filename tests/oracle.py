@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["businesses", "reviews", "reviewers", "location_requests"]
+TABLES = ["businesses", "reviews", "reviewers", "location_requests", "guest_reviews"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

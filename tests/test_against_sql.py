@@ -16,6 +16,7 @@ from venue_analytics.operators import recommend as rec
 from venue_analytics.operators import reviews as rev
 from venue_analytics.operators import users as usr
 from venue_analytics.operators import activity as act
+from venue_analytics.operators import scripts as scr
 from venue_analytics.operators import graph as gr
 from venue_analytics.operators import quality as qa
 from venue_analytics.operators import text as txt
@@ -64,6 +65,8 @@ CASES = [
     (r.city_business_profile, qa.CITY_BUSINESS_PROFILE_SQL),
     (r.city_spelling_variants, qa.CITY_SPELLING_VARIANTS_SQL),
     (r.monthly_business_ratings, act.MONTHLY_BUSINESS_RATINGS_SQL),
+    (r.business_rating_volatility, act.BUSINESS_RATING_VOLATILITY_SQL),
+    (r.review_language_mix, scr.REVIEW_LANGUAGE_MIX_SQL),
     (r.rolling_90d_business_rating, act.ROLLING_90D_BUSINESS_RATING_SQL),
     (r.user_review_activity, act.USER_REVIEW_ACTIVITY_SQL),
     (r.business_review_concentration, act.BUSINESS_REVIEW_CONCENTRATION_SQL),

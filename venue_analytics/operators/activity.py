@@ -21,6 +21,16 @@ def monthly_business_ratings(reviews: DataFrame) -> DataFrame:
     )
 
 
+def business_rating_volatility(reviews: DataFrame) -> DataFrame:
+    """Per business: months with rated current reviews and the standard deviation of their mean stars.
+
+    Every month weighs the same; with a single month the deviation is null.
+    """
+    monthly = monthly_business_ratings(reviews).where(F.col("mean_stars").isNotNull())
+    return monthly.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("months"), F.stddev_samp("mean_stars").alias("stddev_stars"))
+
+
 def rolling_business_rating(reviews: DataFrame, days: int = 90) -> DataFrame:
     """Per (business_id, review day): count and mean stars over the trailing window."""
     daily = (
@@ -122,6 +132,11 @@ SELECT business_id, strftime(date, '%Y-%m') AS month, count(*)::BIGINT AS review
 FROM ({CURRENT_REVIEWS_SQL}) GROUP BY 1, 2
 """
 
+BUSINESS_RATING_VOLATILITY_SQL = f"""
+SELECT business_id, count(*)::BIGINT AS months, stddev_samp(mean_stars) AS stddev_stars
+FROM ({MONTHLY_BUSINESS_RATINGS_SQL}) WHERE mean_stars IS NOT NULL GROUP BY 1
+"""
+
 ROLLING_90D_BUSINESS_RATING_SQL = f"""
 WITH c AS (SELECT business_id, date::DATE AS day, stars FROM ({CURRENT_REVIEWS_SQL})),
 d AS (SELECT DISTINCT business_id, day FROM c)

@@ -17,6 +17,7 @@ from venue_analytics.operators import graph as gr
 from venue_analytics.operators import models as mdl
 from venue_analytics.operators import quality as qa
 from venue_analytics.operators import reviews as rev
+from venue_analytics.operators import scripts as scr
 from venue_analytics.operators import sketches as sk
 from venue_analytics.operators import text as txt
 from venue_analytics.sources import tables as src
@@ -124,6 +125,15 @@ def monthly_business_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.monthly_business_ratings(src.reviews(spark, data_dir))
 
 
+def business_rating_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.business_rating_volatility(src.reviews(spark, data_dir))
+
+
+def review_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scr.review_language_mix(
+        src.reviews(spark, data_dir), src.guest_reviews(spark, data_dir), src.businesses(spark, data_dir))
+
+
 def rolling_90d_business_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.rolling_business_rating(src.reviews(spark, data_dir), 90)
 

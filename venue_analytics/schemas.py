@@ -44,6 +44,15 @@ REVIEWS = T.StructType([
     T.StructField("date", T.TimestampNTZType()),
 ])
 
+# Reviews taken over from partner travel sites; their authors have no account here.
+GUEST_REVIEWS = T.StructType([
+    T.StructField("guest_review_id", L),
+    T.StructField("business_id", S),
+    T.StructField("stars", D),
+    T.StructField("text", S),
+    T.StructField("date", T.TimestampNTZType()),
+])
+
 # The eleven compliment counters of a reviewer, in stored column order.
 COMPLIMENTS = [
     "compliment_hot", "compliment_more", "compliment_profile", "compliment_cute",

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from venue_analytics.schemas import INPUTS
+from venue_analytics.schemas import GUEST_REVIEWS, INPUTS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -78,6 +78,10 @@ def location_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "location_requests")
 
 
+def guest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "guest_reviews", GUEST_REVIEWS)
+
+
 def register_views(spark: SparkSession, **tables: DataFrame) -> None:
     """Name DataFrames as temporary views so they can be queried with ``spark.sql``.
 
