@@ -39,12 +39,12 @@ STEMS = range(3, 11)
 _LETTER = r"[^\W\d_]"
 _WORDS = re.compile(_LETTER + "+")
 _SWAP = "".join(map(re.escape, LOOK_ALIKES))
-#: Stretches to decode: letters mixed with look-alikes, single characters set apart, letters three times in a row.
+#: Stretches to decode: single characters set apart, letters mixed with look-alikes, and words with a letter three times in a row.
 _SUSPICIOUS = re.compile(
-    rf"(?<![\w@$])(?:(?:{_LETTER}|[{_SWAP}])(?:[ .*_-]))" + rf"{{3,}}(?:{_LETTER}|[{_SWAP}])(?!\w)"
-    rf"|{_LETTER}+[{_SWAP}]+(?={_LETTER})[^\W_{_SWAP}]*(?:[{_SWAP}]*{_LETTER}+)*[0-9]?"
-    rf"|(?<!\w)[{_SWAP}]{{1,3}}{_LETTER}+(?:[{_SWAP}]+{_LETTER}+)*"
-    rf"|\w*({_LETTER})\1\1\w*")
+    rf"(?<![\w@$])(?:(?:{_LETTER}|[{_SWAP}])[ .*_-]){{3,}}(?:{_LETTER}|[{_SWAP}])(?!\w)"
+    rf"|(?<!{_LETTER}){_LETTER}+[{_SWAP}]+(?={_LETTER})[^\W_{_SWAP}]*(?:[{_SWAP}]*{_LETTER}+)*[0-9]?"
+    rf"|(?<!\w)[{_SWAP}]{{1,3}}{_LETTER}+(?:[{_SWAP}]+{_LETTER}+)*")
+_DRAWN_OUT = re.compile(r"(.)\1\1")
 _CODES = np.zeros(256, np.int64)
 _CODES[ord("a"):ord("z") + 1] = np.arange(1, 27)
 
@@ -105,7 +105,8 @@ def _restorer(model: np.ndarray):
             return set()
         lower = text.lower()
         found = set(_WORDS.findall(lower))
-        found.update(read(m.group()) for m in _SUSPICIOUS.finditer(lower))
+        found.update([read(word) for word in found if _DRAWN_OUT.search(word)])
+        found.update([read(m.group()) for m in _SUSPICIOUS.finditer(lower)])
         return found
 
     return words
