@@ -24,9 +24,9 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 from venue_analytics.llm.workers import release_memory, ship_package
 from venue_analytics.session import new_run_dir
 
-#: Writer settings: zstd pages of at most 20,000 documents or 256 KB in row groups of 32 MB, ids by dictionary.
+#: Writer settings: pages of at most 20,000 documents or 256 KB in row groups of 32 MB, ids by dictionary.
 PARQUET_OPTIONS = {
-    "compression": "zstd",
+    "compression": "snappy",
     "parquet.block.size": str(32 << 20),
     "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "20000",
