@@ -16,6 +16,7 @@ from venue_analytics.operators import recommend as rec
 from venue_analytics.operators import reviews as rev
 from venue_analytics.operators import users as usr
 from venue_analytics.operators import activity as act
+from venue_analytics.operators import affinity as aff
 from venue_analytics.operators import scripts as scr
 from venue_analytics.operators import graph as gr
 from venue_analytics.operators import quality as qa
@@ -77,6 +78,11 @@ CASES = [
     (r.top_words_by_star, txt.TOP_WORDS_BY_STAR_SQL),
     (r.user_rating_bias, act.USER_RATING_BIAS_SQL),
     (r.category_monthly_trend, r.CATEGORY_MONTHLY_TREND_SQL),
+    (t.city_guide, cat.CITY_GUIDE_SQL),
+    (r.also_liked_nearby, aff.ALSO_LIKED_NEARBY_SQL),
+    (s.unanswered_requests, rec.UNANSWERED_REQUESTS_SQL),
+    (r.business_keywords, txt.BUSINESS_KEYWORDS_SQL),
+    (r.reviewer_retention, act.REVIEWER_RETENTION_SQL),
 ]
 
 

@@ -52,6 +52,25 @@ def rolling_business_rating(reviews: DataFrame, days: int = 90) -> DataFrame:
     )
 
 
+def reviewer_retention(reviews: DataFrame) -> DataFrame:
+    """Authors by the month of their first review, and how many of them write in each month since.
+
+    Columns: ``cohort`` ('YYYY-MM'), ``months_since``, ``authors`` and
+    ``share`` of the cohort.  Every delivered row counts in the month of its
+    own date.  An author is one row with a set of months, at most one for each
+    month of the calendar.
+    """
+    month = F.year("date") * 12 + F.month("date") - 1
+    authors = reviews.where("user_id IS NOT NULL AND date IS NOT NULL").groupBy("user_id").agg(
+        F.collect_set(month).alias("months")).withColumn("first", F.array_min("months"))
+    counts = authors.select("first", F.explode("months").alias("month")).groupBy(
+        "first", (F.col("month") - F.col("first")).alias("months_since")).agg(F.count(F.lit(1)).alias("authors"))
+    cohort = F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1)
+    return counts.select(
+        cohort.alias("cohort"), "months_since", "authors",
+        (F.col("authors") / F.max("authors").over(Window.partitionBy("first"))).alias("share"))
+
+
 def user_review_activity(reviews: DataFrame, users: DataFrame) -> DataFrame:
     """Per author of current reviews: count, first and last date, mean stars, claimed count."""
     per_user = (
@@ -207,3 +226,12 @@ m AS (SELECT business_id, avg(stars) AS business_mean FROM c GROUP BY 1)
 SELECT c.user_id, count(*)::BIGINT AS reviews, avg(stars) AS mean_stars, avg(stars - business_mean) AS bias
 FROM c JOIN m ON c.business_id = m.business_id WHERE c.user_id IS NOT NULL GROUP BY 1
 """
+
+REVIEWER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, date_trunc('month', date) AS m FROM reviews WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, min(m) AS first FROM a GROUP BY 1),
+n AS (SELECT first, count(*) AS size FROM f GROUP BY 1)
+SELECT strftime(first, '%Y-%m') AS cohort, date_diff('month', first, m)::INTEGER AS months_since,
+       count(*)::BIGINT AS authors, count(*) / any_value(size) AS share
+FROM a JOIN f USING (user_id) JOIN n USING (first) GROUP BY first, m
+"""

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from venue_analytics.functions.clock import WEEKDAYS, second_of_day, utc_wall_clock, weekday_index, weekday_name
 from venue_analytics.functions.geo import geohash_sql, with_geohash
-from venue_analytics.functions.hours import open_at, weekly_schedule
+from venue_analytics.functions.hours import open_at, open_inclusive, weekly_schedule
 from venue_analytics.functions.lists import pieces, stripped_pieces
 from venue_analytics.session import spread
 
@@ -233,6 +233,39 @@ def recommend_per_request(requests: DataFrame, business: DataFrame, k: int = 3,
     return collect_ranked(top, "request_id", "user_id").select("request_id", "user_id", "business")
 
 
+def unanswered_requests(requests: DataFrame, business: DataFrame,
+                        precision: int = CELL_PRECISION) -> DataFrame:
+    """Requests for which no business qualifies, with the first reason that applies.
+
+    ``no_location``: the request has no cell.  ``empty_cell``: no business is
+    in its cell.  ``no_category``: none there has a wanted category.
+    ``closed``: those that have one are closed at the time.
+
+    Requests never meet single businesses, only what a cell offers: for each
+    category and weekday the distinct opening spans, whose number does not
+    grow with the businesses.
+    """
+    b = business_features(business, precision).where(F.col("geokey").isNotNull())
+    cells = b.select("geokey").distinct().withColumn("settled", F.lit(True))
+    offers = (
+        b.select("geokey", F.explode("cats").alias("token"), "schedule")
+        .select("geokey", "token", F.posexplode("schedule").alias("wd", "span"))
+        .groupBy("geokey", "token", "wd").agg(F.collect_set("span").alias("spans"))
+    )
+    open_then = F.exists("spans", lambda span: open_inclusive(span, F.col("sec")))
+    asked = _request_features(requests, precision).join(cells, "geokey", "left").withColumn(
+        "token", F.explode_outer("wanted"))
+    # Copies of a request say the same, so its aggregate absorbs them.
+    answers = asked.join(offers, ["geokey", "token", "wd"], "left").groupBy("request_id").agg(
+        F.max("user_id").alias("user_id"), F.max("geokey").alias("geokey"), F.max("settled").alias("settled"),
+        F.max(F.col("spans").isNotNull()).alias("offered"), F.max(F.coalesce(open_then, F.lit(False))).alias("open"))
+    reason = (
+        F.when(F.col("geokey").isNull(), "no_location").when(F.col("settled").isNull(), "empty_cell")
+        .when(~F.col("offered"), "no_category").when(~F.col("open"), "closed")
+    )
+    return answers.select("request_id", "user_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def recommendation_reach(recommendations: DataFrame) -> DataFrame:
     """Per business: distinct users shown it and total list slots it filled."""
     return (
@@ -377,3 +410,16 @@ SELECT coalesce(r.geokey, b.geokey) AS geokey, coalesce(r.category, b.category)
        coalesce(requests, 0)::BIGINT AS requests, coalesce(businesses, 0)::BIGINT AS businesses
 FROM r FULL JOIN b ON r.geokey = b.geokey AND r.category = b.category
 """
+
+UNANSWERED_REQUESTS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM ({_REQUEST_CELLS_SQL})),
+p AS (SELECT r.request_id, r.user_id, r.geokey, b.business_id IS NOT NULL AS near,
+             coalesce(list_has_any(b.cats, r.category), false) AS fits,
+             coalesce({_open_inclusive_sql('b.hours', 'r.wd', 'r.t')}, false) AS open
+      FROM r LEFT JOIN ({_BUSINESS_CELLS_SQL}) b ON r.geokey = b.geokey)
+SELECT * FROM (
+  SELECT request_id, user_id, CASE WHEN geokey IS NULL THEN 'no_location' WHEN NOT bool_or(near) THEN 'empty_cell'
+    WHEN NOT bool_or(fits) THEN 'no_category' WHEN NOT bool_or(fits AND open) THEN 'closed' END AS reason
+  FROM p GROUP BY request_id, user_id, geokey)
+WHERE reason IS NOT NULL
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venue_analytics.operators.reviews import CURRENT_REVIEWS_SQL, current_reviews
+from venue_analytics.session import materialize
 
 LETTER_RUN = r"\p{L}+"
 WORD_RUN = r"[\p{L}\p{Nd}]+"
@@ -44,6 +45,29 @@ def top_words_by_star(reviews: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def business_keywords(reviews: DataFrame, k: int = 5) -> DataFrame:
+    """Per business, the k words that most set its current reviews apart from other businesses'.
+
+    A word scores the business's reviews that hold it times the logarithm of
+    all businesses over those whose reviews hold it, so a word that every
+    business has never appears.  Counts of (business, word) are written once
+    and read for all three sums.
+    """
+    cur = current_reviews(reviews, ["business_id", "text"]).where("business_id IS NOT NULL AND text IS NOT NULL")
+    counts = materialize(
+        cur.select("business_id", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+        .groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("reviews")), "business-words")
+    businesses = counts.select("business_id").distinct().count()
+    spread_of = counts.groupBy("word").agg(F.count(F.lit(1)).alias("held_by")).where(F.col("held_by") < businesses)
+    score = F.round(F.col("reviews") * F.log(F.lit(float(businesses)) / F.col("held_by")), 6)
+    w = Window.partitionBy("business_id").orderBy(F.col("score").desc(), F.col("word").asc())
+    return (
+        counts.join(spread_of, "word").withColumn("score", score).where(F.col("score") > 0)
+        .withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
+        .select("business_id", "position", "word", "reviews", "score")
+    )
+
+
 def shingle_sets(reviews: DataFrame, min_words: int = 30, n: int = 5) -> DataFrame:
     """(review_id, shingles): distinct 64-bit hashes of n-word shingles per text."""
     w = reviews.select("review_id", words(F.col("text"), WORD_RUN).alias("w")).where(F.size("w") >= min_words)
@@ -102,3 +126,15 @@ SELECT stars, position::INTEGER AS position, word, occurrences FROM (
   SELECT *, row_number() OVER (PARTITION BY stars ORDER BY occurrences DESC, word) AS position FROM c)
 WHERE position <= 20
 """
+
+BUSINESS_KEYWORDS_SQL = f"""
+WITH w AS (SELECT DISTINCT business_id, review_id, lower(unnest(regexp_extract_all(text, '\\p{{L}}+'))) AS word
+           FROM ({CURRENT_REVIEWS_SQL}) WHERE text IS NOT NULL AND business_id IS NOT NULL),
+c AS (SELECT business_id, word, count(*)::BIGINT AS reviews FROM w GROUP BY 1, 2),
+d AS (SELECT word, count(*) AS held_by FROM c GROUP BY 1),
+s AS (SELECT business_id, word, reviews,
+             round(reviews * ln((SELECT count(DISTINCT business_id) FROM c) / held_by), 6) AS score FROM c JOIN d USING (word))
+SELECT business_id, position::INTEGER AS position, word, reviews, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY score DESC, word) AS position FROM s WHERE score > 0)
+WHERE position <= 5
+"""

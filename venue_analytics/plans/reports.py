@@ -11,6 +11,7 @@ from venue_analytics.functions.clock import WEEKDAYS
 from venue_analytics.functions.hours import open_at, weekly_schedule
 from venue_analytics.functions.lists import strip_spaces
 from venue_analytics.operators import activity as act
+from venue_analytics.operators import affinity as aff
 from venue_analytics.operators import categories as cat
 from venue_analytics.operators import clusters as clu
 from venue_analytics.operators import graph as gr
@@ -154,6 +155,14 @@ def user_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.user_rating_bias(src.reviews(spark, data_dir))
 
 
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.reviewer_retention(src.reviews(spark, data_dir))
+
+
+def also_liked_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aff.also_liked_nearby(src.reviews(spark, data_dir), src.businesses(spark, data_dir))
+
+
 def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = cat.business_category_sets(src.businesses(spark, data_dir))
     return act.category_monthly_trend(src.reviews(spark, data_dir), sets)
@@ -187,6 +196,10 @@ def top_words_by_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return txt.top_words_by_star(src.reviews(spark, data_dir))
 
 
+def business_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return txt.business_keywords(src.reviews(spark, data_dir))
+
+
 def near_duplicate_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return txt.near_duplicate_pairs(src.reviews(spark, data_dir))
 

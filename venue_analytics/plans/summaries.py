@@ -147,6 +147,10 @@ def recommendation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.recommendation_reach(business_recommendation(spark, data_dir))
 
 
+def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rec.unanswered_requests(src.location_requests(spark, data_dir), src.businesses(spark, data_dir))
+
+
 def category_supply_demand_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.category_supply_demand_by_cell(src.location_requests(spark, data_dir), src.businesses(spark, data_dir))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from venue_analytics.operators import categories as cat
 from venue_analytics.operators import reviews as rev
 from venue_analytics.schemas import REVIEW_SUMMARY
 from venue_analytics.session import new_run_dir
@@ -33,6 +34,12 @@ def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return kt.commit(spark, f"{new_run_dir(spark, 'reviews')}/current_reviews", current)
 
 
+def city_guide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city guide, written as a table and read back."""
+    guide = cat.city_guide(src.businesses(spark, data_dir))
+    return kt.commit(spark, f"{new_run_dir(spark, 'guide')}/city_guide", guide)
+
+
 def conform_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide review summary matched to the stored table's columns and types."""
     wide = rev.review_summary_wide(src.businesses(spark, data_dir), src.reviews(spark, data_dir))
