@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -102,7 +103,11 @@ def test_vector_search_against_brute_force(spark):
     assert vector_index.search_index(vector_index.build_index(table.limit(0)), table).isEmpty()
 
 
-def test_similar_documents_against_all_pairs(spark):
+@pytest.mark.parametrize("small,most", [(jaccard_join.SMALL_BUCKET, jaccard_join.TASK_BUCKET), (2, 4)])
+def test_similar_documents_against_all_pairs(spark, monkeypatch, small, most):
+    """Also with limits so low that buckets are split along paths and compared in parts."""
+    monkeypatch.setattr(jaccard_join, "SMALL_BUCKET", small)
+    monkeypatch.setattr(jaccard_join, "TASK_BUCKET", most)
     draw = random.Random(8)
     texts = []
     for _ in range(60):

@@ -30,6 +30,8 @@ from venue_analytics.session import materialize
 SHINGLE, COORDINATES = 5, 128
 #: Classes that are compared outright, steps of a path at most, and classes of a block in the last comparison.
 SMALL_BUCKET, MAX_DEPTH, BLOCK = 200, 4, 512
+#: Classes of a bucket that one task compares; more, where no path splits them, are compared in pairs of parts.
+TASK_BUCKET = 8192
 _WORDS = re.compile(r"\w+")
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(1, 1 << 62, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -250,10 +252,9 @@ def similar_documents(docs: DataFrame, *, threshold: float = 0.8, recall: float
 
     # Similar sets agree in a share of the coordinates that is at least this with near certainty.
     least = threshold - 4 * math.sqrt(threshold * (1 - threshold) / COORDINATES)
-    # A bucket that no path splits is dealt over parts; each run deals anew.
-    part = F.pmod(F.xxhash64("bucket", "class"), F.ceil(F.col("size") / 8192))
-    links = leaves.select("class", F.when(F.col("size") > 8192, F.xxhash64("bucket", part)).otherwise(
-        F.col("bucket")).alias("bucket")).join(classes.select("class", "brief"), "class").repartition(
+    held = leaves.where(F.col("size") <= TASK_BUCKET).select("class", "bucket").unionByName(
+        _in_parts(leaves.where(F.col("size") > TASK_BUCKET)))
+    links = held.join(classes.select("class", "brief"), "class").repartition(
         parts, "bucket").sortWithinPartitions("bucket").mapInPandas(lambda b: _linked(b, least), "src long, dst long")
     links = materialize(links.distinct(), "links")
     groups = materialize(_groups(links), "groups")
@@ -291,6 +292,15 @@ def similar_documents(docs: DataFrame, *, threshold: float = 0.8, recall: float
         F.coalesce(F.col("documents") - 1 + F.col("links"), F.lit(0)).alias("links"), F.col("group").alias("group_key"))
 
 
+def _in_parts(rows: DataFrame) -> DataFrame:
+    """Buckets too large for a task as smaller ones that hold two parts each, so that any two classes still meet."""
+    count = F.ceil(2 * F.col("size") / TASK_BUCKET)
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("class"), count))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), count - 1), lambda other: other != F.col("part"))
+    return dealt.select("class", "bucket", "part", F.explode(others).alias("other")).select(
+        "class", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("bucket"))
+
+
 def _groups(links: DataFrame) -> DataFrame:
     """The smallest class that each linked class is connected with."""
     ways = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
