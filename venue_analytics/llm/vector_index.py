@@ -24,8 +24,8 @@ from venue_analytics.session import materialize
 
 #: Vectors of a shard at most (on average), links of a vector at the base and above, candidates for links.
 SHARD_VECTORS, BASE_LINKS, UPPER_LINKS, LINK_CANDIDATES = 12_000, 32, 16, 40
-#: Vectors that a search keeps in view, how many it follows at once, and queries of a block.
-BEAM, STEP, BLOCK_QUERIES = 96, 4, 1024
+#: Vectors that a search keeps in view, how many it follows at once, and queries of a block: each block moves the index once.
+BEAM, STEP, BLOCK_QUERIES = 96, 4, 8192
 
 
 def _links(points: np.ndarray, members: np.ndarray, width: int) -> np.ndarray:
