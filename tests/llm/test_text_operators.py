@@ -93,6 +93,21 @@ def test_changed_benchmark_questions_are_found(spark):
     assert template_match.benchmark_matches(docs, items.limit(0)).isEmpty()
 
 
+def test_any_occurrence_of_a_question_counts(spark):
+    item = "Then Anna had 12 apples and gave Ben 3 apples before Anna ate 4 apples with Ben at home"
+    other = item.replace("Anna", "Maria").replace("Ben", "Tom").replace("12", "57").replace("3", "8").replace("4", "9")
+    third = other.replace("Maria", "Lena").replace("Tom", "Kim").replace("57", "61").replace("8", "2")
+    split = item.replace("apples before", "apples, all of them red and sweet, before")
+    mixed = item.replace("Anna ate", "Otto ate").replace("with Ben", "with Lea")
+    numbers = "Add 3 5 7 9 11 13 and 3 to get the sum of it"
+    table = " ".join(str(i * 37 % 101) for i in range(300))
+    docs = spark.createDataFrame([(1, f"{item}. {other}"), (2, f"{other}. {third}. {item}"), (3, f"{table}. {numbers}. {table}"),
+                                  (4, f"{mixed}. {mixed}"), (5, split)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, numbers)], "item_id long, text string")
+    got = template_match.benchmark_matches(docs, items, min_share=0.7, min_consistency=0.95).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 1), (2, 1), (3, 2), (5, 1)]
+
+
 def test_main_text_of_unseen_layouts_and_odd_pages(spark, sf001):
     labeller = main_text.learn_labeller(spark.read.parquet(os.path.join(sf001, "pages.parquet")))
     random, right = np.random.default_rng(77), 0

@@ -1,16 +1,16 @@
 """Find benchmark questions in a corpus, also when their numbers and names were changed.
 
-Texts are brought to templates: numbers, capitalised names inside a sentence
-and units after a number become typed placeholders.  Windows of five template
-words of the benchmark are hash-joined with those of all documents.  A
-document that holds enough of an item's windows is a match if the changed
-values are consistent: each value of the item stands for one value in the
-document throughout.
+Texts are brought to templates: numbers, capitalised names inside a
+sentence and units after a number become typed placeholders.  Windows of five template words of the
+benchmark are hash-joined with those of all documents; names also match as they
+are spelled, in any case.  A document that holds enough of an item's windows is
+a match if the changed values are consistent in one occurrence of the item:
+each value of the item stands for one value there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venue_analytics.session import materialize
@@ -26,8 +26,9 @@ UNITS = ("kg", "g", "mg", "lb", "lbs", "oz", "km", "m", "cm", "mm", "mi", "ft",
 BROADCAST_WINDOWS = 2_000_000
 
 
-def _one_token_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, r"(\d)[.,](?=\d)", "$1")
+def _plain(text: Column) -> Column:
+    """Text with numbers as one token each."""
+    return F.regexp_replace(F.translate(text, NAME + NUMBER + UNIT + "İ", "   I"), r"(\d)[.,](?=\d)", "$1")
 
 
 def _words(text: Column) -> Column:
@@ -37,19 +38,25 @@ def _words(text: Column) -> Column:
 
 def value_words(text: Column) -> Column:
     """Lower-case words of a text, in the places of :func:`template_words`."""
-    return _words(_one_token_numbers(F.translate(text, NAME + NUMBER + UNIT, "   ")))
+    return _words(_plain(text))
 
 
 def template_words(text: Column) -> Column:
     """Lower-case words with placeholders for numbers, names and units."""
-    plain = _one_token_numbers(F.translate(text, NAME + NUMBER + UNIT, "   "))
-    named = F.regexp_replace(plain, r"\p{Lu}(?<=[\p{L}\p{N},;] .)\p{Ll}+(?![\p{L}\p{N}])", NAME)
-    numbered = F.regexp_replace(named, r"(?<![\p{L}\p{N}])\p{N}+(?![\p{L}\p{N}])", NUMBER)
+    named = F.regexp_replace(_plain(text), r"\p{Lu}(?<=[\p{L}\p{N},;] .)\p{Ll}+(?![\p{L}\p{N}])", NAME)
+    numbered = F.regexp_replace(named, r"\p{N}(?<![\p{L}\p{N}].)\p{N}*(?![\p{L}\p{N}])", NUMBER)
     return _words(F.regexp_replace(
         numbered, NUMBER + r"([ -]?)(?i:" + "|".join(sorted(UNITS, key=len, reverse=True)) + r")(?![\p{L}\p{N}])",
         NUMBER + "$1" + UNIT))
 
 
+def _read(rows: DataFrame, text_col: str) -> DataFrame:
+    """Rows with the text's ``template``, its ``values``, and ``spelled``: the template with names as they are."""
+    return rows.withColumn("template", template_words(F.col(text_col))).withColumn(
+        "values", value_words(F.col(text_col))).withColumn(
+        "spelled", F.zip_with("template", "values", lambda t, v: F.when(t == NAME, v).otherwise(t)))
+
+
 def _window_hashes(words: Column) -> Column:
     """Hash of each run of five words; none for shorter texts."""
     starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW))
@@ -65,7 +72,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, min_share: float
     with one id apart), ``item_id``, ``share`` (of the item's distinct template
     windows that the document holds, at least ``min_share``) and
     ``consistency`` (share of the item's changeable words whose value keeps its
-    counterpart, at least ``min_consistency``; 1 without such words).
+    counterpart, at least ``min_consistency``; 1 without such words).  Where a
+    document holds an item more than once, the most consistent occurrence counts.
 
     Null texts, and texts and items under five words, match nothing.  Repeated
     documents or items give one row for each pair of distinct ones.  Other
@@ -73,55 +81,76 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, min_share: float
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text")).where(
         "item_text IS NOT NULL").distinct().withColumn("item_hash", F.xxhash64("item_text"))
-    windows = materialize(items.withColumn("words", template_words(F.col("item_text"))).select(
-        "item_id", "item_hash", F.explode(F.array_distinct(_window_hashes(F.col("words")))).alias("window"),
-    ), "benchmark-windows")
-    needed = windows.groupBy("item_id", "item_hash").agg(F.count("*").alias("needed"))
+    windows = materialize(_item_windows(_read(items, "item_text")).select(
+        "item_id", "item_hash", "part", "window").distinct(), "benchmark-windows")
+    needed = windows.groupBy("item_id", "item_hash").agg(F.countDistinct("part").alias("needed"))
     small = windows.count() <= BROADCAST_WINDOWS
     held = F.broadcast(windows) if small else windows
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text")).where("doc_text IS NOT NULL")
-    found = texts.withColumn("text_hash", F.xxhash64("doc_text")).withColumn(
-        "words", template_words(F.col("doc_text"))).select(
-        "doc_id", "text_hash", F.explode(_window_hashes(F.col("words"))).alias("window"))
+    found = _read(texts.withColumn("text_hash", F.xxhash64("doc_text")), "doc_text").select(
+        "doc_id", "text_hash", F.explode(F.array_union(
+            _window_hashes(F.col("template")), _window_hashes(F.col("spelled")))).alias("window"))
     pairs = found.join(held, "window").groupBy("doc_id", "text_hash", "item_id", "item_hash").agg(
-        F.countDistinct("window").alias("found")).join(needed, ["item_id", "item_hash"]).withColumn(
+        F.countDistinct("part").alias("found")).join(needed, ["item_id", "item_hash"]).withColumn(
         "share", F.col("found") / F.col("needed")).where(F.col("share") >= min_share)
-    pairs = materialize(pairs.select("doc_id", "text_hash", "item_id", "item_hash", "share"), "benchmark-pairs")
-    return _consistent(pairs, texts, items, min_consistency)
+    pairs = materialize(pairs.select("doc_id", "text_hash", "item_id", "item_hash", "needed", "share"), "benchmark-pairs")
+    return _consistent(pairs, texts, items, min_share, min_consistency)
+
 
+def _item_windows(items: DataFrame) -> DataFrame:
+    """Each window of the items by both hashes it is found by; ``part`` is that of the template."""
+    hashes = F.arrays_zip(_window_hashes(F.col("template")).alias("part"), _window_hashes(F.col("spelled")).alias("spelled"))
+    return items.select("*", F.posexplode(hashes).alias("at", "h")).withColumn("part", F.col("h.part")).withColumn(
+        "window", F.explode(F.array_distinct(F.array("h.part", "h.spelled"))))
 
-def _consistent(pairs: DataFrame, texts: DataFrame, items: DataFrame, least: float) -> DataFrame:
-    """Pairs whose placeholders stand for the same values throughout.
 
-    Only templates with placeholders are read again.  Aligned windows give
-    pairs of values; the counterpart of an item's value is the one it meets
-    most often, and consistency is the share of meetings with it.
+def _consistent(pairs: DataFrame, texts: DataFrame, items: DataFrame, least_share: float, least: float) -> DataFrame:
+    """Pairs with an occurrence whose placeholders stand for the same values throughout.
+
+    Only pairs of templates with placeholders are read again.  Windows of one
+    occurrence lie about equally far behind their places in the item, so they
+    are grouped by that distance, in overlapping bands as wide as the item: a
+    few words more or less in between do not part them, and the next occurrence
+    is farther away.  All windows of the document are one more group, for items
+    with long insertions.  In a group each window of the item counts once, at the
+    distance that most windows share.  The counterpart of an item's value is the
+    one it meets most often, and consistency is the share of meetings with it.
     """
-    slots = items.withColumn("template", template_words(F.col("item_text"))).withColumn(
-        "values", value_words(F.col("item_text"))).where(
-        F.exists("template", lambda w: w.isin(NAME, NUMBER, UNIT)))
-    placed = lambda rows, keys: rows.select(*keys, "template", "values", F.posexplode(
-        _window_hashes(F.col("template"))).alias("at", "window")).select(
-        *keys, "window", F.slice("template", F.col("at") + 1, WINDOW).alias("kinds"),
-        F.slice("values", F.col("at") + 1, WINDOW).alias("values"))
-    of_items = placed(slots, ["item_id", "item_hash"]).where(
-        F.exists("kinds", lambda w: w.isin(NAME, NUMBER, UNIT)))
-    with_slots = pairs.join(slots.select("item_id", "item_hash"), ["item_id", "item_hash"], "left_semi")
-    wanted = with_slots.select("doc_id", "text_hash").distinct()
+    slots = _read(items, "item_text").where(F.exists("template", lambda w: w.isin(NAME, NUMBER, UNIT)))
+    of_items = _item_windows(slots).select(
+        "item_id", "item_hash", "part", "window", "at", F.size("template").alias("length"),
+        F.slice("template", F.col("at") + 1, WINDOW).alias("kinds"), F.slice("values", F.col("at") + 1, WINDOW).alias("values"))
+    item_keys = lambda a, b: F.col(f"{a}.item_id").eqNullSafe(F.col(f"{b}.item_id")) & (
+        F.col(f"{a}.item_hash") == F.col(f"{b}.item_hash"))
+    doc_keys = lambda a, b: F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (
+        F.col(f"{a}.text_hash") == F.col(f"{b}.text_hash"))
+    wanted = pairs.alias("p").join(of_items.alias("i"), item_keys("p", "i")).select("p.doc_id", "p.text_hash", "p.needed", "i.*")
     again = texts.withColumn("text_hash", F.xxhash64("doc_text")).alias("t").join(
-        wanted.alias("w"), F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("t.text_hash") == F.col("w.text_hash")),
-        "left_semi").dropDuplicates(["doc_id", "text_hash"])
-    of_docs = placed(again.withColumn("template", template_words(F.col("doc_text"))).withColumn(
-        "values", value_words(F.col("doc_text"))), ["doc_id", "text_hash"]).select(
-        "doc_id", "text_hash", "window", F.col("values").alias("doc_values"))
+        pairs.select("doc_id", "text_hash").distinct().alias("w"), doc_keys("t", "w"), "left_semi").dropDuplicates(
+        ["doc_id", "text_hash"])
+    of_docs = _item_windows(_read(again, "doc_text")).select(
+        "doc_id", "text_hash", "window", F.col("at").alias("doc_at"),
+        F.slice("values", F.col("at") + 1, WINDOW).alias("doc_values"))
+
     keys = ["doc_id", "text_hash", "item_id", "item_hash"]
-    met = of_docs.join(of_items, "window").select(*keys, F.explode(F.arrays_zip("kinds", "values", "doc_values")).alias("s")).where(
-        F.col("s.kinds").isin(NAME, NUMBER, UNIT)).groupBy(*keys, "s.kinds", "s.values", "s.doc_values").count()
-    kept = met.groupBy(*keys, "kinds", "values").agg(F.max("count").alias("most"), F.sum("count").alias("all")).groupBy(
-        *keys).agg((F.sum("most") / F.sum("all")).alias("consistency"))
-    same = [F.col(f"p.{k}").eqNullSafe(F.col(f"k.{k}")) for k in keys]
-    return pairs.alias("p").join(kept.alias("k"), same, "left").select(
+    distance, half = F.col("doc_at") - F.col("at"), F.ceil(F.col("length") / 2)
+    band = F.floor(F.col("distance") / half)
+    held = wanted.alias("i").join(of_docs.alias("d"), doc_keys("i", "d") & (F.col("i.window") == F.col("d.window"))).select(
+        "i.*", "doc_values", distance.alias("distance")).withColumn(
+        "alike", F.count("*").over(Window.partitionBy(*keys, "distance")))
+    once = held.withColumn("band", F.explode(F.array(band, band - 1, F.lit(None)))).groupBy(
+        *keys, "needed", "band", "part", "at").agg(F.max_by(
+            F.arrays_zip("kinds", "values", "doc_values"), F.struct("alike", -F.col("distance"))).alias("slots"))
+    occurrences = once.groupBy(*keys, "needed", "band").agg(
+        F.size(F.collect_set("part")).alias("found"), F.flatten(F.collect_list("slots")).alias("slots")).where(
+        F.col("found") / F.col("needed") >= least_share)
+    met = occurrences.select(*keys, "band", F.explode("slots").alias("s")).where(
+        F.col("s.kinds").isin(NAME, NUMBER, UNIT)).groupBy(*keys, "band", "s.kinds", "s.values", "s.doc_values").count()
+    kept = met.groupBy(*keys, "band", "kinds", "values").agg(F.max("count").alias("most"), F.sum("count").alias("all")).groupBy(
+        *keys, "band").agg((F.sum("most") / F.sum("all")).alias("consistency")).groupBy(*keys).agg(
+        F.max("consistency").alias("consistency"))
+    return pairs.alias("p").join(kept.alias("k"), doc_keys("p", "k") & item_keys("p", "k"), "left").select(
         "p.doc_id", "p.text_hash", "p.item_id", "p.share",
         F.coalesce("k.consistency", F.lit(1.0)).alias("consistency")).where(F.col("consistency") >= least).distinct()
 
