@@ -108,6 +108,18 @@ def test_any_occurrence_of_a_question_counts(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 1), (2, 1), (3, 2), (5, 1)]
 
 
+def test_names_at_sentence_starts_and_joined_units(spark):
+    apples = "Tom has 5 apples. Tom gives 2 to Ann. How many apples does Tom have left?"
+    capital = "What is the capital of France?"
+    weight = "A box of 5kg and a bag of 20kg weigh how much"
+    docs = spark.createDataFrame([
+        (1, apples.replace("Tom", "Max")), (2, "3 " + capital), (3, weight.replace("5kg", "7 kg").replace("20", "31")),
+        (4, apples.lower()), (5, apples.upper()), (6, "Paris is the capital of France.")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, apples), (2, capital), (3, weight)], "item_id long, text string")
+    got = template_match.benchmark_matches(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 1), (2, 2), (3, 3), (4, 1), (5, 1)]
+
+
 def test_main_text_of_unseen_layouts_and_odd_pages(spark, sf001):
     labeller = main_text.learn_labeller(spark.read.parquet(os.path.join(sf001, "pages.parquet")))
     random, right = np.random.default_rng(77), 0

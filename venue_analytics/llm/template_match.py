@@ -1,7 +1,7 @@
 """Find benchmark questions in a corpus, also when their numbers and names were changed.
 
-Texts are brought to templates: numbers, capitalised names inside a
-sentence and units after a number become typed placeholders.  Windows of five template words of the
+Texts are brought to templates: numbers, capitalised names and units after a
+number become typed placeholders.  Windows of five template words of the
 benchmark are hash-joined with those of all documents; names also match as they
 are spelled, in any case.  A document that holds enough of an item's windows is
 a match if the changed values are consistent in one occurrence of the item:
@@ -22,13 +22,25 @@ UNITS = ("kg", "g", "mg", "lb", "lbs", "oz", "km", "m", "cm", "mm", "mi", "ft",
          "s", "sec", "min", "h", "hr", "hours", "hour", "minutes", "minute", "seconds", "second", "days", "day",
          "weeks", "week", "months", "month", "years", "year", "miles", "mile", "meters", "metres", "feet",
          "inches", "dollars", "euros", "pounds", "cents", "percent", "usd", "eur", "gbp")
+#: Words that are no names when a sentence starts with them, in English, German, French and Spanish.
+PLAIN_WORDS = tuple((
+    "a an the this that these those there here it he she they we you his her its their my our your each every all some "
+    "both one no not what which who whom whose when where why how if then than and or but so as at by for from in into "
+    "of on to with after before during while since until is are was were do does did has have had can could would should "
+    "der die das den dem des ein eine einen einem einer er sie es wir ihr ich wer was wann wo warum wie wenn dann und "
+    "oder aber im am zu zum zur von vom mit nach vor bei auf aus ist sind war hat haben "
+    "le la les un une des du de il elle ils elles nous vous je ce cette ces qui que quel quelle quels quelles quand "
+    "comment pourquoi combien si et ou mais dans sur avec pour par est sont "
+    "el los las una unos unas ella ellos ellas qué quién cuál cuáles cuándo dónde cómo cuánto cuántos cuánta cuántas "
+    "por para con en y o pero es son").split())
 #: Up to so many benchmark windows (about 24 bytes each) are broadcast; more are joined by shuffle.
 BROADCAST_WINDOWS = 2_000_000
 
 
 def _plain(text: Column) -> Column:
-    """Text with numbers as one token each."""
-    return F.regexp_replace(F.translate(text, NAME + NUMBER + UNIT + "İ", "   I"), r"(\d)[.,](?=\d)", "$1")
+    """Text with numbers as one token each, apart from letters that follow them (5kg)."""
+    joined = F.regexp_replace(F.translate(text, NAME + NUMBER + UNIT + "İ", "   I"), r"(\d)[.,](?=\d)", "$1")
+    return F.regexp_replace(joined, r"(\p{N})(?=\p{L})", "$1 ")
 
 
 def _words(text: Column) -> Column:
@@ -43,7 +55,10 @@ def value_words(text: Column) -> Column:
 
 def template_words(text: Column) -> Column:
     """Lower-case words with placeholders for numbers, names and units."""
-    named = F.regexp_replace(_plain(text), r"\p{Lu}(?<=[\p{L}\p{N},;] .)\p{Ll}+(?![\p{L}\p{N}])", NAME)
+    plain_words = "|".join(sorted({w.capitalize() for w in PLAIN_WORDS if len(w) > 1}))
+    named = F.regexp_replace(
+        _plain(text), r"\p{Lu}(?<![\p{L}\p{N}].)(?<!(?=(?:" + plain_words + r")(?![\p{L}\p{N}])).)"
+        r"\p{Ll}+(?![\p{L}\p{N}])", NAME)
     numbered = F.regexp_replace(named, r"\p{N}(?<![\p{L}\p{N}].)\p{N}*(?![\p{L}\p{N}])", NUMBER)
     return _words(F.regexp_replace(
         numbered, NUMBER + r"([ -]?)(?i:" + "|".join(sorted(UNITS, key=len, reverse=True)) + r")(?![\p{L}\p{N}])",
