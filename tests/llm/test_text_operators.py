@@ -33,6 +33,20 @@ def test_language_of_odd_texts(spark, documents):
     assert rows.select(language_id.language_of(F.col("text"), {}).alias("f")).where("f.lang != 'und'").isEmpty()
 
 
+@pytest.mark.parametrize("unknown", ["es", "en"])
+def test_texts_in_no_learned_language_are_rejected(spark, documents, unknown):
+    models = language_id.learn_languages(documents.where(F.col("lang") != unknown))
+    long = documents.where("lang IS NOT NULL AND length(text) > 1000").select("lang", "text")
+    # Made up: random letters that form no language.
+    random = np.random.default_rng(5)
+    noise = [("noise", " ".join("".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(200))) for _ in range(20)]
+    found = long.unionByName(spark.createDataFrame(noise, "lang string, text string")).select(
+        "lang", language_id.language_of(F.col("text"), models)["accepted"].cast("int").alias("accepted"))
+    kept = {r.lang: r.kept for r in found.groupBy("lang").agg(F.avg("accepted").alias("kept")).collect()}
+    assert kept.pop("noise") == 0 and kept.pop(unknown) <= 0.05
+    assert min(kept.values()) >= 0.97
+
+
 def test_hidden_words_are_restored(documents):
     model = toxicity.character_model(documents)
     restore = toxicity._restorer(model)
