@@ -41,10 +41,10 @@ def test_other_models_encode_whole_texts(spark, name):
     texts = odd_texts(2, 50)[:-6]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     model, kind = token_counts.read_model(name), name.rsplit(".")[-1]
-    encoded, special = token_counts._library(model, kind)
-    assert special is None
+    library = token_counts._Library(model, kind)
+    assert not library.by_word
     got = {r.doc_id: r.n_tokens for r in token_counts.token_counts(docs, model, kind=kind).collect()}
-    assert got == dict(enumerate(encoded([t or "" for t in texts])))
+    assert got == dict(enumerate(library.counts([t or "" for t in texts])))
 
 
 def test_frequent_words_come_from_all_documents(spark):

@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,30 +26,49 @@ from venue_analytics.llm.workers import release_memory, ship_package
 
 #: Words of the broadcast table, and words that a worker remembers beside it before it starts anew.
 FREQUENT, REMEMBERED = 1 << 15, 1 << 20
-#: Places of each document from which a word is taken for the table, and texts that are counted together.
-PLACES, BATCH = 8, 2_000
-#: A space inside a run of white space, where words can't be told apart by their spaces alone.
+#: Places of each document from which a word is taken for the table, texts that are counted together, and words encoded as one text.
+PLACES, BATCH, JOINED = 8, 5_000, 5_000
+#: A space inside a run of white space, where words can't be told apart by their spaces alone; and words not to be joined.
 _INNER_SPACE = r"[\s\v\x{85}\pZ] [\s\v\x{85}\pZ]"
+_WHITE_END = r"^$|^[\s\v\x{85}\pZ]|[\s\v\x{85}\pZ]$"
 _counters: dict[int, "_Counter"] = {}
 
 
-def _library(model: bytes, kind: str) -> tuple[Callable[[list[str]], list[int]], list[str] | None]:
-    """The library's own token counts, and the strings that it does not treat as text; None if words depend on each other."""
-    if kind == "model":
-        from sentencepiece import SentencePieceProcessor
+class _Library:
+    """Token counts as a model's own library gives them for whole texts."""
 
-        pieces = SentencePieceProcessor(model_proto=model)
-        return lambda texts: [len(ids) for ids in pieces.encode(texts, num_threads=1)], None
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    def __init__(self, model: bytes, kind: str):
+        self.by_word = False
+        if kind == "model":
+            from sentencepiece import SentencePieceProcessor
 
-    tokenizer, parts = Tokenizer.from_str(model.decode()), json.loads(model)
-    tokenizer.no_truncation(), tokenizer.no_padding()
-    split = parts["pre_tokenizer"] or {}
-    by_word = parts["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex") \
-        and not split.get("add_prefix_space")
-    return (lambda texts: [len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
-            [t["content"] for t in parts["added_tokens"]] if by_word else None)
+            pieces = SentencePieceProcessor(model_proto=model)
+            self.counts = lambda texts: [len(ids) for ids in pieces.encode(texts, num_threads=1)]
+            return
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer, parts = Tokenizer.from_str(model.decode()), json.loads(model)
+        self.tokenizer.no_truncation(), self.tokenizer.no_padding()
+        self.counts = lambda texts: [len(e.ids) for e in self._encoded(texts)]
+        split = parts["pre_tokenizer"] or {}
+        self.by_word = parts["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex") \
+            and not split.get("add_prefix_space")
+        self.special = [t["content"] for t in parts["added_tokens"]]
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that start with a space
+        self.opens[[i for entry, i in vocabulary.items() if entry.startswith("\u0120")]] = True
+
+    def _encoded(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+    def of_words(self, words: list[str]) -> np.ndarray:
+        """Counts of words after a space; none is empty or has white space at an end, so that they can be encoded as one text."""
+        found = [np.zeros(0, np.int64)]
+        for start in range(0, len(words), JOINED):
+            ids = np.array(self._encoded([" " + " ".join(words[start:start + JOINED])])[0].ids)
+            found.append(np.diff(np.flatnonzero(self.opens[ids]), append=len(ids)))
+        return np.concatenate(found)
 
 
 class _Counter:
@@ -59,28 +78,34 @@ class _Counter:
     none before it, is told apart by a space at its end.
     """
 
-    def __init__(self, model: bytes, kind: str, frequent: list[str], lengths: np.ndarray):
-        self.encoded, self.special = _library(model, kind)
-        self.frequent, self.lengths, self.remembered = pa.array(frequent, pa.string()), lengths, {}
+    def __init__(self, library: _Library, frequent: list[str], lengths: np.ndarray):
+        self.library, self.frequent, self.lengths = library, pa.array(frequent, pa.string()), lengths
+        self.remembered: dict[str, int] = {}
 
     def of_words(self, words: pa.Array) -> np.ndarray:
         """Lengths of distinct words: from the broadcast table, from memory, or by encoding them."""
         place = pc.fill_null(pc.index_in(words, value_set=self.frequent), -1).to_numpy()
-        found = np.where(place >= 0, np.append(self.lengths, 0)[place], 0)
+        found = np.append(self.lengths, 0)[place]
         missed = np.flatnonzero(place < 0)
-        rare = words.take(pa.array(missed)).to_pylist()
-        new = [w for w in rare if w not in self.remembered]
-        if len(self.remembered) + len(new) > REMEMBERED:
-            self.remembered, new = {}, rare
-        self.remembered.update(zip(new, self.encoded([w[:-1] if w.endswith(" ") else f" {w}" for w in new])))
-        found[missed] = [self.remembered[w] for w in rare]
+        rare = words.take(pa.array(missed))
+        alone = pc.match_substring_regex(rare, _WHITE_END).to_numpy(zero_copy_only=False)
+        listed, memory = rare.to_pylist(), self.remembered
+        lengths = np.array([memory.get(w, 0) for w in listed], np.int64)  # a first word of no letters has no tokens
+        new = np.flatnonzero(lengths == 0)
+        together, single = new[~alone[new]].tolist(), new[alone[new]].tolist()
+        lengths[together] = self.library.of_words([listed[k] for k in together])
+        lengths[single] = self.library.counts([listed[k][:-1] if listed[k].endswith(" ") else f" {listed[k]}" for k in single])
+        if len(memory) + len(new) > REMEMBERED:
+            memory.clear()
+        memory.update((listed[k], n) for k, n in zip(new.tolist(), lengths[new].tolist()))
+        found[missed] = lengths
         return found
 
     def of_texts(self, texts: pa.Array) -> np.ndarray:
-        if self.special is None:
-            return np.array(self.encoded(texts.to_pylist()), np.int64)
+        if not self.library.by_word:
+            return np.array(self.library.counts(texts.to_pylist()), np.int64)
         whole = pc.match_substring_regex(texts, _INNER_SPACE)
-        for text in self.special:
+        for text in self.library.special:
             whole = pc.or_(whole, pc.match_substring(texts, text))
         lists = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         words, starts = lists.flatten(), lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
@@ -89,7 +114,7 @@ class _Counter:
         words = pc.replace_with_mask(words, pa.array(first), pc.binary_join_element_wise(
             words.take(pa.array(starts)), "", " ")).dictionary_encode()
         counts = np.add.reduceat(self.of_words(words.dictionary)[words.indices.to_numpy()], starts)
-        counts[whole.to_numpy(zero_copy_only=False)] = self.encoded(texts.filter(whole).to_pylist())
+        counts[whole.to_numpy(zero_copy_only=False)] = self.library.counts(texts.filter(whole).to_pylist())
         return counts
 
 
@@ -123,9 +148,9 @@ def token_counts(docs: DataFrame, model: bytes, *, kind: str = "json", id_col: s
     """
     spark = docs.sparkSession
     ship_package(spark)
-    encoded, special = _library(model, kind)
-    frequent = frequent_words(docs, text_col) if special is not None else []
-    lengths = np.array(encoded([f" {w}" for w in frequent]), np.int64)
+    library = _Library(model, kind)
+    frequent = frequent_words(docs, text_col) if library.by_word else []
+    lengths = np.array(library.counts([f" {w}" for w in frequent]), np.int64)
     table, key = spark.sparkContext.broadcast((model, frequent, lengths)), zlib.crc32(repr((model, frequent)).encode())
     schema = docs.select(id_col).schema.add("n_bytes", "long").add("n_tokens", "long")
 
@@ -133,7 +158,7 @@ def token_counts(docs: DataFrame, model: bytes, *, kind: str = "json", id_col: s
         if key not in _counters:
             _counters.clear()
             content, words, sizes = table.value
-            _counters[key] = _Counter(content, kind, words, sizes)
+            _counters[key] = _Counter(_Library(content, kind), words, sizes)
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH):
                 rows = batch.slice(start, BATCH)
