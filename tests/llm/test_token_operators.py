@@ -102,11 +102,11 @@ def plainly_aligned(texts: list[str | None]) -> list[tuple]:
     return out
 
 
-@pytest.mark.parametrize("piece,block", [(token_alignment.PIECE, token_alignment.BLOCK), (5, 40)])
-def test_alignment_against_all_token_pairs(spark, monkeypatch, piece, block):
-    """Also with pieces so small that most texts are stitched together."""
+@pytest.mark.parametrize("piece,texts_of_block", [(token_alignment.PIECE, token_alignment.TEXTS), (5, 7)])
+def test_alignment_against_all_token_pairs(spark, monkeypatch, piece, texts_of_block):
+    """Also with pieces so small that most words are stitched together."""
     monkeypatch.setattr(token_alignment, "PIECE", piece)
-    monkeypatch.setattr(token_alignment, "BLOCK", block)
+    monkeypatch.setattr(token_alignment, "TEXTS", texts_of_block)
     texts = [t for t in odd_texts(3, 150) if t is None or len(t) < 1000] + ["internationalisation of " * 300, "\u2581 mark", "日本語のテキスト"]
     docs = spark.createDataFrame([(i or None, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, block string")
     models = token_counts.read_model("byte_bpe_50k.json"), token_counts.read_model("piece_bpe_32k.model")
