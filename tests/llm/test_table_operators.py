@@ -125,6 +125,17 @@ def test_similar_documents_against_all_pairs(spark, monkeypatch, small, most):
     assert jaccard_join.similar_documents(docs.limit(0)).isEmpty()
 
 
+def test_links_of_a_large_group_stay_few(spark, monkeypatch):
+    """Buckets of one group repeat each other's links, so that they grow with the group and collapse."""
+    draw, seen = random.Random(9), []
+    words = [f"w{k}" for k in range(300)]
+    docs = spark.createDataFrame([(i, " ".join(w if draw.random() > 0.003 else f"x{draw.random()}" for w in words)) for i in range(2000)],
+                                 "doc_id long, text string")
+    monkeypatch.setattr(jaccard_join, "_groups", lambda links, groups=jaccard_join._groups: seen.append(links.count()) or groups(links))
+    jaccard_join.similar_documents(docs)
+    assert seen[0] <= 8 * docs.select("text").distinct().count()
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     odd = docs.unionByName(docs.limit(3)).withColumn("row", F.lit(1)).withColumn("mix_size", F.lit("x")).withColumn("text_hash", F.lit(0))

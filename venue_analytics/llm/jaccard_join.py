@@ -87,8 +87,9 @@ def _split(nodes: np.ndarray, signatures: np.ndarray, threshold: float) -> tuple
 
 
 def _linked(batches: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFrame]:
-    """Links that connect similar classes of each bucket; rows come sorted by bucket.
+    """Links that connect similar classes of each bucket; rows come sorted by bucket and class.
 
+    In that order the buckets of one group find mostly the same links.
     Each class is held against those after it in its bucket, all buckets of a
     batch at once; what is connected already is not compared again.
     """
@@ -255,7 +256,7 @@ def similar_documents(docs: DataFrame, *, threshold: float = 0.8, recall: float
     held = leaves.where(F.col("size") <= TASK_BUCKET).select("class", "bucket").unionByName(
         _in_parts(leaves.where(F.col("size") > TASK_BUCKET)))
     links = held.join(classes.select("class", "brief"), "class").repartition(
-        parts, "bucket").sortWithinPartitions("bucket").mapInPandas(lambda b: _linked(b, least), "src long, dst long")
+        parts, "bucket").sortWithinPartitions("bucket", "class").mapInPandas(lambda b: _linked(b, least), "src long, dst long")
     links = materialize(links.distinct(), "links")
     groups = materialize(_groups(links), "groups")
 
