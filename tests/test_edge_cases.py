@@ -292,3 +292,16 @@ def test_city_spelling_variants_unicode_whitespace(spark):
     s = profile["springfield"]
     assert (s.business_rows, s.businesses, s.open_businesses, s.mean_stars) == (4, 3, 2, 3.0)
     assert "" not in profile
+
+
+def test_components_of_a_long_chain(spark):
+    """A path of 1,000 links whose ids are in no order stays in one piece."""
+    import random
+
+    from venue_analytics.operators.graph import connected_components
+
+    ids = list(range(1001))
+    random.Random(1).shuffle(ids)
+    links = spark.createDataFrame([pair for a, b in zip(ids, ids[1:]) for pair in ((a, b), (b, a))], "src long, dst long")
+    labels = connected_components(spark.range(1005), links).groupBy("label").count().collect()
+    assert {r.label: r["count"] for r in labels} == {0: 1001, 1001: 1, 1002: 1, 1003: 1, 1004: 1}

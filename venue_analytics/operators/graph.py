@@ -66,33 +66,32 @@ def unreciprocated_friendships(users: DataFrame) -> DataFrame:
     return e.join(back, ["user_id", "friend_id"], "left_anti")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label.  Rounds run until no label changes; the number of rounds grows
-    with the logarithm of component diameter in practice, and each round is
-    one join over the edges plus one over the labels.  Labels are
-    checkpointed every round so plans stay constant in size.
+    Each round a node takes the smallest label among itself and its
+    neighbours, the node that its old label names takes the smallest that any
+    node of that label met, and every node then takes the label of its label.
+    So labels cross long chains in leaps, and rounds run until none changes.
+    Labels are checkpointed every round so plans stay constant in size.
     """
     labels = nodes.select(F.col("id"), F.col("id").alias("label"))
-    for i in range(max_iterations):
-        via_edges = edges.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
+    while True:
+        met = edges.join(labels.withColumnRenamed("id", "src"), "src").select(
+            F.col("dst").alias("id"), F.lit(None).alias("old"), "label"
         )
-        hooked = labels.unionByName(via_edges).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = hooked.join(
-            hooked.select(F.col("id").alias("label"), F.col("label").alias("_label2")), "label", "left"
-        ).select("id", F.least(F.col("label"), F.coalesce(F.col("_label2"), F.col("label"))).alias("label"))
-        jumped = durable(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")
+        lowest = labels.select("id", F.col("label").alias("old"), "label").unionByName(met).groupBy("id").agg(
+            F.max("old").alias("old"), F.min("label").alias("label")
         )
+        named = lowest.groupBy(F.col("old").alias("id")).agg(F.min("label").alias("label"))
+        hooked = lowest.select("id", "label").unionByName(named).groupBy("id").agg(F.min("label").alias("label"))
+        jumped = durable(hooked.join(
+            hooked.select(F.col("id").alias("label"), F.col("label").alias("_label2")), "label", "left"
+        ).select("id", F.least("label", F.coalesce("_label2", "label")).alias("label")))
+        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old"))
         labels = jumped
         if changed.isEmpty():
-            break
-    return labels
+            return labels
 
 
 def friend_components(users: DataFrame) -> DataFrame:
