@@ -19,6 +19,7 @@ from venue_analytics.operators import activity as act
 from venue_analytics.operators import affinity as aff
 from venue_analytics.operators import scripts as scr
 from venue_analytics.operators import graph as gr
+from venue_analytics.operators import opening
 from venue_analytics.operators import quality as qa
 from venue_analytics.operators import text as txt
 from venue_analytics.plans import reports as r
@@ -83,6 +84,8 @@ CASES = [
     (s.unanswered_requests, rec.UNANSWERED_REQUESTS_SQL),
     (r.business_keywords, txt.BUSINESS_KEYWORDS_SQL),
     (r.reviewer_retention, act.REVIEWER_RETENTION_SQL),
+    (r.extra_opening_hours, opening.EXTRA_OPENING_HOURS_SQL),
+    (t.business_directory_csv, t.BUSINESS_DIRECTORY_SQL),
 ]
 
 

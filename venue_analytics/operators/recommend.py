@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venue_analytics.functions.clock import WEEKDAYS, second_of_day, utc_wall_clock, weekday_index, weekday_name
+from venue_analytics.functions.clock import WEEKDAYS, local_seconds, second_of_day, utc_wall_clock, weekday_index, weekday_name
 from venue_analytics.functions.geo import geohash_sql, with_geohash
 from venue_analytics.functions.hours import open_at, open_inclusive, weekly_schedule
 from venue_analytics.functions.lists import pieces, stripped_pieces
@@ -65,9 +65,9 @@ def business_features(business: DataFrame, precision: int = CELL_PRECISION,
     )
 
 
-def prepare_requests(requests: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
-    """Requests with cell, UTC wall clock, weekday and second of day."""
-    ts = F.col("timestamp")
+def prepare_requests(requests: DataFrame, precision: int = CELL_PRECISION, zone: str | Column = "UTC") -> DataFrame:
+    """Requests with cell, wall clock, weekday and second of day in ``zone``: a name, or a column of ``requests``."""
+    ts = local_seconds(F.col("timestamp"), zone)
     return with_geohash(requests, "latitude", "longitude", precision, "geokey").select(
         "request_id",
         "user_id",
@@ -79,8 +79,8 @@ def prepare_requests(requests: DataFrame, precision: int = CELL_PRECISION) -> Da
     )
 
 
-def _request_features(requests: DataFrame, precision: int) -> DataFrame:
-    ts = F.col("timestamp")
+def _request_features(requests: DataFrame, precision: int, zone: str | Column = "UTC") -> DataFrame:
+    ts = local_seconds(F.col("timestamp"), zone)
     return with_geohash(requests, "latitude", "longitude", precision, "geokey").select(
         "request_id",
         "user_id",
@@ -103,14 +103,15 @@ def same_cell_pairs(requests: DataFrame, business: DataFrame,
 
 
 def eligible_pairs(requests: DataFrame, business: DataFrame, corrected: bool = False,
-                   precision: int = CELL_PRECISION) -> DataFrame:
+                   precision: int = CELL_PRECISION, zone: str | Column = "UTC") -> DataFrame:
     """Same-cell pairs sharing a wanted category whose business is open then.
 
     ``corrected=False``: untrimmed pieces and the inclusive same-day rule.
     ``corrected=True``: stripped pieces and half-open spans that carry into
     the next day.  Repeated rows on either side multiply the pairs.
+    Opening hours are held against the request's time in ``zone``.
     """
-    r = _request_features(spread(requests, "request_id"), precision).where(F.col("geokey").isNotNull())
+    r = _request_features(spread(requests, "request_id"), precision, zone).where(F.col("geokey").isNotNull())
     r = r.select("*", F.explode("wanted").alias("token")).where(F.col("token").isNotNull())
     b = business_features(business, precision, trim_tokens=corrected).where(F.col("geokey").isNotNull())
     b = b.select("*", F.explode("cats").alias("token"))
@@ -157,7 +158,7 @@ def _use_pruning(business: DataFrame, corrected: bool, prune_above: int) -> bool
 
 
 def _per_user_top(requests: DataFrame, business: DataFrame, k: int, candidates: int,
-                  prune_above: int = PRUNE_ABOVE) -> DataFrame:
+                  prune_above: int = PRUNE_ABOVE, zone: str | Column = "UTC") -> DataFrame:
     """Each user's k best slots, pooled over the user's requests.
 
     With short lists every eligible pair is formed directly.  With long
@@ -165,11 +166,11 @@ def _per_user_top(requests: DataFrame, business: DataFrame, k: int, candidates:
     first; a user's best k are among the union of their requests' best k.
     """
     if not _use_pruning(business, False, prune_above):
-        pairs = eligible_pairs(requests, business).where(F.col("user_id").isNotNull())
+        pairs = eligible_pairs(requests, business, zone=zone).where(F.col("user_id").isNotNull())
         return top_per_group(pairs, "user_id", k)
     from venue_analytics.operators.topk import top_slots_per_request
 
-    slots = top_slots_per_request(requests, business, k, corrected=False, candidates=candidates)
+    slots = top_slots_per_request(requests, business, k, corrected=False, candidates=candidates, zone=zone)
     return top_per_group(slots.drop("rn").where(F.col("user_id").isNotNull()), "user_id", k)
 
 
@@ -190,14 +191,15 @@ def collect_ranked(top: DataFrame, *keys: str) -> DataFrame:
 
 
 def recommend(requests: DataFrame, business: DataFrame, k: int = 3, candidates: int = 32,
-              prune_above: int = PRUNE_ABOVE) -> DataFrame:
+              prune_above: int = PRUNE_ABOVE, zone: str | Column = "UTC") -> DataFrame:
     """Per user, the k most popular open matching businesses in the request's cell.
 
     Ranking pools all of a user's requests; a business can repeat when
     several requests (or repeated business rows) reach it.  Users without a
-    match get no row.
+    match get no row.  ``zone`` names the time zone that opening hours are
+    in, for all requests or as a column of them.
     """
-    return collect_ranked(_per_user_top(requests, business, k, candidates, prune_above), "user_id")
+    return collect_ranked(_per_user_top(requests, business, k, candidates, prune_above, zone), "user_id")
 
 
 def latest_request_per_user(requests: DataFrame) -> DataFrame:
@@ -217,16 +219,16 @@ def one_row_per_request(requests: DataFrame) -> DataFrame:
 
 
 def recommend_per_request(requests: DataFrame, business: DataFrame, k: int = 3, candidates: int = 32,
-                          prune_above: int = PRUNE_ABOVE) -> DataFrame:
+                          prune_above: int = PRUNE_ABOVE, zone: str | Column = "UTC") -> DataFrame:
     """Corrected recommendations: per request, stripped tokens, half-open spans,
-    each business at its best position, no repeated id."""
+    each business at its best position, no repeated id.  ``zone`` as for :func:`recommend`."""
     if _use_pruning(business, True, prune_above):
         from venue_analytics.operators.topk import top_slots_per_request
 
-        top = top_slots_per_request(requests, business, k, corrected=True, candidates=candidates)
+        top = top_slots_per_request(requests, business, k, corrected=True, candidates=candidates, zone=zone)
     else:
         # Copies of a request yield the same pairs; the per-request maximum absorbs them.
-        pairs = eligible_pairs(requests, business, corrected=True)
+        pairs = eligible_pairs(requests, business, corrected=True, zone=zone)
         best = pairs.groupBy("request_id", "user_id", "business_id").agg(F.max("popularity").alias("popularity"))
         top = top_per_group(best, "request_id", k)
     # A request has one user, so grouping by both keeps the request partitioning.

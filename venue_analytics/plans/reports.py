@@ -16,6 +16,7 @@ from venue_analytics.operators import categories as cat
 from venue_analytics.operators import clusters as clu
 from venue_analytics.operators import graph as gr
 from venue_analytics.operators import models as mdl
+from venue_analytics.operators import opening
 from venue_analytics.operators import quality as qa
 from venue_analytics.operators import reviews as rev
 from venue_analytics.operators import scripts as scr
@@ -36,6 +37,10 @@ def businesses_open_at(spark: SparkSession, data_dir: str, at: dt.datetime = DEF
     return b.select("business_id", open_at(weekly_schedule(F.col("hours")), F.lit(wd), F.lit(t)).alias("is_open"))
 
 
+def extra_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return opening.extra_opening_hours(src.location_requests(spark, data_dir), src.businesses(spark, data_dir))
+
+
 def open_businesses_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct businesses open on the hour per (city, weekday, hour).
 

@@ -8,11 +8,15 @@ from venue_analytics.operators import categories as cat
 from venue_analytics.operators import reviews as rev
 from venue_analytics.schemas import REVIEW_SUMMARY
 from venue_analytics.session import new_run_dir
+from venue_analytics.sources import exchange
 from venue_analytics.sources import ingest as ing
 from venue_analytics.sources import keyed_tables as kt
 from venue_analytics.sources import tables as src
 
 
+DIRECTORY = ["business_id", "name", "address", "city", "state", "postal_code", "categories", "stars", "review_count"]
+
+
 def ingest_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated business rows (quarantine written beside them)."""
     return ing.ingest(spark, data_dir, "businesses", new_run_dir(spark, "ingest")).valid
@@ -40,6 +44,14 @@ def city_guide(spark: SparkSession, data_dir: str) -> DataFrame:
     return kt.commit(spark, f"{new_run_dir(spark, 'guide')}/city_guide", guide)
 
 
+def business_directory_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business directory, written as CSV for spreadsheet users and read back."""
+    directory = src.businesses(spark, data_dir).select(*DIRECTORY)
+    path = f"{new_run_dir(spark, 'directory')}/business_directory"
+    exchange.write_csv(directory, path)
+    return exchange.read_csv(spark, path, directory.schema)
+
+
 def conform_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide review summary matched to the stored table's columns and types."""
     wide = rev.review_summary_wide(src.businesses(spark, data_dir), src.reviews(spark, data_dir))
@@ -72,3 +84,4 @@ SELECT DISTINCT * FROM location_requests WHERE NOT (user_id IS NULL OR trim(user
 
 CONFORM_REVIEW_SUMMARY_SQL = rev.REVIEW_SUMMARY_SQL
 PREVIEW_REVIEW_SUMMARY_SQL = rev.PREVIEW_REVIEW_SUMMARY_SQL
+BUSINESS_DIRECTORY_SQL = f"SELECT {', '.join(DIRECTORY)} FROM businesses"
