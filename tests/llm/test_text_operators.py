@@ -25,14 +25,24 @@ def test_languages_of_held_out_texts(spark, sf001, documents):
 
 
 def test_language_of_odd_texts(spark, documents):
-    rows = spark.createDataFrame([(1, None), (2, ""), (3, "123 !?"), (4, "the and of " * 50_000)], "id long, text string")
+    rows = spark.createDataFrame([(1, None), (2, ""), (3, "123 !?"), (4, "the and of " * 50_000), (5, "½ ² ① Ⅷ")], "id long, text string")
     models = language_id.learn_languages(documents)
     got = {r.id: r.found for r in rows.select("id", language_id.language_of(F.col("text"), models).alias("found")).collect()}
-    assert [got[i].lang for i in (1, 2, 3)] == ["und"] * 3 and got[4].lang == "en"
+    assert [got[i].lang for i in (1, 2, 3, 5)] == ["und"] * 4 and got[4].lang == "en"
     assert language_id.learn_languages(documents.limit(0)) == {}
     assert rows.select(language_id.language_of(F.col("text"), {}).alias("f")).where("f.lang != 'und'").isEmpty()
 
 
+def test_smallest_encoding_wins(spark, documents):
+    """Against plain calls of the compressor; only sizes as good as equal may go to a more common language."""
+    models = language_id.learn_languages(documents)
+    rows = documents.where("text IS NOT NULL").select("text", language_id.language_of(F.col("text"), models)["lang"].alias("found")).collect()
+    langs, _, compressors = language_id._loaded(models)
+    for text, found in rows:
+        sizes = [sum(len(c.compress(p)) for p in language_id._pieces(text)) for c in compressors]
+        assert found == "und" or sizes[langs.index(found)] <= min(sizes) * 1.01 + 2
+
+
 @pytest.mark.parametrize("unknown", ["es", "en"])
 def test_texts_in_no_learned_language_are_rejected(spark, documents, unknown):
     models = language_id.learn_languages(documents.where(F.col("lang") != unknown))

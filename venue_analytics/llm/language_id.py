@@ -1,7 +1,9 @@
 """Identify the language of a text by compression.
 
 Each language has a dictionary of raw text.  A text is compressed with every
-dictionary; the language that makes it smallest is its own.  Margins that are
+dictionary; the language that makes it smallest is its own, and among sizes
+that are as good as equal the language that is likelier for its share of the
+labelled texts, or the first by name.  Margins that are
 narrow against the size of the text mean that no language fits well.
 """
 
@@ -24,6 +26,8 @@ DICTIONARY_BYTES, SAMPLE_CHARS, SAMPLE_TEXTS = 64_000, 400, 400
 PIECE = 2_000
 #: How fast confidence grows with the relative difference of sizes.
 SHARPNESS = 40.0
+#: Sizes within this share and these bytes of the smallest are as good as equal: the more common language is likelier.
+NEAR, NEAR_BYTES = 0.01, 2
 _LETTERS = re.compile(r"[^\W\d_]+")
 _compressors: dict[int, tuple[list[str], np.ndarray, list[zstandard.ZstdCompressor]]] = {}
 
@@ -87,8 +91,8 @@ def language_of(text: Column, models: Mapping[str, tuple[bytes, float]], *, min_
                 min_bytes: int = 200) -> Column:
     """Struct ``(lang, score, accepted)`` of a text.
 
-    ``score`` (0 to 1) weighs each language's share of the training rows with
-    how much smaller it makes the text.  ``accepted`` is false if the second
+    ``score`` (0 to 1) weighs the shares of the languages that make the text
+    about equally small with how small they make it.  ``accepted`` is false if the second
     smallest size is less than ``min_margin`` above the smallest, relative to
     it, however common the languages are.  At 0.1, 0.2 % of labelled texts with
     200 bytes of distinct words are rejected, and 0.6 % of those whose language
@@ -106,12 +110,12 @@ def language_of(text: Column, models: Mapping[str, tuple[bytes, float]], *, min_
         langs, shares, compressors = _loaded(models)
         out = []
         for text in texts:
-            pieces = list(_pieces(text)) if text and langs else []
+            pieces = list(_pieces(text)) if text and langs and any(map(str.isalpha, text)) else []
             if not pieces:
                 out.append(("und", 0.0, False))
                 continue
             sizes = np.array([sum(len(c.compress(p)) for p in pieces) for c in compressors], float)
-            fit = shares - SHARPNESS * (sizes / sizes.min() - 1)
+            fit = np.where(sizes <= sizes.min() * (1 + NEAR) + NEAR_BYTES, shares, -np.inf) - SHARPNESS * (sizes / sizes.min() - 1)
             fit = np.exp(fit - fit.max())
             fit /= fit.sum()
             best = int(fit.argmax())
