@@ -72,6 +72,7 @@ class _TokenPair:
         self.size_a, self.size_b = (np.array([len(b) for b in table], np.int64) for _, table in self.sides)
         self.opens = [np.array([b[:1] == b" " for b in table]) for _, table in self.sides]
         self.named = max(len(bytes_a), len(bytes_b))
+        self.kind = np.uint16 if self.named <= 1 << 16 else np.int32  # of stored ids
         self.names = [f"{i}{mark}" for mark in ",|;\n" for i in range(self.named)]  # an id with what follows it
 
     def encode(self, text: str, words: int = 1) -> list[tuple[np.ndarray, np.ndarray]] | None:
@@ -118,11 +119,11 @@ class _Piece:
 
     def __init__(self, pair: _TokenPair, row: dict):
         self.pair, self.first_word = pair, row["first_word"]
-        a, b = np.frombuffer(row["a"], np.int32), np.frombuffer(row["b"], np.int32)
+        a, b = np.frombuffer(row["a"], pair.kind).astype(np.int32), np.frombuffer(row["b"], pair.kind).astype(np.int32)
         self.a, self.b = (a, b) if row["last"] else (a[:-1], b[:-1])  # the last token of each is only looked ahead at
         self.ends_a = row["start_a"] + np.cumsum(pair.size_a[self.a])
         self.ends_b = row["start_b"] + np.cumsum(pair.size_b[self.b])
-        self.word_ends, self.times = np.frombuffer(row["word_ends"], np.int64), np.frombuffer(row["times"], np.int64)
+        self.word_ends, self.times = row["start_a"] + np.frombuffer(row["word_ends"], np.int32), np.frombuffer(row["times"], np.int32)
         ends = np.concatenate([self.ends_a, self.ends_b])
         ends.sort(kind="stable")
         equal = ends[1:] == ends[:-1]
@@ -193,8 +194,9 @@ def _block(pair: _TokenPair, texts: pa.Array) -> tuple[list[bytes], list[dict]]:
         low = np.searchsorted(word_ends, min(start_a, start_b), "right")
         high = np.searchsorted(word_ends, max(ends_a[k - 1] if k else 0, ends_b[m - 1] if m else 0)) + 1
         pieces.append({"piece": number, "last": number == len(points) - 2, "start_a": start_a, "start_b": start_b, "first_word": int(low),
-                       "a": ids_a[i:k + 1].tobytes(), "b": ids_b[j:m + 1].tobytes(), "word_ends": word_ends[low:high].tobytes(),
-                       "times": times[low:high].astype(np.int64).tobytes()})
+                       "a": ids_a[i:k + 1].astype(pair.kind).tobytes(), "b": ids_b[j:m + 1].astype(pair.kind).tobytes(),
+                       "word_ends": (word_ends[low:high] - start_a).astype(np.int32).tobytes(),
+                       "times": times[low:high].astype(np.int32).tobytes()})
     return [numbers[i:j].tobytes() if g else b"" for i, j, g in zip(starts, starts[1:], good)], pieces
 
 
