@@ -253,7 +253,8 @@ def test_conform_rejects_overflow(spark):
     assert kt.conform(spark.createDataFrame([(7,)], "n bigint"), spec).collect()[0].n == 7
 
 
-def test_late_reviews_carry_across_files(spark, tmp_path):
+@pytest.mark.parametrize("block_rows", [1_000_000, 1, 2])
+def test_late_reviews_carry_across_files(spark, tmp_path, block_rows):
     from venue_analytics.operators.activity import late_reviews
 
     day = lambda d: dt.datetime(2019, 1, d)
@@ -262,7 +263,7 @@ def test_late_reviews_carry_across_files(spark, tmp_path):
     for name, rows in (("part-1", first), ("part-2", second)):
         spark.createDataFrame(rows, REVIEWS).coalesce(1).write.parquet(str(tmp_path / "feed" / name))
     feed = spark.read.schema(REVIEWS).parquet(str(tmp_path / "feed" / "part-1"), str(tmp_path / "feed" / "part-2"))
-    got = {r.review_id: round(r.days_late) for r in late_reviews(feed, min_late_days=0.5).collect()}
+    got = {r.review_id: round(r.days_late) for r in late_reviews(feed, min_late_days=0.5, block_rows=block_rows).collect()}
     # r3 trails r2 in its own file; r4 trails the maximum carried from the first file.
     assert got == {"r3": 15, "r4": 8, "r6": 1}
 
@@ -305,3 +306,18 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([pair for a, b in zip(ids, ids[1:]) for pair in ((a, b), (b, a))], "src long, dst long")
     labels = connected_components(spark.range(1005), links).groupBy("label").count().collect()
     assert {r.label: r["count"] for r in labels} == {0: 1001, 1001: 1, 1002: 1, 1003: 1, 1004: 1}
+
+
+def test_copied_review_texts_are_compared_once(spark):
+    """300 copies of one text and 2 of a close one: every pair is found, and the copies form one class."""
+    import datetime as dt
+
+    from venue_analytics.operators.text import near_duplicate_pairs
+    from venue_analytics.schemas import REVIEWS
+
+    text = " ".join(f"word{k}" for k in range(200))
+    rows = [(f"r{i:03d}", "u", "b", 1.0, 0, 0, 0, text if i < 300 else f"{text} and more", dt.datetime(2020, 1, 1)) for i in range(302)]
+    got = near_duplicate_pairs(spark.createDataFrame(rows, REVIEWS)).collect()
+    assert len({(r.review_id_a, r.review_id_b) for r in got}) == len(got) == 302 * 301 // 2
+    assert all(r.review_id_a < r.review_id_b for r in got)
+    assert {round(r.jaccard, 6) for r in got} == {1.0, round(196 / 198, 6)}

@@ -116,26 +116,26 @@ def business_review_concentration(reviews: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def late_reviews(reviews: DataFrame, min_late_days: float = 7.0) -> DataFrame:
+def late_reviews(reviews: DataFrame, min_late_days: float = 7.0, block_rows: int = 1_000_000) -> DataFrame:
     """Reviews delivered long after their date, in delivery order.
 
     Delivery order is (file, row position in file), read from Parquet's
     row-index metadata.  A review is late by how far its date trails the
-    latest date delivered before it: within a file by a running maximum
-    over preceding rows (one window per file, so per task), across files by
-    the running maximum of earlier files (one row per file).
+    latest date delivered before it: within a block of rows by a running
+    maximum over preceding rows, so that many tasks share a large file, and
+    from earlier blocks by the running maximum of their latest dates (one
+    row per block).
     """
     r = reviews.select(
         "review_id", "business_id", "user_id", "date",
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("position"),
-    )
-    in_file = Window.partitionBy("file").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    r = r.withColumn("_before_in_file", F.max("date").over(in_file))
-    file_max = r.groupBy("file").agg(F.max("date").alias("_file_max"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    carry = file_max.select("file", F.max("_file_max").over(earlier).alias("_before_files"))
-    j = r.join(F.broadcast(carry), "file")
-    high_water = F.greatest(F.col("_before_in_file"), F.col("_before_files"))
+    ).withColumn("_block", F.floor(F.col("position") / block_rows))
+    in_block = Window.partitionBy("file", "_block").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    block_max = r.groupBy("file", "_block").agg(F.max("date").alias("_block_max"))
+    earlier = Window.orderBy("file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = block_max.select("file", "_block", F.max("_block_max").over(earlier).alias("_before_block"))
+    j = r.withColumn("_before_in_block", F.max("date").over(in_block)).join(carry, ["file", "_block"])
+    high_water = F.greatest(F.col("_before_in_block"), F.col("_before_block"))
     late_days = F.timestamp_diff("SECOND", F.col("date"), high_water) / F.lit(86400.0)
     return (
         j.select(

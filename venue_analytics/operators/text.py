@@ -85,17 +85,32 @@ def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, bands: int
     With 20 bands of 5 MinHash values a pair at Jaccard 0.8 becomes a
     candidate with probability 1 - (1 - 0.8**5)**20 > 0.999.  Every
     candidate is verified exactly, so no pair below the threshold is output.
+
+    Reviews with equal sets are compared with others once, as one class, and
+    meet each other only where their pairs are output.
     """
-    sets = shingle_sets(current_reviews(reviews, ["text"]), min_words).cache()
+    same = F.array_sort("shingles")
+    members = materialize(shingle_sets(current_reviews(reviews, ["text"]), min_words).select(
+        F.concat_ws("-", F.xxhash64(same).cast("string"), F.hash(same).cast("string")).alias("class"), "review_id", "shingles"), "shingle-sets")
+    classes = materialize(members.groupBy("class").agg(F.first("shingles").alias("shingles")), "shingle-classes")
+    ids = members.select("class", "review_id")
+    pairs = _similar_classes(classes, threshold, bands, rows_per_band)
+    across = pairs.join(ids.select(F.col("class").alias("class_a"), F.col("review_id").alias("one")), "class_a").join(
+        ids.select(F.col("class").alias("class_b"), F.col("review_id").alias("other")), "class_b")
+    within = ids.withColumnRenamed("review_id", "one").join(ids.withColumnRenamed("review_id", "other"), "class").where("one < other")
+    return across.select("one", "other", "jaccard").unionByName(within.select("one", "other", F.lit(1.0).alias("jaccard"))).select(
+        F.least("one", "other").alias("review_id_a"), F.greatest("one", "other").alias("review_id_b"), "jaccard")
+
+
+def _similar_classes(classes: DataFrame, threshold: float, bands: int, rows_per_band: int) -> DataFrame:
+    """Pairs of classes that share a band and have Jaccard >= threshold."""
     k = bands * rows_per_band
     # One row per shingle and k min-aggregates, evaluated in generated code.
-    # The de-duplication already partitioned rows by review_id, so grouping
-    # by it adds no shuffle.
-    per_shingle = sets.select("review_id", F.explode("shingles").alias("s"))
-    mins = per_shingle.groupBy("review_id").agg(*[F.min(F.xxhash64("s", F.lit(i))).alias(f"m{i}") for i in range(k)])
-    sig = mins.select("review_id", F.array(*[F.col(f"m{i}") for i in range(k)]).alias("sig"))
+    per_shingle = classes.select("class", F.explode("shingles").alias("s"))
+    mins = per_shingle.groupBy("class").agg(*[F.min(F.xxhash64("s", F.lit(i))).alias(f"m{i}") for i in range(k)])
+    sig = mins.select("class", F.array(*[F.col(f"m{i}") for i in range(k)]).alias("sig"))
     keyed = sig.select(
-        "review_id",
+        "class",
         F.explode(
             F.transform(
                 F.sequence(F.lit(0), F.lit(bands - 1)),
@@ -103,16 +118,16 @@ def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, bands: int
             )
         ).alias("key"),
     )
-    a = keyed.select(F.col("review_id").alias("review_id_a"), "key")
-    b = keyed.select(F.col("review_id").alias("review_id_b"), "key")
-    candidates = a.join(b, "key").where(F.col("review_id_a") < F.col("review_id_b")).select(
-        "review_id_a", "review_id_b"
+    a = keyed.select(F.col("class").alias("class_a"), "key")
+    b = keyed.select(F.col("class").alias("class_b"), "key")
+    candidates = a.join(b, "key").where(F.col("class_a") < F.col("class_b")).select(
+        "class_a", "class_b"
     ).distinct()
-    sa = sets.select(F.col("review_id").alias("review_id_a"), F.col("shingles").alias("sa"))
-    sb = sets.select(F.col("review_id").alias("review_id_b"), F.col("shingles").alias("sb"))
-    scored = candidates.join(sa, "review_id_a").join(sb, "review_id_b").select(
-        "review_id_a",
-        "review_id_b",
+    sa = classes.select(F.col("class").alias("class_a"), F.col("shingles").alias("sa"))
+    sb = classes.select(F.col("class").alias("class_b"), F.col("shingles").alias("sb"))
+    scored = candidates.join(sa, "class_a").join(sb, "class_b").select(
+        "class_a",
+        "class_b",
         (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("jaccard"),
     )
     return scored.where(F.col("jaccard") >= threshold)
