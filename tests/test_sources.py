@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from venue_analytics.operators import categories as cat
 from venue_analytics.plans import summaries
@@ -70,21 +71,17 @@ def test_declared_schema_is_used_for_scans(spark, sf0001):
     assert "PushedFilters: [IsNotNull(state), EqualTo(state,NV)]" in plan
 
 
-def test_change_log_replay_merge_and_compaction(spark, tmp_path):
-    from pyspark.sql import types as T
-
+def test_streamed_table_keeps_the_latest_rows(spark, tmp_path):
+    table = f"{tmp_path}/log"
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    root = str(tmp_path / "log")
-    kt.append_changes(spark, root, spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
-    kt.append_changes(spark, root, spark.createDataFrame([("b", 2), ("c", 2)], schema), 1)
-    # Replaying batch 1 (as after a restart) rewrites its own change set only.
-    kt.append_changes(spark, root, spark.createDataFrame([("b", 2), ("c", 2)], schema), 1)
-    merged = sorted(tuple(r) for r in kt.read_merged(spark, root, ["k"], schema).collect())
-    assert merged == [("a", 1), ("b", 2), ("c", 2)]
-    kt.compact(spark, root, ["k"], schema)
-    kt.append_changes(spark, root, spark.createDataFrame([("a", 3)], schema), 2)
-    merged = sorted(tuple(r) for r in kt.read_merged(spark, root, ["k"], schema).collect())
-    assert merged == [("a", 3), ("b", 2), ("c", 2)]
+    read = lambda: sorted(tuple(r) for r in kt.read_current(spark, table, ["k"], schema).collect())
+    assert read() == []
+    kt.append_changes(table, spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    for _ in range(2):  # the second time as after a restart: the batch overwrites its own rows only
+        kt.append_changes(table, spark.createDataFrame([("b", 2), ("c", None)], schema), 1)
+    assert read() == [("a", 1), ("b", 2), ("c", None)]
+    kt.append_changes(table, spark.createDataFrame([("a", 3)], schema), 12)
+    assert read() == [("a", 3), ("b", 2), ("c", None)]
 
 
 def test_jobs_run_on_json_exports(spark, tmp_path, sf0001):

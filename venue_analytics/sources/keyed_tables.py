@@ -154,60 +154,23 @@ def write_table(df: DataFrame, path: str | None = None, format: str = "parquet",
         writer.save(path)
 
 
-# Change-log tables -------------------------------------------------------------
-#
-# A streaming sink cannot afford to rewrite a large table every micro-batch.
-# A change-log table stores, per micro-batch, only the rows that changed
-# (``changes/b=<batch>``), written with overwrite so a replayed batch
-# rewrites the same folder.  Reading merges a compacted base snapshot with
-# the later change sets and keeps the newest row per key; ``compact`` folds
-# the change sets into a new base when the log grows.
+# Tables kept by streams: plain Parquet with one folder per micro-batch, which
+# holds the rows that the batch changed.
 
 BATCH_COLUMN = "_batch"
 
 
-def append_changes(spark: SparkSession, root: str, changes: DataFrame, batch_id: int) -> None:
-    """Record one micro-batch's changed rows; replaying a batch overwrites its own set."""
-    changes.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-        f"{root}/changes/b={batch_id:012d}"
-    )
+def append_changes(table: str, changes: DataFrame, batch_id: int) -> None:
+    """Record one micro-batch's changed rows; replaying a batch overwrites its own folder and no other."""
+    changes.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(table)
 
 
-def _committed_children(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    jvm = spark.sparkContext._jvm
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append((int(name[len(prefix):]), f"{root}/{name}"))
-    return sorted(out)
-
-
-def read_merged(spark: SparkSession, root: str, keys: list[str] | tuple[str, ...],
-                schema: T.StructType) -> DataFrame:
-    """The current table: newest row per key over the base snapshot and later change sets."""
-    full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    base = _committed_children(spark, f"{root}", "base-")
-    base_batch = base[-1][0] if base else -1
-    paths = ([base[-1][1]] if base else []) + [
-        p for b, p in _committed_children(spark, f"{root}/changes", "b=") if b > base_batch
-    ]
-    if not paths:
+def read_current(spark: SparkSession, table: str, keys: list[str] | tuple[str, ...], schema: T.StructType) -> DataFrame:
+    """The current table: of each key, the row that the latest micro-batch recorded."""
+    fs, path = _fs(spark, table)
+    if not fs.exists(path):
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(full).parquet(*paths)
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(BATCH_COLUMN).desc())
-    return rows.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).select(*schema.fieldNames())
-
-
-def compact(spark: SparkSession, root: str, keys: list[str] | tuple[str, ...], schema: T.StructType) -> None:
-    """Fold all committed change sets into a new base snapshot."""
-    changes = _committed_children(spark, f"{root}/changes", "b=")
-    if not changes:
-        return
-    last = changes[-1][0]
-    merged = read_merged(spark, root, keys, schema).withColumn(BATCH_COLUMN, F.lit(last).cast("long"))
-    merged.write.mode("errorifexists").parquet(f"{root}/base-{last:012d}")
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])).parquet(table)
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*schema.fieldNames()), BATCH_COLUMN).alias("row"))
+    return latest.select("row.*")

@@ -3,11 +3,11 @@
 Each job reads a stream and keeps its progress and running state (per-
 business totals, current review versions, seen request ids, hourly counts)
 in Spark's state store under its checkpoint folder.  Every micro-batch
-emits only the keys it changed, and ``foreachBatch`` records them as that
-batch's change set of a keyed change-log table (``keyed_tables``): a
-replayed batch overwrites its own change set, so restarts neither lose nor
-double count, and no batch rewrites the whole table.  Read the current
-table with ``keyed_tables.read_merged``.
+emits only the keys it changed, and ``foreachBatch`` writes them to that
+batch's folder of a Parquet table: a replayed batch overwrites its own
+folder, so restarts neither lose nor double count, and no batch rewrites the
+whole table.  Read the current
+table with ``keyed_tables.read_current``.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ def review_summary_stream(reviews: DataFrame, business: DataFrame, table: str, c
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         summary = kt.conform(rev.narrow_summary(rev.summarize(batch, names)), REVIEW_SUMMARY_BY_NAME)
-        kt.append_changes(batch.sparkSession, table, summary, batch_id)
+        kt.append_changes(table, summary, batch_id)
 
     return _start(totals, checkpoint, handle, "update", trigger_once)
 
@@ -96,7 +96,7 @@ def current_reviews_stream(reviews: DataFrame, table: str, checkpoint: str,
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kt.append_changes(batch.sparkSession, table, kt.conform(batch, CURRENT_REVIEWS), batch_id)
+        kt.append_changes(table, kt.conform(batch, CURRENT_REVIEWS), batch_id)
 
     return _start(best, checkpoint, handle, "update", trigger_once)
 
@@ -112,7 +112,7 @@ def recommendations_stream(requests: DataFrame, business: DataFrame, table: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         answers = kt.conform(rec.recommend_per_request(batch, business), RECOMMENDATIONS)
-        kt.append_changes(batch.sparkSession, table, answers, batch_id)
+        kt.append_changes(table, answers, batch_id)
 
     return _start(fresh, checkpoint, handle, "append", trigger_once)
 
@@ -137,7 +137,7 @@ def hourly_request_counts_stream(requests: DataFrame, table: str, checkpoint: st
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kt.append_changes(batch.sparkSession, table, kt.conform(batch, HOURLY_REQUESTS), batch_id)
+        kt.append_changes(table, kt.conform(batch, HOURLY_REQUESTS), batch_id)
 
     return _start(counts, checkpoint, handle, "update", trigger_once)
 
@@ -163,6 +163,6 @@ def daily_review_counts_stream(reviews: DataFrame, table: str, checkpoint: str,
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kt.append_changes(batch.sparkSession, table, kt.conform(batch, DAILY_REVIEWS), batch_id)
+        kt.append_changes(table, kt.conform(batch, DAILY_REVIEWS), batch_id)
 
     return _start(counts, checkpoint, handle, "append", trigger_once)
