@@ -21,6 +21,7 @@ from venue_analytics.operators import scripts as scr
 from venue_analytics.operators import graph as gr
 from venue_analytics.operators import opening
 from venue_analytics.operators import quality as qa
+from venue_analytics.operators import release
 from venue_analytics.operators import text as txt
 from venue_analytics.plans import reports as r
 from venue_analytics.plans import summaries as s
@@ -85,6 +86,8 @@ CASES = [
     (r.business_keywords, txt.BUSINESS_KEYWORDS_SQL),
     (r.reviewer_retention, act.REVIEWER_RETENTION_SQL),
     (r.extra_opening_hours, opening.EXTRA_OPENING_HOURS_SQL),
+    (r.friends_favourites, aff.FRIENDS_FAVOURITES_SQL),
+    (t.public_demand_release, release.PUBLIC_DEMAND_SQL),
     (t.business_directory_csv, t.BUSINESS_DIRECTORY_SQL),
 ]
 

@@ -164,6 +164,10 @@ def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.reviewer_retention(src.reviews(spark, data_dir))
 
 
+def friends_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aff.friends_favourites(src.reviewers(spark, data_dir), src.reviews(spark, data_dir), src.businesses(spark, data_dir))
+
+
 def also_liked_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
     return aff.also_liked_nearby(src.reviews(spark, data_dir), src.businesses(spark, data_dir))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from venue_analytics.operators import categories as cat
+from venue_analytics.operators import release
 from venue_analytics.operators import reviews as rev
 from venue_analytics.schemas import REVIEW_SUMMARY
 from venue_analytics.session import new_run_dir
@@ -44,6 +45,12 @@ def city_guide(spark: SparkSession, data_dir: str) -> DataFrame:
     return kt.commit(spark, f"{new_run_dir(spark, 'guide')}/city_guide", guide)
 
 
+def public_demand_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The public demand table, written and read back."""
+    demand = release.public_demand(src.location_requests(spark, data_dir))
+    return kt.commit(spark, f"{new_run_dir(spark, 'release')}/public_demand", demand)
+
+
 def business_directory_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business directory, written as CSV for spreadsheet users and read back."""
     directory = src.businesses(spark, data_dir).select(*DIRECTORY)
