@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from venue_analytics.functions.clock import local_seconds, utc_wall_clock
 from venue_analytics.operators import recommend as rec
+from venue_analytics.plans.erasure import erase_accounts
 from venue_analytics.plans.questions import answer_questions
 from venue_analytics.schemas import BUSINESSES, HOURS, LOCATION_REQUESTS
 from venue_analytics.sources import exchange
@@ -95,6 +96,18 @@ def test_recommendations_at_local_time(spark, prune_above):
         ("here", "Monday", 8 * 3600), ("there", "Monday", 12 * 3600)}
 
 
+def test_erased_accounts_leave_no_trace(spark, tmp_path):
+    tables = {
+        "reviewers": spark.createDataFrame([("a", "gone, b ,b"), ("b", "gone"), ("c", " a,None"), ("d", None), ("gone", "a")], "user_id string, friends string"),
+        "reviews": spark.createDataFrame([("r1", "gone"), ("r2", "a"), ("r2", "a"), ("r3", None)], "review_id string, user_id string"),
+        "location_requests": spark.createDataFrame([(1, "gone"), (2, "a"), (3, None)], "request_id long, user_id string")}
+    left = erase_accounts(spark, tables, spark.createDataFrame([("gone",), ("unknown",), (None,)], "user_id string"), f"{tmp_path}/clean")
+    rows = {name: Counter(map(tuple, df.collect())) for name, df in left.items()}
+    assert rows == {"reviewers": Counter([("a", "b, b"), ("b", "None"), ("c", " a,None"), ("d", None)]),
+                    "reviews": Counter([("r1", None), ("r2", "a"), ("r2", "a"), ("r3", None)]),
+                    "location_requests": Counter([(2, "a"), (3, None)])}
+
+
 def test_questions_do_not_stop_each_other(spark):
     spark.range(3).createOrReplaceTempView("mine")
     got = answer_questions(spark, {"numbers": spark.range(5)}, {
