@@ -103,6 +103,24 @@ def test_vector_search_against_brute_force(spark):
     assert vector_index.search_index(vector_index.build_index(table.limit(0)), table).isEmpty()
 
 
+@pytest.mark.parametrize("case", ["lengths from 0.5 to 2", "one very long vector", "tiny and huge lengths"])
+def test_vector_search_finds_vectors_of_any_length(spark, case):
+    draw = np.random.default_rng(6)
+    vectors = draw.standard_normal((8000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors *= {"lengths from 0.5 to 2": draw.uniform(0.5, 2, (8000, 1)),
+                "one very long vector": np.where(np.arange(8000) == 5, 1e4, 1)[:, None],
+                "tiny and huge lengths": 10.0 ** draw.choice([-200, 0, 100], (8000, 1))}[case]
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, shard int")
+    got = vector_index.search_index(vector_index.build_index(table), table.where("vec_id % 80 = 0")).collect()
+    hits = 0
+    for query in range(0, 8000, 80):
+        score = vectors @ vectors[query]
+        score[query] = -np.inf
+        hits += len(set(np.argsort(-score)[:20]) & {r.vec_id for r in got if r.query_id == query})
+    assert len(got) == 2000 and hits >= 0.9 * 2000
+
+
 @pytest.mark.parametrize("small,most", [(jaccard_join.SMALL_BUCKET, jaccard_join.TASK_BUCKET), (2, 4)])
 def test_similar_documents_against_all_pairs(spark, monkeypatch, small, most):
     """Also with limits so low that buckets are split along paths and compared in parts."""

@@ -1,22 +1,24 @@
 """Approximate nearest neighbours with navigable small-world graphs, one per shard.
 
-Distinct vectors are dealt over shards of bounded size.  Each shard links its
-vectors into a hierarchy of graphs, stored as flat neighbour arrays in one row
-of the index table.  A search walks every shard's graph with blocks of queries
+Distinct vectors are dealt over shards of bounded size, vectors of like length
+together.  Each shard links its vectors into a hierarchy of graphs, stored as
+flat neighbour arrays in one row of the index table.  A search walks every shard's graph with blocks of queries
 and merges what the shards found.
 
 Nearness is the inner product.  The graphs are built in one more dimension,
 which gives all vectors one length; there the nearest and the largest inner
-product are the same.
+product are the same.  That works well for vectors of like length only: among others, the extra
+dimension would outweigh the rest.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venue_analytics.llm.workers import ship_package
@@ -24,8 +26,10 @@ from venue_analytics.session import materialize
 
 #: Vectors of a shard at most (on average), links of a vector at the base and above, candidates for links.
 SHARD_VECTORS, BASE_LINKS, UPPER_LINKS, LINK_CANDIDATES = 12_000, 32, 16, 40
+#: Vectors of one shard differ in length by this factor at most.
+LENGTH_FACTOR = 1.25
 #: Vectors that a search keeps in view, how many it follows at once, and queries of a block: each block moves the index once.
-BEAM, STEP, BLOCK_QUERIES = 96, 4, 8192
+BEAM, STEP, BLOCK_QUERIES = 96, 4, 32_768
 
 
 def _links(points: np.ndarray, members: np.ndarray, width: int) -> np.ndarray:
@@ -69,6 +73,7 @@ def _links(points: np.ndarray, members: np.ndarray, width: int) -> np.ndarray:
 
 def build_graph(vectors: np.ndarray, seed: int = 0) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """Points of one length, and ``(members, neighbours)`` of each level from the base up."""
+    vectors = vectors / np.abs(vectors).max()
     lengths = (vectors ** 2).sum(1)
     extra = np.sqrt(np.maximum(lengths.max() - lengths, 0))
     points = np.concatenate([vectors, extra[:, None]], 1)
@@ -119,6 +124,7 @@ def _walk(points: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, entri
 def search_graph(points: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], queries: np.ndarray,
                  beam: int = BEAM) -> np.ndarray:
     """Places of up to ``beam`` vectors near each query, nearest first, from the top level down."""
+    queries = queries / np.maximum(np.abs(queries).max(1, keepdims=True), np.finfo(float).tiny)
     asked = np.concatenate([queries, np.zeros((len(queries), 1))], 1).astype(np.float32)
     asked /= np.maximum(np.linalg.norm(asked, axis=1, keepdims=True), 1e-30)
     entries = np.tile(levels[-1][0][:STEP], (len(asked), 1))
@@ -137,6 +143,25 @@ def _valid(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         F.col("id").isNotNull() & usable)
 
 
+def _length_class(vector: Column) -> Column:
+    """Number of the class of vectors that differ in length by ``LENGTH_FACTOR`` at most; length 1 is mid-class."""
+    largest = F.array_max(F.transform(vector, F.abs))
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest))
+    return F.round((F.log(largest) + F.log(squares) / 2) / math.log(LENGTH_FACTOR)).cast("int")
+
+
+def _dealt(places: DataFrame) -> DataFrame:
+    """Vectors with the number of their ``shard``, from 0 without gaps; each length class has its own shards."""
+    first, table = 0, []
+    for row in places.groupBy("length_class").count().orderBy("length_class").collect():  # a few thousand rows at most
+        shards = -(-row["count"] // SHARD_VECTORS)
+        table.append((row.length_class, first, shards))
+        first += shards
+    classes = places.sparkSession.createDataFrame(table, "length_class int, first int, shards int")
+    return places.join(F.broadcast(classes), "length_class").select(
+        "vector", "ids", (F.col("first") + F.pmod(F.xxhash64("vector"), F.col("shards"))).cast("int").alias("shard"))
+
+
 def build_index(vectors: DataFrame, *, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Index table with one row for each shard.
 
@@ -149,8 +174,8 @@ def build_index(vectors: DataFrame, *, k: int = 20, id_col: str = "vec_id", vect
     by_vector = Window.partitionBy("vector").orderBy("id")
     places = materialize(
         _valid(vectors, id_col, vector_col).distinct().withColumn("n", F.row_number().over(by_vector)).where(
-            F.col("n") <= k + 1).groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")), "vectors")
-    shards = max(1, -(-places.count() // SHARD_VECTORS))
+            F.col("n") <= k + 1).groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).withColumn(
+            "length_class", _length_class(F.col("vector"))), "vectors")
 
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         size = max(map(len, rows["vector"]))
@@ -163,9 +188,9 @@ def build_index(vectors: DataFrame, *, k: int = 20, id_col: str = "vec_id", vect
             "ids": np.concatenate(ids).astype(np.int64).tobytes(), "id_counts": np.array([len(i) for i in ids], np.int32).tobytes(),
             "members": [m.tobytes() for m, _ in levels], "neighbours": [n.tobytes() for _, n in levels]}])
 
-    return materialize(places.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int")).groupBy(
-        "shard").applyInPandas(build, "shard int, size int, vectors binary, points binary, ids binary, id_counts binary, "
-                                      "members array<binary>, neighbours array<binary>"), "vector-index")
+    return materialize(_dealt(places).groupBy("shard").applyInPandas(
+        build, "shard int, size int, vectors binary, points binary, ids binary, id_counts binary, "
+               "members array<binary>, neighbours array<binary>"), "vector-index")
 
 
 def search_index(index: DataFrame, queries: DataFrame, *, k: int = 20, id_col: str = "vec_id",
@@ -179,10 +204,10 @@ def search_index(index: DataFrame, queries: DataFrame, *, k: int = 20, id_col: s
     ship_package(index.sparkSession)
     asked = _valid(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
     blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
-    shards = [row.shard for row in index.select("shard").collect()]  # one number for each shard
+    last = index.agg(F.max("shard")).first()[0]
     dealt = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
         F.collect_list(F.struct("id", "vector")).alias("asked")).withColumn(
-        "shard", F.explode(F.array(*map(F.lit, shards)).cast("array<int>")))
+        "shard", F.explode(F.sequence(F.lit(0), F.lit(last).cast("int"))))
 
     def search(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         for row in rows.itertuples():
