@@ -160,3 +160,32 @@ def test_main_text_of_unseen_layouts_and_odd_pages(spark, sf001):
     assert got[1] == "A & B\nOne two three\nFour <five>" and got[2] == got[3] == got[4] == ""
     assert got[5].count("word") == 5000
     assert main_text.learn_labeller(rows.limit(0)) is not None
+
+
+#: Pages written by hand for the test, with what their articles say.
+PAGES = {
+    "table": ("<html><body><table width=100%><tr><td><a href=a.htm>Home</a><br><a href=b.htm>Products</a><br><a href=c.htm>Contact</a></td>"
+              "<td><h1>Growing tomatoes</h1><p>Tomatoes need sun, water and patience. Plant them in May, when the nights are warm.</p>"
+              "<p>Feed them every two weeks, and tie the shoots to a stick so that the fruit stays off the ground.</p></td></tr></table>"
+              "</body></html>", ["Growing tomatoes", "Tomatoes need sun", "Feed them every"], ["Home", "Products", "Contact"]),
+    "bare": ("<h1>A day at the lake</h1><p>We left early and reached the lake before the sun was up. Nobody else was there.</p>"
+             "<p>By noon the wind had turned, and we rowed back to the shore with three small fish.</p>"
+             "<p>Copyright 2018 Lake Diary. All rights reserved.</p>", ["A day at the lake", "We left early", "By noon"], ["Copyright"]),
+    "named": ("<div class=topbar><a href=/>Start</a> <a href=/x>Shop</a></div><div id=content><h2>Bread</h2><p>Mix flour, water and salt, "
+              "and let the dough rest overnight in a cool place.</p><p>Bake it for forty minutes.</p></div><div class=footer>Imprint</div>",
+              ["Bread", "Mix flour", "Bake it"], ["Start", "Imprint"]),
+}
+
+
+def test_main_text_of_pages_written_by_hand(spark, sf001):
+    labeller = main_text.learn_labeller(spark.read.parquet(os.path.join(sf001, "pages.parquet")))
+    rows = spark.createDataFrame([(name, page) for name, (page, _, _) in PAGES.items()], "name string, html string")
+    for name, text in rows.select("name", main_text.main_text(F.col("html"), labeller)).collect():
+        _, inside, outside = PAGES[name]
+        assert [t for t in inside if t not in text] == [] and [t for t in outside if t in text] == [], name
+
+
+def test_all_words_of_a_block_count():
+    blocks = [[(frozenset(), "word " * 500 + end, 0.0)] for end in ("alpha", "omega")]
+    one, other = (main_text._features(b) for b in blocks)
+    assert (one != other).any()

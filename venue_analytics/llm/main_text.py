@@ -11,9 +11,12 @@ and texts of the pages at hand, and from pages that name their article.
 from __future__ import annotations
 
 import html
+import math
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from venue_analytics.llm.workers import ship_package
 
 #: Pages that texts and labels for training are drawn from, and layouts made of them.
-SAMPLE_PAGES, LAYOUTS = 300, 700
+SAMPLE_PAGES, LAYOUTS = 300, 1500
 #: Hashed places for surrounding elements and for words, numbers about a block, and width of each direction's state.
 PATH_PLACES, WORD_PLACES, NUMBERS, STATE = 192, 64, 4, 20
 
@@ -96,14 +99,20 @@ def page_blocks(page: str | None) -> list[tuple[frozenset[str], str, float]]:
     return blocks
 
 
+@lru_cache(100_000)
+def _word_place(word: str) -> int:
+    return zlib.crc32(word.encode()) % WORD_PLACES
+
+
 def _features(blocks: list[tuple[frozenset[str], str, float]]) -> np.ndarray:
     """One row for each block: hashed element names and words, length, links and marks."""
     table = np.zeros((len(blocks), PATH_PLACES + WORD_PLACES + NUMBERS), np.float32)
     for row, (names, text, linked) in zip(table, blocks):
         row[[zlib.crc32(n.encode()) % PATH_PLACES for n in names]] = 1
-        words = _PART.findall(text[:400].lower())[:30]  # a hint at the kind of block; the text itself stays whole
+        words = Counter(_PART.findall(text.lower()))
         if words:
-            row[[PATH_PLACES + zlib.crc32(w.encode()) % WORD_PLACES for w in words]] = 0.2
+            np.add.at(row, [PATH_PLACES + _word_place(w) for w in words], [math.sqrt(n / words.total()) for n in words.values()])
+            row[PATH_PLACES:-NUMBERS] /= np.linalg.norm(row[PATH_PLACES:-NUMBERS])
         row[-NUMBERS:] = min(len(text), 1000) ** 0.5 / 16, linked, text[-1:] in ".!?…\"", len(text) > 80
     return table
 
@@ -170,7 +179,7 @@ class BlockLabeller:
             found |= {side + "x": np.tensordot(x, dz, ((0, 1), (0, 1))), side + "h": within, side + "0": dz.sum((0, 1))}
         return found
 
-    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], rounds: int = 8, seed: int = 0) -> BlockLabeller:
+    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], rounds: int = 12, seed: int = 0) -> BlockLabeller:
         """Adam over shuffled batches of pages; each is its features and labels."""
         random, step = np.random.default_rng(seed), 0
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
@@ -217,6 +226,17 @@ PARTS = {
 }
 
 
+#: What parts of a page usually say, whatever elements they are in.
+USUAL_TEXTS = {
+    "menu": ("Home", "About us", "About", "Contact", "Contact us", "News", "Products", "Services", "Login", "Sign in", "Register",
+             "Search", "FAQ", "Help", "Blog", "Archive", "Gallery", "Shop", "Cart", "Next", "Previous", "Back to top"),
+    "footer": ("Copyright 2019 {}. All rights reserved.", "© 2021 {}", "(c) 2015 {}, all rights reserved", "Privacy policy",
+               "Terms of use", "Powered by {}", "Imprint", "Legal notice"),
+    "notice": ("This site uses cookies.", "We use cookies to improve your experience. Accept", "Please enable JavaScript."),
+    "advert": ("Advertisement", "Sponsored: {}", "Buy now: {}"),
+}
+
+
 def _layout(random: np.random.Generator, texts: list[str]) -> str:
     """A page of usual parts in a usual order; the article's blocks start with U+0001."""
     pick = lambda options: options[int(random.integers(len(options)))]
@@ -229,6 +249,7 @@ def _layout(random: np.random.Generator, texts: list[str]) -> str:
     long = lambda: html.escape(pick(texts)[: int(random.integers(20, 900))])
     links = lambda: "".join(f"<li><a href=/>{short()}</a></li>" for _ in range(random.integers(2, 8)))
     some = lambda kind, make, chance: part(kind, make()) if random.random() < chance else ""
+    usual = lambda kind: pick(USUAL_TEXTS[kind]).format(short()[:20])
     plain = lambda: pick(("{}", "<p>{}</p>", "<div>{}</div>")).format(short())
     comments = lambda: "".join(f"<p>{long()}</p>" for _ in range(random.integers(1, 6)))
     form = lambda: f"<label>{short()}</label><button>{short()}</button>"
@@ -237,6 +258,16 @@ def _layout(random: np.random.Generator, texts: list[str]) -> str:
         body += pick(("<p>\1{}</p>",) * 8 + ("<p><b>\1{}<br>", "<h2>\1{}</h2>", "<ul><li>\1{}</li></ul>", "<blockquote>\1{}</blockquote>",
                                             "<div>\1{}</div>", "<table><tr><td>\1{}</td></tr></table>")).format(long())
         body += some("advert", plain, 0.05) + some("form", form, 0.02) + some("notice", plain, 0.02)
+    if random.random() < 0.25:  # nothing is named: the words, links and places of blocks must tell
+        menu = pick((" | ", " ", "<br>", "</p><p>")).join(f"<a href=/>{usual('menu')}</a>" for _ in range(random.integers(2, 8)))
+        body = re.sub("<(nav|header|aside|form|div|dialog)[^>]*>.*?</\\1>", "", body) or f"<p>\1{long()}</p>"
+        above = "".join(f"<p>{usual(kind)}</p>" for kind in ("notice", "advert") if random.random() < 0.2)
+        below = "".join(f"<p>{usual('footer')}</p>" for _ in range(random.integers(0, 3)))
+        head = f"<html><head><title>{short()}</title></head><body>"
+        return head + pick((f"{above}<p>{menu}</p>{body}{below}",
+                            f"{above}<table><tr><td>{menu}</td><td>{body}</td></tr></table>{below}",
+                            f"<table><tr><td>{menu}</td></tr><tr><td>{body}</td></tr><tr><td>{below}</td></tr></table>",
+                            f"{body}{below}"))
     return ("<html><head><title>" + short() + "</title></head><body>" + some("notice", plain, 0.3) + some("header", plain, 0.5)
             + some("menu", links, 0.9) + some("advert", plain, 0.5) + some("sidebar", links, 0.2) + part("article", body)
             + some("advert", plain, 0.2) + some("form", form, 0.3) + some("comments", comments, 0.4)
@@ -248,7 +279,7 @@ def learn_labeller(pages: DataFrame, html_col: str = "html") -> BlockLabeller:
     markup = pages.select(F.col(html_col).alias("html")).where("html IS NOT NULL")
     total = max(markup.count(), 1)
     drawn = markup.where(F.pmod(F.xxhash64("html"), F.lit(1 << 30)) <= SAMPLE_PAGES / total * (1 << 30)).select(
-        F.left("html", F.lit(50_000)).alias("html")).distinct()  # training only; extraction reads whole pages
+        "html").distinct()
     sample = [page_blocks(row.html) for row in sorted(drawn.collect())]
     texts = [text for blocks in sample for _, text, _ in blocks] or ["Some text of a page."]
     random, examples = np.random.default_rng(1), []
@@ -256,7 +287,7 @@ def learn_labeller(pages: DataFrame, html_col: str = "html") -> BlockLabeller:
         blocks = page_blocks(_layout(random, texts))
         labels = np.array([text.startswith("\1") for _, text, _ in blocks], np.float32)
         examples.append((_features([(n, t.lstrip("\1"), k) for n, t, k in blocks]), labels))
-    named = [(_features(blocks[:200]), _named_article(blocks[:200])) for blocks in sample]
+    named = [(_features(blocks), _named_article(blocks)) for blocks in sample]
     return BlockLabeller().fit(examples + [(x, y) for x, y in named if y.any()])
 
 
