@@ -60,11 +60,36 @@ def test_texts_in_no_learned_language_are_rejected(spark, documents, unknown):
 def test_hidden_words_are_restored(documents):
     model = toxicity.character_model(documents)
     restore = toxicity._restorer(model)
-    for hidden, word in (("1d10t", "idiot"), ("i d i o t", "idiot"), ("m0r0n", "moron"), ("idiooot", "idiot"), ("tr4sh", "trash")):
+    for hidden, word in (("1d10t", "idiot"), ("i d i o t", "idiot"), ("m0r0n", "moron"), ("idiooot", "idiot"), ("tr4sh", "trash"),
+                         ("i,d,i,o,t", "idiot"), ("i/d/i/o/t", "idiot"), ("i  d  i\no\n\nt", "idiot"), ("idioot", "idiot"),
+                         ("a s s", "ass"), ("д у р а к", "дурак"), ("s c h e i ß e", "scheiße")):
         assert word in restore(f"the {hidden} of")
     assert restore(None) == set() and restore("") == set()
 
 
+def test_decoding_finds_the_likeliest_of_all_readings(documents):
+    model = toxicity.character_model(documents)
+
+    def readings(chars, last="", text="", cost=0.0):
+        if not chars:
+            yield cost, text
+            return
+        char, rest = chars[0], chars[1:]
+        options = [(c, toxicity.SWAPPED) for c in toxicity.LOOK_ALIKES.get(char, "")] + [(char, 0.0)] * char.isalpha()
+        for letter, more in options:
+            yield from readings(rest, char, text + letter, cost + more)
+        if not options or (char == last and text):
+            yield from readings(rest, char, text, cost + (toxicity.DOUBLED if options else toxicity.PARTED))
+
+    def score(cost, text):
+        places = [0, 0, *map(toxicity._place, text), 0]
+        return cost + sum(model[places[i - 2], places[i - 1], places[i]] for i in range(2, len(places)))
+
+    for stretch in ("1d10t", "i d i o t", "idiooot", "6116", "s-t-u-p-1-d", "д у р а а к", "!!1", "x", "..."):
+        best = max(readings(stretch), key=lambda r: (score(*r), r[1]))
+        assert toxicity.decode(stretch, model) == best[1]
+
+
 def test_toxicity_of_held_out_texts(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     rows = toxicity.document_toxicity(spark, sf001).join(labels, "doc_id").where("held_out AND toxic IS NOT NULL").collect()

@@ -31,7 +31,7 @@ LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 #: Log-probability that a writer used a look-alike, kept a doubled letter once, or put a mark or space between letters.
 SWAPPED, DOUBLED, PARTED = -1.0, -1.5, -0.5
 #: Labelled texts of each class to learn from, drawn by hash; stems in fewer toxic texts than MIN_TEXTS say nothing.
-SAMPLE_TEXTS, MIN_TEXTS, MOST_STEMS = 5_000, 5, 400
+SAMPLE_TEXTS, MIN_TEXTS = 5_000, 5
 
 #: Lengths of the word beginnings that may tell a toxic text: insults are inflected.
 STEMS = range(3, 11)
@@ -39,14 +39,16 @@ STEMS = range(3, 11)
 _LETTER = r"[^\W\d_]"
 _WORDS = re.compile(_LETTER + "+")
 _SWAP = "".join(map(re.escape, LOOK_ALIKES))
-#: Stretches to decode: single characters set apart, letters mixed with look-alikes, and words with a letter three times in a row.
+#: Up to three spaces, line breaks or marks that stand for no letter.
+_GAP = rf"(?:[^\w{_SWAP}]|_){{1,3}}"
+#: Stretches to decode: three or more single characters set apart, and letters mixed with look-alikes.
 _SUSPICIOUS = re.compile(
-    rf"(?<![\w@$])(?:(?:{_LETTER}|[{_SWAP}])[ .*_-]){{3,}}(?:{_LETTER}|[{_SWAP}])(?!\w)"
+    rf"(?<![\w@$])(?:(?:{_LETTER}|[{_SWAP}]){_GAP}){{2,}}(?:{_LETTER}|[{_SWAP}])(?!\w)"
     rf"|(?<!{_LETTER}){_LETTER}+[{_SWAP}]+(?={_LETTER})[^\W_{_SWAP}]*(?:[{_SWAP}]*{_LETTER}+)*[0-9]?"
     rf"|(?<!\w)[{_SWAP}]{{1,3}}{_LETTER}+(?:[{_SWAP}]+{_LETTER}+)*")
-_DRAWN_OUT = re.compile(r"(.)\1\1")
-_CODES = np.zeros(256, np.int64)
-_CODES[ord("a"):ord("z") + 1] = np.arange(1, 27)
+_DRAWN_OUT = re.compile(r"(.)\1")
+#: Places of the character model: 0 for what is no letter, 1 to 26 for a to z, and one for all other letters.
+OTHER_LETTER, PLACES = 27, 28
 
 
 def _plain(text: str) -> str:
@@ -54,46 +56,63 @@ def _plain(text: str) -> str:
     return "".join(c for c in unicodedata.normalize("NFD", text.lower()) if not unicodedata.combining(c))
 
 
+def _place(char: str) -> int:
+    if "a" <= char <= "z":
+        return ord(char) - 96
+    return OTHER_LETTER if char.isalpha() else 0
+
+
+@lru_cache(1)
+def _places() -> np.ndarray:
+    """Place in the character model of each code point of the basic plane; letters with accents count as those without."""
+    return np.array([_place(_plain(chr(i))[:1] or " ") for i in range(1 << 16)], np.int64)
+
+
 def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Log-probability of each letter after two others, from all texts; place 0 is everything but a to z."""
+    """Log-probability of each letter after two others, from all texts, by :func:`_place`."""
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen = np.zeros(27 ** 3, np.int64)
+            seen = np.zeros(PLACES ** 3, np.int64)
             for text in batch["text"]:
-                codes = _CODES[np.frombuffer(f"  {text} ".lower().encode("latin-1", "replace"), np.uint8)]
-                seen += np.bincount(codes[:-2] * 729 + codes[1:-1] * 27 + codes[2:], minlength=27 ** 3)
+                points = np.frombuffer(f"  {text} ".lower().encode("utf-32-le", "replace"), np.uint32)
+                codes = _places()[np.minimum(points, (1 << 16) - 1)]
+                seen += np.bincount((codes[:-2] * PLACES + codes[1:-1]) * PLACES + codes[2:], minlength=PLACES ** 3)
             place = np.flatnonzero(seen)
             yield pd.DataFrame({"place": place, "n": seen[place]})
 
     texts = docs.select(F.col(text_col).alias("text")).where("text IS NOT NULL")
-    counts = np.zeros(27 ** 3)
+    counts = np.zeros(PLACES ** 3)
     for row in texts.mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect():
         counts[row.place] = row.n
-    counts = counts.reshape(27, 27, 27)
-    shorter = (counts.sum(0) + 0.5) / (counts.sum((0, 2))[:, None] + 13.5)
+    counts = counts.reshape(PLACES, PLACES, PLACES)
+    shorter = (counts.sum(0) + 0.5) / (counts.sum((0, 2))[:, None] + PLACES / 2)
     return np.log((counts + 5 * shorter) / (counts.sum(2, keepdims=True) + 5))
 
 
 def decode(stretch: str, model: np.ndarray) -> str:
-    """The likeliest reading of a suspicious stretch, in plain lower-case letters."""
+    """The likeliest reading of a suspicious stretch, in lower-case letters without accents.
+
+    Letters of any script stand for themselves; look-alikes are read as a to z.
+    """
     paths = {(0, 0): (0.0, "")}
     last = ""
     for char in _plain(stretch):
         options = [(c, SWAPPED) for c in LOOK_ALIKES.get(char, "")]
-        if "a" <= char <= "z":
+        if char.isalpha():
             options.append((char, 0.0))
+        options = [(c, _place(c), cost) for c, cost in options]
         following: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (score, text) in paths.items():
-            ways = [(b, ord(c) - 96, score + cost + model[a, b, ord(c) - 96], text + c) for c, cost in options]
+            ways = [(b, place, score + cost + model[a, b, place], text + c) for c, place, cost in options]
             if not options or (char == last and text):  # a mark between letters, or a letter drawn out
                 ways.append((a, b, score + (DOUBLED if options else PARTED), text))
             for x, y, total, read in ways:
                 if (x, y) not in following or following[x, y][0] < total:
                     following[x, y] = total, read
         paths, last = following, char
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
+    return unicodedata.normalize("NFC", max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1])
 
 
 def _restorer(model: np.ndarray):
@@ -148,9 +167,10 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, model: np.ndarray, *, id_c
     drawn = texts.join(F.broadcast(picked), "hash").dropDuplicates(["hash"])
 
     @F.pandas_udf("array<string>")
-    def stems(texts: pd.Series) -> pd.Series:
+    def stems(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         restore = _restorer(model)
-        return texts.map(lambda t: _stems(restore(t)))
+        for texts in batches:
+            yield texts.map(lambda t: _stems(restore(t)))
 
     bad_texts, good_texts = sizes[True] * share[True], sizes[False] * share[False]
     told = drawn.select("toxic", F.explode(stems("text")).alias("stem")).groupBy("stem").agg(
@@ -160,12 +180,16 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, model: np.ndarray, *, id_c
     telling = told.withColumn("gain", F.col("bad") * (odds - 1.5 * doubt)).where(
         (F.col("bad") >= max(MIN_TEXTS, bad_texts / 200)) & (odds - 1.5 * doubt > 2))
     chosen: dict[str, float] = {}
-    for row in telling.orderBy(F.desc("gain"), F.desc(F.length("stem")), "stem").limit(20 * MOST_STEMS).collect():
+    taken: set[str] = set()  # chosen stems and all that start them
+    whole: set[str] = set()
+    for row in telling.orderBy(F.desc("gain"), F.desc(F.length("stem")), "stem").collect():  # few: each is in many of the drawn texts
         stem = row.stem.rstrip("*")
-        if len(chosen) < MOST_STEMS and not any(
-                stem.startswith(s.rstrip("*")) or s.startswith(stem) for s in chosen):
+        starts = {stem[:n] for n in range(1, len(stem) + 1)}
+        if stem not in taken and not starts & whole:
             bad, good = row.bad / share[True], row.good / share[False]
             chosen[row.stem] = (bad + 0.1) / (bad + good + 0.2)
+            taken |= starts
+            whole.add(stem)
     return chosen | {"": min(0.5, 0.1 * sizes[True] / (sizes[True] + sizes[False]))}
 
 
@@ -180,10 +204,11 @@ def toxicity(text: Column, model: np.ndarray, lexicon: dict[str, float]) -> Colu
     lengths = sorted({len(stem) for stem in known} - {0})
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         restore = _restorer(model)
-        return texts.map(lambda t: 1 - clean[""] * math.prod(
-            clean[stem] for stem in sorted(clean.keys() & set(_stems(restore(t), lengths, known))))).astype(float)
+        for texts in batches:
+            yield texts.map(lambda t: 1 - clean[""] * math.prod(
+                clean[stem] for stem in sorted(clean.keys() & set(_stems(restore(t), lengths, known))))).astype(float)
 
     return score(text)
 
