@@ -39,43 +39,50 @@ BROADCAST_WINDOWS = 2_000_000
 
 def _plain(text: Column) -> Column:
     """Text with numbers as one token each, apart from letters that follow them (5kg)."""
-    joined = F.regexp_replace(F.translate(text, NAME + NUMBER + UNIT + "İ", "   I"), r"(\d)[.,](?=\d)", "$1")
-    return F.regexp_replace(joined, r"(\p{N})(?=\p{L})", "$1 ")
+    for sign, plain in ((NAME, " "), (NUMBER, " "), (UNIT, " "), ("İ", "I")):
+        text = F.replace(text, F.lit(sign), F.lit(plain))
+    return F.regexp_replace(F.regexp_replace(text, r"(?<=\d)[.,](?=\d)", ""), r"(?<=\p{N})(?=\p{L})", " ")
 
 
-def _words(text: Column) -> Column:
-    split = F.split(F.lower(text), r"[^\p{L}\p{N}" + NAME + NUMBER + UNIT + "]+")
-    return F.filter(split, lambda w: w != "")
+def marked_words(text: Column) -> Column:
+    """Lower-case words of a text; names, numbers and units have their placeholder in front."""
+    named = F.regexp_replace(_plain(text), r"\p{Lu}(?<![\p{L}\p{N}].)\p{Ll}+(?![\p{L}\p{N}])", NAME + "$0")
+    numbered = F.regexp_replace(named, r"\p{N}(?<![\p{L}\p{N}].)\p{N}*(?![\p{L}\p{N}])", NUMBER + "$0")
+    units = "|".join(sorted(UNITS, key=len, reverse=True))
+    marked = F.regexp_replace(
+        numbered, "(" + NUMBER + r"\p{N}+[ -]?)((?i:" + units + r")(?![\p{L}\p{N}]))", "$1" + UNIT + "$2")
+    split = F.split(F.lower(marked), r"[^\p{L}\p{N}" + NAME + NUMBER + UNIT + "]+")
+    plain_words = [NAME + word for word in PLAIN_WORDS]
+    return F.transform(F.filter(split, lambda w: w != ""), lambda w: F.when(w.isin(plain_words), _value(w)).otherwise(w))
 
 
-def value_words(text: Column) -> Column:
-    """Lower-case words of a text, in the places of :func:`template_words`."""
-    return _words(_plain(text))
-
-
-def template_words(text: Column) -> Column:
-    """Lower-case words with placeholders for numbers, names and units."""
-    plain_words = "|".join(sorted({w.capitalize() for w in PLAIN_WORDS if len(w) > 1}))
-    named = F.regexp_replace(
-        _plain(text), r"\p{Lu}(?<![\p{L}\p{N}].)(?<!(?=(?:" + plain_words + r")(?![\p{L}\p{N}])).)"
-        r"\p{Ll}+(?![\p{L}\p{N}])", NAME)
-    numbered = F.regexp_replace(named, r"\p{N}(?<![\p{L}\p{N}].)\p{N}*(?![\p{L}\p{N}])", NUMBER)
-    return _words(F.regexp_replace(
-        numbered, NUMBER + r"([ -]?)(?i:" + "|".join(sorted(UNITS, key=len, reverse=True)) + r")(?![\p{L}\p{N}])",
-        NUMBER + "$1" + UNIT))
+def _value(word: Column) -> Column:
+    return F.ltrim(word, F.lit(NAME + NUMBER + UNIT))
 
 
 def _read(rows: DataFrame, text_col: str) -> DataFrame:
     """Rows with the text's ``template``, its ``values``, and ``spelled``: the template with names as they are."""
-    return rows.withColumn("template", template_words(F.col(text_col))).withColumn(
-        "values", value_words(F.col(text_col))).withColumn(
-        "spelled", F.zip_with("template", "values", lambda t, v: F.when(t == NAME, v).otherwise(t)))
+    kind = lambda w: F.left(w, F.lit(1))
+    return rows.withColumn("marked", marked_words(F.col(text_col))).withColumns({
+        "template": F.transform("marked", lambda w: F.when(kind(w).isin(NAME, NUMBER, UNIT), kind(w)).otherwise(w)),
+        "values": F.transform("marked", _value),
+        "spelled": F.transform("marked", lambda w: F.when(kind(w).isin(NUMBER, UNIT), kind(w)).otherwise(F.ltrim(w, F.lit(NAME)))),
+    }).drop("marked")
+
 
+def _windows(read: DataFrame, *kept: str) -> DataFrame:
+    """Windows of five words with their place ``at``, the hash of the template as ``part``, and ``window``, a hash to find it by.
 
-def _window_hashes(words: Column) -> Column:
-    """Hash of each run of five words; none for shorter texts."""
-    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW))
-    return F.transform(starts, lambda i: F.xxhash64(*[words[i + k] for k in range(WINDOW)]))
+    A window with names has two rows: it is found by its template and as it is
+    spelled.  Places are exploded before windows are hashed, so that hashing
+    runs as compiled code; ``kept`` columns stay.
+    """
+    last = F.size("template") - WINDOW
+    places = read.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    hashed = lambda words: F.xxhash64(*[F.get(words, F.col("at") + k) for k in range(WINDOW)])
+    both = places.select(*kept, "at", hashed("template").alias("part"), hashed("spelled").alias("as_spelled"))
+    return both.withColumn("window", F.explode(F.when(
+        F.col("part") == F.col("as_spelled"), F.array("part")).otherwise(F.array("part", "as_spelled")))).drop("as_spelled")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, min_share: float = 0.8,
@@ -96,16 +103,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, min_share: float
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text")).where(
         "item_text IS NOT NULL").distinct().withColumn("item_hash", F.xxhash64("item_text"))
-    windows = materialize(_item_windows(_read(items, "item_text")).select(
-        "item_id", "item_hash", "part", "window").distinct(), "benchmark-windows")
+    windows = materialize(_windows(_read(items, "item_text"), "item_id", "item_hash").drop("at").distinct(), "benchmark-windows")
     needed = windows.groupBy("item_id", "item_hash").agg(F.countDistinct("part").alias("needed"))
     small = windows.count() <= BROADCAST_WINDOWS
     held = F.broadcast(windows) if small else windows
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text")).where("doc_text IS NOT NULL")
-    found = _read(texts.withColumn("text_hash", F.xxhash64("doc_text")), "doc_text").select(
-        "doc_id", "text_hash", F.explode(F.array_union(
-            _window_hashes(F.col("template")), _window_hashes(F.col("spelled")))).alias("window"))
+    found = _windows(_read(texts.withColumn("text_hash", F.xxhash64("doc_text")), "doc_text"), "doc_id", "text_hash").drop("at", "part")
     pairs = found.join(held, "window").groupBy("doc_id", "text_hash", "item_id", "item_hash").agg(
         F.countDistinct("part").alias("found")).join(needed, ["item_id", "item_hash"]).withColumn(
         "share", F.col("found") / F.col("needed")).where(F.col("share") >= min_share)
@@ -113,13 +117,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, min_share: float
     return _consistent(pairs, texts, items, min_share, min_consistency)
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
-    """Each window of the items by both hashes it is found by; ``part`` is that of the template."""
-    hashes = F.arrays_zip(_window_hashes(F.col("template")).alias("part"), _window_hashes(F.col("spelled")).alias("spelled"))
-    return items.select("*", F.posexplode(hashes).alias("at", "h")).withColumn("part", F.col("h.part")).withColumn(
-        "window", F.explode(F.array_distinct(F.array("h.part", "h.spelled"))))
-
-
 def _consistent(pairs: DataFrame, texts: DataFrame, items: DataFrame, least_share: float, least: float) -> DataFrame:
     """Pairs with an occurrence whose placeholders stand for the same values throughout.
 
@@ -133,7 +130,7 @@ def _consistent(pairs: DataFrame, texts: DataFrame, items: DataFrame, least_shar
     one it meets most often, and consistency is the share of meetings with it.
     """
     slots = _read(items, "item_text").where(F.exists("template", lambda w: w.isin(NAME, NUMBER, UNIT)))
-    of_items = _item_windows(slots).select(
+    of_items = _windows(slots, "item_id", "item_hash", "template", "values").select(
         "item_id", "item_hash", "part", "window", "at", F.size("template").alias("length"),
         F.slice("template", F.col("at") + 1, WINDOW).alias("kinds"), F.slice("values", F.col("at") + 1, WINDOW).alias("values"))
     item_keys = lambda a, b: F.col(f"{a}.item_id").eqNullSafe(F.col(f"{b}.item_id")) & (
@@ -144,7 +141,7 @@ def _consistent(pairs: DataFrame, texts: DataFrame, items: DataFrame, least_shar
     again = texts.withColumn("text_hash", F.xxhash64("doc_text")).alias("t").join(
         pairs.select("doc_id", "text_hash").distinct().alias("w"), doc_keys("t", "w"), "left_semi").dropDuplicates(
         ["doc_id", "text_hash"])
-    of_docs = _item_windows(_read(again, "doc_text")).select(
+    of_docs = _windows(_read(again, "doc_text"), "doc_id", "text_hash", "values").select(
         "doc_id", "text_hash", "window", F.col("at").alias("doc_at"),
         F.slice("values", F.col("at") + 1, WINDOW).alias("doc_values"))
 
