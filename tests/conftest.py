@@ -25,7 +25,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Tests set their own checkpoint folder only where the session has none.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="venue-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="venue-tests-"))
     yield session
 
 
