@@ -18,6 +18,7 @@ from venue_analytics.operators import users as usr
 from venue_analytics.operators import activity as act
 from venue_analytics.operators import affinity as aff
 from venue_analytics.operators import scripts as scr
+from venue_analytics.operators import collusion
 from venue_analytics.operators import graph as gr
 from venue_analytics.operators import opening
 from venue_analytics.operators import quality as qa
@@ -86,6 +87,7 @@ CASES = [
     (r.business_keywords, txt.BUSINESS_KEYWORDS_SQL),
     (r.reviewer_retention, act.REVIEWER_RETENTION_SQL),
     (r.extra_opening_hours, opening.EXTRA_OPENING_HOURS_SQL),
+    (r.coordinated_reviewers, collusion.COORDINATED_REVIEWERS_SQL),
     (r.friends_favourites, aff.FRIENDS_FAVOURITES_SQL),
     (t.public_demand_release, release.PUBLIC_DEMAND_SQL),
     (t.business_directory_csv, t.BUSINESS_DIRECTORY_SQL),

@@ -13,6 +13,7 @@ from venue_analytics.functions.lists import strip_spaces
 from venue_analytics.operators import activity as act
 from venue_analytics.operators import affinity as aff
 from venue_analytics.operators import categories as cat
+from venue_analytics.operators import collusion
 from venue_analytics.operators import clusters as clu
 from venue_analytics.operators import graph as gr
 from venue_analytics.operators import models as mdl
@@ -164,6 +165,10 @@ def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.reviewer_retention(src.reviews(spark, data_dir))
 
 
+def coordinated_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collusion.coordinated_reviewers(src.reviews(spark, data_dir))
+
+
 def friends_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     return aff.friends_favourites(src.reviewers(spark, data_dir), src.reviews(spark, data_dir), src.businesses(spark, data_dir))
 
