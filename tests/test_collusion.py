@@ -7,7 +7,9 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+from venue_analytics.operators import collusion
 from venue_analytics.operators.collusion import coordinated_reviewers
+from venue_analytics.session import materialize
 
 
 def test_pairs_against_all_pairs(spark):
@@ -34,3 +36,17 @@ def test_pairs_against_all_pairs(spark):
     got = {(r.user_id, r.other_user_id): (r.businesses, r.share) for r in coordinated_reviewers(table).collect()}
     assert got == want and want["x", "y"] == (3, 1.0) and len(want) > 20
     assert coordinated_reviewers(table.limit(0)).isEmpty()
+
+
+def test_pairs_are_looked_up_from_the_account_with_fewer_ratings(spark, monkeypatch):
+    """One account rates 400 businesses, 30 others rate three of them each; ids sort it first."""
+    stored = {}
+    monkeypatch.setattr(collusion, "materialize", lambda rows, label: stored.setdefault(label, materialize(rows, label)))
+    day = dt.datetime(2020, 1, 1)
+    rows = [(f"r{i}", "a", f"p{i:03}", 5.0, day, 0, 0, 0, "") for i in range(400)]
+    rows += [(f"s{u}-{i}", f"b{u:02}", f"p{3 * u + i:03}", 5.0, day, 0, 0, 0, "") for u in range(30) for i in range(3)]
+    table = spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars double, "
+                                  "date timestamp_ntz, useful int, funny int, cool int, text string")
+    got = {tuple(r) for r in collusion.coordinated_reviewers(table).collect()}
+    assert got == {("a", f"b{u:02}", 3, 1.0) for u in range(30)}
+    assert stored["meeting-pairs"].join(stored["numbered-ratings"], "account").count() == 90

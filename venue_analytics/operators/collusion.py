@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venue_analytics.operators.reviews import CURRENT_REVIEWS_SQL, current_reviews
-from venue_analytics.session import materialize
+from venue_analytics.session import materialize, numbered
 
 
 def coordinated_reviewers(reviews: DataFrame, least: int = 3, days: int = 7) -> DataFrame:
@@ -20,34 +20,43 @@ def coordinated_reviewers(reviews: DataFrame, least: int = 3, days: int = 7) ->
     But a pair that agrees on ``least`` businesses also agrees on one that is
     not among the ``least - 1`` most reviewed of either account, so accounts
     meet only through the others; all businesses count once a pair is found.
+    They are looked up from the account with fewer ratings, so that one with
+    very many adds no more rows to a pair than the other has.
     """
     current = materialize(current_reviews(reviews, ["user_id", "business_id", "stars", "date"]).where(
         "user_id IS NOT NULL AND business_id IS NOT NULL").select(
         "user_id", "business_id", "stars",
         F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("date")).alias("at")).distinct(),
         "current-ratings")
+    accounts, places = numbered(current, "user_id"), numbered(current, "business_id")
+    ratings = materialize(
+        current.join(accounts.withColumnRenamed("n", "account"), "user_id").join(
+            places.withColumnRenamed("n", "business"), "business_id").select("account", "business", "stars", "at"), "numbered-ratings")
     reach = days * 86_400_000_000
-    visited = current.select("user_id", "business_id").distinct()
-    popularity = visited.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviewers"))
-    by_popularity = Window.partitionBy("user_id").orderBy(F.desc("reviewers"), "business_id")
-    telling = visited.join(popularity, "business_id").withColumn("place", F.row_number().over(by_popularity)).where(
-        F.col("place") >= least).select("user_id", "business_id")
-    meeting = current.join(telling, ["user_id", "business_id"]).withColumn("slot", F.floor(F.col("at") / reach))
+    visited = ratings.select("account", "business").distinct()
+    popularity = visited.groupBy("business").agg(F.count(F.lit(1)).alias("reviewers"))
+    by_popularity = Window.partitionBy("account").orderBy(F.desc("reviewers"), "business")
+    telling = visited.join(popularity, "business").withColumn("place", F.row_number().over(by_popularity)).where(
+        F.col("place") >= least).select("account", "business")
+    given = ratings.groupBy("account").agg(F.count(F.lit(1)).alias("given"))
+    meeting = ratings.where("stars IS NOT NULL").join(telling, ["account", "business"]).join(given, "account").withColumn(
+        "slot", F.floor(F.col("at") / reach))
     near = meeting.withColumn("slot", F.explode(F.array(F.col("slot") - 1, F.col("slot"), F.col("slot") + 1)))
-    together = (F.col("a.user_id") < F.col("b.user_id")) & (F.abs(F.col("a.at") - F.col("b.at")) <= reach)
+    together = F.abs(F.col("a.at") - F.col("b.at")) <= reach
     same = lambda *columns: [F.col(f"a.{c}") == F.col(f"b.{c}") for c in columns]
-    pairs = meeting.alias("a").join(near.alias("b"), [*same("business_id", "stars", "slot"), together]).select(
-        F.col("a.user_id").alias("user_id"), F.col("b.user_id").alias("other_user_id")).distinct()
+    fewer = F.struct("a.given", "a.account") < F.struct("b.given", "b.account")
+    pairs = materialize(meeting.alias("a").join(near.alias("b"), [*same("business", "stars", "slot"), together, fewer]).select(
+        F.col("a.account").alias("account"), F.col("b.account").alias("other")).distinct(), "meeting-pairs")
 
-    of_first = pairs.join(current, "user_id")
-    agreed = of_first.alias("a").join(current.alias("b"), [
-        F.col("a.other_user_id") == F.col("b.user_id"), *same("business_id", "stars"), together]).groupBy(
-        "a.user_id", "a.other_user_id").agg(F.countDistinct("a.business_id").alias("businesses")).where(
-        F.col("businesses") >= least)
-    totals = visited.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
-    return agreed.join(totals, "user_id").join(
-        totals.select(F.col("user_id").alias("other_user_id"), F.col("total").alias("other_total")), "other_user_id").select(
-        "user_id", "other_user_id", "businesses", (F.col("businesses") / F.least("total", "other_total")).alias("share"))
+    agreed = pairs.join(ratings, "account").alias("a").join(ratings.alias("b"), [
+        F.col("a.other") == F.col("b.account"), *same("business", "stars"), together]).groupBy(
+        "a.account", "a.other").agg(F.countDistinct("a.business").alias("businesses")).where(F.col("businesses") >= least)
+    totals = visited.groupBy(F.col("account").alias("n")).agg(F.count(F.lit(1)).alias("total")).join(accounts, "n")
+    side = lambda number, name: totals.select(F.col("n").alias(number), F.struct("user_id", "total").alias(name))
+    found = agreed.join(side("account", "one"), "account").join(side("other", "two"), "other")
+    return found.select(
+        F.least("one.user_id", "two.user_id").alias("user_id"), F.greatest("one.user_id", "two.user_id").alias("other_user_id"),
+        "businesses", (F.col("businesses") / F.least("one.total", "two.total")).alias("share"))
 
 
 # DuckDB statement stating what the job returns.
