@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venue_analytics.functions.lists import clean_pieces
-from venue_analytics.session import durable
+from venue_analytics.session import durable, numbered
 
 
 def listed_friends(users: DataFrame) -> DataFrame:
@@ -159,10 +159,15 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
 
 def reviewer_pagerank(users: DataFrame, damping: float = 0.85) -> DataFrame:
-    """PageRank of every user in the directed graph of listed, known friends."""
-    nodes = users.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-    edges = friend_edges(users).select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst"))
-    return pagerank(nodes, edges, damping).select(F.col("id").alias("user_id"), "rank")
+    """PageRank of every user in the directed graph of listed, known friends.
+
+    Every round moves and stores all ids, so users are numbered first.
+    """
+    ids = numbered(users, "user_id")
+    edges = friend_edges(users).join(ids.withColumnRenamed("n", "src"), "user_id").join(
+        ids.select(F.col("user_id").alias("friend_id"), F.col("n").alias("dst")), "friend_id").select("src", "dst")
+    ranks = pagerank(ids.select(F.col("n").alias("id")), edges, damping)
+    return ranks.join(ids.withColumnRenamed("n", "id"), "id").select("user_id", "rank")
 
 
 def two_hop_pairs(edges: DataFrame, pairs_per_bucket: int = 1_000_000, max_buckets: int = 1024) -> DataFrame:
