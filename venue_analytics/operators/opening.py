@@ -10,6 +10,7 @@ from venue_analytics.functions.geo import geohash_sql, with_geohash
 from venue_analytics.functions.hours import open_at, weekly_schedule
 from venue_analytics.functions.lists import clean_pieces, strip_spaces
 from venue_analytics.operators.recommend import CELL_PRECISION, _open_inclusive_sql, first_shared_token, one_row_per_request
+from venue_analytics.session import spread
 
 ZONES = ["UTC", *sorted(set(STATE_ZONES.values()))]
 
@@ -35,18 +36,25 @@ def extra_opening_hours(requests: DataFrame, business: DataFrame, precision: int
 
     zone = F.array_position(F.array(*map(F.lit, ZONES)), F.coalesce(
         F.create_map(*[F.lit(x) for pair in STATE_ZONES.items() for x in pair])[F.col("state")], F.lit("UTC"))).cast("int") - 1
+    # A business's records in one cell meet a request together, so each pair is decided within its row.
     offered = with_geohash(business.where("is_open = 1").select(
         "business_id", "latitude", "longitude", F.array_distinct(clean_pieces(F.col("categories"))).alias("cats"),
-        weekly_schedule(F.col("hours")).alias("schedule"), zone.alias("zone")), "latitude", "longitude", precision, "geokey")
-    met = asked.select("*", F.explode("wanted").alias("token")).join(
-        offered.select("business_id", "geokey", "cats", "schedule", "zone", F.explode("cats").alias("token")), ["geokey", "token"]
-    ).where(first_shared_token()).withColumn("time", F.get("times", F.col("zone")))
+        weekly_schedule(F.col("hours")).alias("schedule"), zone.alias("zone")), "latitude", "longitude", precision, "geokey").where(
+        "geokey IS NOT NULL").groupBy("business_id", "geokey").agg(
+        F.collect_set(F.struct("cats", "schedule", "zone")).alias("records")).withColumn(
+        "cats", F.array_distinct(F.flatten("records.cats")))
+    # A busy cell's requests are dealt by the day of the week, so that many tasks share them and few count the same hour.
+    met = spread(asked.select("*", F.explode("wanted").alias("token"), F.floor(F.get("times", F.lit(0)) / 86400).cast("int").alias("day")),
+                 "geokey", "token", "day").join(
+        spread(offered.select("*", F.explode("cats").alias("token")).withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(6)))),
+               "geokey", "token", "day"), ["geokey", "token", "day"]).where(first_shared_token())
     # Times count from a Thursday, as epoch seconds do.
-    weekday, second = weekday_index(F.col("time")), second_of_day(F.col("time"))
-    missed = met.groupBy("geokey", "wanted", "times", "business_id").agg(
-        F.max("requests").alias("requests"), F.max(open_at(F.col("schedule"), weekday, second)).alias("open"),
-        F.collect_set(F.struct(weekday.alias("day"), F.floor(second / 3600).cast("int").alias("hour"))).alias("hours")).where("NOT open")
-    return missed.select("business_id", "requests", F.explode("hours").alias("at")).groupBy(
+    local = met.select("business_id", "requests", F.transform(
+        F.filter("records", lambda r: F.arrays_overlap(r["cats"], F.col("wanted"))),
+        lambda r: F.struct(r["schedule"].alias("schedule"), F.get("times", r["zone"]).alias("time"))).alias("local"))
+    missed = local.where(~F.exists("local", lambda x: open_at(x["schedule"], weekday_index(x["time"]), second_of_day(x["time"]))))
+    return missed.select("business_id", "requests", F.explode(F.array_distinct(F.transform("local", lambda x: F.struct(
+        weekday_index(x["time"]).alias("day"), F.floor(second_of_day(x["time"]) / 3600).cast("int").alias("hour"))))).alias("at")).groupBy(
         "business_id", weekday_name(F.col("at.day")).alias("weekday"), F.col("at.hour").alias("hour")).agg(
         F.sum("requests").alias("missed_requests"))
 
