@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from venue_analytics.operators import affinity
+from venue_analytics.operators import affinity, text
+from venue_analytics.schemas import REVIEWS
 
 
 def tasks(rows):
@@ -16,3 +17,10 @@ def test_friends_meet_what_they_love_in_many_tasks(spark):
     loved = spark.range(80).selectExpr("'f' || id % 40 AS friend_id", "'b' || id AS business_id").distinct()
     told = affinity.told_by_friends(edges, loved)
     assert told.count() == 80 and tasks(told) > 1
+
+
+def test_reviews_are_split_into_words_in_many_tasks(spark):
+    columns = {"review_id": "concat('r', id)", "business_id": "concat('b', id % 3)", "text": "'Good good soup'", "date": "TIMESTAMP_NTZ '2020-01-01 00:00:00'"}
+    reviews = spark.range(60).selectExpr(*[f"CAST({columns.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in REVIEWS])
+    split = text.business_words(reviews)
+    assert split.count() == 120 and tasks(split) > 1

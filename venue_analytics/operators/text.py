@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venue_analytics.operators.reviews import CURRENT_REVIEWS_SQL, current_reviews
-from venue_analytics.session import materialize
+from venue_analytics.session import materialize, spread
 
 LETTER_RUN = r"\p{L}+"
 WORD_RUN = r"[\p{L}\p{Nd}]+"
@@ -45,6 +45,16 @@ def top_words_by_star(reviews: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def business_words(reviews: DataFrame) -> DataFrame:
+    """(business_id, word) once for each current review of the business that holds the word.
+
+    A text becomes a row for each of its words, so the reviews are spread
+    before they are split.
+    """
+    cur = current_reviews(spread(reviews, "review_id"), ["business_id", "text"]).where("business_id IS NOT NULL AND text IS NOT NULL")
+    return cur.select("business_id", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+
+
 def business_keywords(reviews: DataFrame, k: int = 5) -> DataFrame:
     """Per business, the k words that most set its current reviews apart from other businesses'.
 
@@ -53,10 +63,8 @@ def business_keywords(reviews: DataFrame, k: int = 5) -> DataFrame:
     business has never appears.  Counts of (business, word) are written once
     and read for all three sums.
     """
-    cur = current_reviews(reviews, ["business_id", "text"]).where("business_id IS NOT NULL AND text IS NOT NULL")
     counts = materialize(
-        cur.select("business_id", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-        .groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("reviews")), "business-words")
+        business_words(reviews).groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("reviews")), "business-words")
     businesses = counts.select("business_id").distinct().count()
     spread_of = counts.groupBy("word").agg(F.count(F.lit(1)).alias("held_by")).where(F.col("held_by") < businesses)
     score = F.round(F.col("reviews") * F.log(F.lit(float(businesses)) / F.col("held_by")), 6)
