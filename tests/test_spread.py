@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from venue_analytics.operators import affinity, text
+from venue_analytics.operators import affinity, recommend, text, topk
 from venue_analytics.schemas import REVIEWS
+from venue_analytics.sources import tables as sources
 
 
 def tasks(rows):
@@ -24,3 +25,11 @@ def test_reviews_are_split_into_words_in_many_tasks(spark):
     reviews = spark.range(60).selectExpr(*[f"CAST({columns.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in REVIEWS])
     split = text.business_words(reviews)
     assert split.count() == 120 and tasks(split) > 1
+
+
+def test_requests_meet_businesses_without_a_broadcast(spark, sf0001):
+    requests, business = sources.location_requests(spark, sf0001), sources.businesses(spark, sf0001)
+    lists = topk.business_lists(business, trim_tokens=True)
+    for pairs in (recommend.eligible_pairs(requests, business), topk._eligible(topk.request_tokens(requests), lists, True)):
+        assert pairs.count() > 0
+        assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()
