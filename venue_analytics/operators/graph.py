@@ -8,11 +8,17 @@ lost executor costs one iteration, not the whole history.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venue_analytics.functions.lists import clean_pieces
-from venue_analytics.session import durable, numbered
+from venue_analytics.llm.workers import ship_package
+from venue_analytics.session import durable, numbered, spread
 
 
 def listed_friends(users: DataFrame) -> DataFrame:
@@ -170,50 +176,85 @@ def reviewer_pagerank(users: DataFrame, damping: float = 0.85) -> DataFrame:
     return ranks.join(ids.withColumnRenamed("n", "id"), "id").select("user_id", "rank")
 
 
-def two_hop_pairs(edges: DataFrame, pairs_per_bucket: int = 1_000_000, max_buckets: int = 1024) -> DataFrame:
-    """Distinct (u, w) with u < w, joined by a path u - mid - w in an undirected
-    edge table (both directions stored); each unordered pair appears once.
+PATHS_AT_ONCE = 4_000_000
 
-    A middle user with d neighbours yields d^2 paths, so a hub would put
-    millions of paths in one task.  Each middle user is therefore split into
-    ``ceil(d^2 / pairs_per_bucket)`` buckets: its incoming side is spread
-    over the buckets by a hash of u and its outgoing side is copied into
-    each bucket.  Only hubs get more than one bucket, so only their edges
-    are copied, and every bucket holds about the same number of paths.
-    """
-    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
-    buckets = degree.select(
-        F.col("src").alias("mid"),
-        F.least(F.ceil(F.col("d") * F.col("d") / F.lit(float(pairs_per_bucket))), F.lit(max_buckets))
-        .cast("int").alias("nb"),
-    )
-    left = (
-        edges.select(F.col("dst").alias("u"), F.col("src").alias("mid"))
-        .join(buckets, "mid")
-        .withColumn("salt", F.pmod(F.xxhash64("u"), F.col("nb")).cast("int"))
-        .drop("nb")
+
+def friend_blocks(edges: DataFrame, blocks: int) -> DataFrame:
+    """Per user ``n``: its ``block`` and its neighbours, ``parts``, listed by their blocks."""
+    block = lambda c: F.pmod(F.xxhash64(c), F.lit(blocks)).cast("int")
+    return (
+        edges.groupBy(F.col("src").alias("n"), block("dst").alias("b")).agg(F.collect_list("dst").alias("ids"))
+        .groupBy("n").agg(F.collect_list(F.struct("b", "ids")).alias("parts"))
+        .withColumn("block", block("n"))
     )
-    right = (
-        edges.select(F.col("src").alias("mid"), F.col("dst").alias("w"))
-        .join(buckets, "mid")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)))
-        .drop("nb")
+
+
+def two_hop_counts(edges: DataFrame, links_per_task: int = 8_000_000) -> DataFrame:
+    """Per user ``n`` of an undirected edge table (both directions stored): the
+    distinct users exactly two steps away.
+
+    A user with d neighbours joins d^2 pairs, far too many to shuffle.  Users
+    are dealt into blocks instead, and a task counts, for the users of one
+    block, whom they reach in another.  It needs their neighbours and those
+    neighbours' lists, so lists are copied once for a block and paths never
+    leave their task.  More links make more blocks, not larger tasks.
+    """
+    ship_package(edges.sparkSession)
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(math.ceil(math.sqrt(tasks)), math.ceil(edges.count() / links_per_task))
+    lists = durable(friend_blocks(edges, blocks))
+    near = lists.select("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("target"), "n",
+                        F.flatten("parts.ids").alias("ids"))
+    far = lists.select("n", F.explode("parts.b").alias("block"), "parts").select("n", "block", F.inline("parts")).select(
+        "block", F.col("b").alias("target"), "n", "ids")
+    keys = ["block", "target"]
+    return (
+        spread(near, *keys).groupBy(*keys).cogroup(spread(far, *keys).groupBy(*keys))
+        .applyInArrow(_count_reached, "n long, reached long")
+        .groupBy("n").agg(F.sum("reached").alias("two_hop"))
     )
-    # Both sides hash-partitioned on (mid, salt) with a fixed count: the buckets
-    # land in different tasks, and a small edge table is not merged into one
-    # task that would then emit every path.
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = left.repartition(parts, "mid", "salt")
-    right = right.repartition(parts, "mid", "salt")
-    return left.join(right, ["mid", "salt"]).where(F.col("u") < F.col("w")).select("u", "w").distinct()
+
+
+def _count_reached(near: pa.Table, far: pa.Table) -> pa.Table:
+    """Per row of ``near``: distinct ids in the ``far`` lists of its neighbours, less itself and its neighbours."""
+    users, (friends, sizes) = near["n"].to_numpy(), _flat(near["ids"])
+    mids, (ends, lengths) = far["n"].to_numpy(), _flat(far["ids"])
+    reached = np.zeros(len(users), np.int64)
+    if len(users) and len(mids):
+        order = np.argsort(mids)
+        mids, starts, lengths = mids[order], (np.cumsum(lengths) - lengths)[order], lengths[order]
+        known, ends = np.unique(ends, return_inverse=True)
+        place = lambda ids, among: np.minimum(np.searchsorted(among, ids), len(among) - 1)
+        owner, at = np.repeat(np.arange(len(users)), sizes), place(friends, mids)
+        paths = np.where(mids[at] == friends, lengths[at], 0)
+        # Users are taken in runs of about PATHS_AT_ONCE paths.
+        run = (np.cumsum(paths) // PATHS_AT_ONCE)[np.maximum(np.cumsum(sizes) - 1, 0)]
+        cuts = np.r_[0, np.flatnonzero(np.diff(run)) + 1, len(users)]
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            mine = slice(*np.searchsorted(owner, [first, last]))
+            n = paths[mine]
+            steps = np.repeat(starts[at[mine]] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            pairs = np.repeat(owner[mine], n) * len(known) + ends[steps]
+            pairs.sort()
+            pairs = pairs[np.r_[True, pairs[1:] != pairs[:-1]]] if len(pairs) else pairs
+            reached += np.bincount(pairs // len(known), minlength=len(users))
+            ids, whose = np.r_[friends[mine], users[first:last]], np.r_[owner[mine], np.arange(first, last)]
+            code = place(ids, known)
+            direct, whose = (whose * len(known) + code)[known[code] == ids], whose[known[code] == ids]
+            if len(pairs):
+                reached -= np.bincount(whose[pairs[place(direct, pairs)] == direct], minlength=len(users))
+    return pa.table({"n": users, "reached": reached})
+
+
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a list column, and the length of each list."""
+    return pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy().astype(np.int64)
 
 
 def user_social_reach(users: DataFrame) -> DataFrame:
     """Per user: mutual-graph neighbours and distinct users exactly two hops away.
 
-    Users get numeric ids (fixed by a checkpoint) so the path join and the
-    distinct shuffle pairs of longs instead of pairs of strings, and each
-    unordered pair is produced once and credited to both ends.
+    Users get numeric ids (fixed by a checkpoint), so lists hold longs instead of strings.
     """
     ids = durable(
         users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
@@ -225,13 +266,7 @@ def user_social_reach(users: DataFrame) -> DataFrame:
         .join(ids.select(F.col("user_id").alias("dst"), F.col("n").alias("d")), "dst")
         .select(F.col("s").alias("src"), F.col("d").alias("dst"))
     )
-    pairs = two_hop_pairs(e).join(
-        e.select(F.col("src").alias("u"), F.col("dst").alias("w")), ["u", "w"], "left_anti"
-    )
-    two_hop = (
-        pairs.select(F.col("u").alias("n")).unionByName(pairs.select(F.col("w").alias("n")))
-        .groupBy("n").agg(F.count(F.lit(1)).alias("two_hop"))
-    )
+    two_hop = two_hop_counts(e)
     degree = e.groupBy(F.col("src").alias("n")).agg(F.count(F.lit(1)).alias("friends"))
     return (
         ids.join(degree, "n", "left").join(two_hop, "n", "left")
