@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from venue_analytics.operators import affinity, recommend, text, topk
+from venue_analytics.plans import batch
 from venue_analytics.schemas import REVIEWS
 from venue_analytics.sources import tables as sources
 
@@ -33,3 +34,10 @@ def test_requests_meet_businesses_without_a_broadcast(spark, sf0001):
     for pairs in (recommend.eligible_pairs(requests, business), topk._eligible(topk.request_tokens(requests), lists, True)):
         assert pairs.count() > 0
         assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_nightly_recommendations_send_no_businesses_through_the_driver(spark, sf0001):
+    name, job, _ = batch.NIGHTLY_JOBS[3]
+    answers = job(spark, sf0001)
+    assert name == "business_recommendation" and answers.count() > 0
+    assert "BroadcastExchange" not in answers._jdf.queryExecution().executedPlan().toString()
