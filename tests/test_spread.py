@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from venue_analytics.operators import affinity, recommend, text, topk
 from venue_analytics.plans import batch
 from venue_analytics.schemas import REVIEWS
+from venue_analytics.sources import keyed_tables
 from venue_analytics.sources import tables as sources
 
 
@@ -41,3 +42,16 @@ def test_nightly_recommendations_send_no_businesses_through_the_driver(spark, sf
     answers = job(spark, sf0001)
     assert name == "business_recommendation" and answers.count() > 0
     assert "BroadcastExchange" not in answers._jdf.queryExecution().executedPlan().toString()
+
+
+def test_summaries_and_upserts_send_no_table_through_the_driver(spark, sf0001):
+    _, job, spec = batch.NIGHTLY_JOBS[1]
+    summary = job(spark, sf0001)
+    # A null name in the stored table matches a null name in the batch.
+    stored = spark.createDataFrame([("a", None, 1), ("b", "x", 1)], "id string, name string, n int")
+    changed = spark.createDataFrame([("a", None, 2), ("c", None, 2)], "id string, name string, n int")
+    merged = keyed_tables.upsert(stored, changed, ["id", "name"], ["id"])
+    assert spec.name == "review_summary" and summary.count() > 0
+    assert sorted((row.id, row.n) for row in merged.collect()) == [("a", 2), ("b", 1), ("c", 2)]
+    for rows in (summary, merged):
+        assert "BroadcastExchange" not in rows._jdf.queryExecution().executedPlan().toString()
