@@ -55,3 +55,9 @@ def test_summaries_and_upserts_send_no_table_through_the_driver(spark, sf0001):
     assert sorted((row.id, row.n) for row in merged.collect()) == [("a", 2), ("b", 1), ("c", 2)]
     for rows in (summary, merged):
         assert "BroadcastExchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_of_a_cell_are_written_with_few_businesses_in_a_task(spark, sf0001):
+    pairs = recommend.same_cell_pairs(sources.location_requests(spark, sf0001), sources.businesses(spark, sf0001))
+    held = pairs.groupBy(F.spark_partition_id().alias("task")).agg(F.countDistinct("business_id").alias("n")).agg(F.sum("n"), F.count("n")).first()
+    assert held[1] > 1 and held[0] <= 2 * pairs.select("business_id").distinct().count()
