@@ -9,6 +9,10 @@ candidate's exact Jaccard similarity is then computed from its shingle sets.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,14 +80,60 @@ def business_keywords(reviews: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def shingle_sets(reviews: DataFrame, min_words: int = 30, n: int = 5) -> DataFrame:
-    """(review_id, shingles): distinct 64-bit hashes of n-word shingles per text."""
-    w = reviews.select("review_id", words(F.col("text"), WORD_RUN).alias("w")).where(F.size("w") >= min_words)
+def shingle_sets(reviews: DataFrame, min_words: int = 30, n: int = 5, keep: tuple[str, ...] = ("review_id",)) -> DataFrame:
+    """(*keep, shingles): distinct 64-bit hashes of n-word shingles per text."""
+    w = reviews.select(*keep, words(F.col("text"), WORD_RUN).alias("w")).where(F.size("w") >= min_words)
     shingles = F.transform(
         F.sequence(F.lit(0), F.size("w") - n),
         lambda i: F.xxhash64(F.array_join(F.slice("w", i + 1, n), " ")),
     )
-    return w.select("review_id", F.array_distinct(shingles).alias("shingles"))
+    return w.select(*keep, F.array_distinct(shingles).alias("shingles"))
+
+
+SKETCH_BITS = 128
+
+
+def signature(shingles: Column, bands: int, rows_per_band: int) -> Column:
+    """Of each shingle set's MinHash values: a 64-bit key per band, and a sketch of one bit per value in two numbers.
+
+    It is computed where the set is, so neither the shingles nor the values
+    are shuffled.  Two sketches differ in about (1 - Jaccard) / 2 of their bits.
+    """
+    factors = np.random.default_rng(5).integers(1, 1 << 62, (bands, rows_per_band), np.uint64) * np.uint64(2) + np.uint64(1)
+    mix, bits = np.uint64(0x9E3779B97F4A7C15), SKETCH_BITS
+
+    def signatures(sets: pa.Array) -> pa.Array:
+        starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
+        hashes = sets.flatten().to_numpy().view(np.uint64)
+        keys = np.empty((len(sets), len(factors)), np.uint64)
+        sketch, values = np.zeros((2, len(sets)), np.uint64), 0
+        for band, row in enumerate(factors):
+            key = np.full(len(sets), band + 1, np.uint64)
+            for factor in row:
+                least = np.minimum.reduceat(hashes * factor, starts)
+                key = (key ^ least) * mix
+                key ^= key >> np.uint64(32)
+                if values < bits:
+                    sketch[values % 2] = sketch[values % 2] << np.uint64(1) | least * mix >> np.uint64(63)
+                values += 1
+            keys[:, band] = key
+        ends = np.arange(len(sets) + 1, dtype=np.int32) * np.int32(len(factors))
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64)))
+        return pa.StructArray.from_arrays([*(pa.array(half.view(np.int64)) for half in sketch), lists], ["even", "odd", "keys"])
+
+    return F.arrow_udf(signatures, "struct<even:bigint,odd:bigint,keys:array<bigint>>")(shingles)
+
+
+def signed_texts(reviews: DataFrame, bands: int = 20, rows_per_band: int = 5, min_words: int = 30) -> DataFrame:
+    """Current reviews with text, number of shingles, class and band keys.
+
+    Reviews with equal sets share a class, named by its sketch and a hash of
+    the whole set.
+    """
+    sets = shingle_sets(current_reviews(reviews, ["text"]), min_words, keep=("review_id", "text"))
+    signed = sets.select("review_id", "text", F.size("shingles").alias("n"), F.xxhash64(F.array_sort("shingles")).alias("hash"),
+                         signature(F.col("shingles"), bands, rows_per_band).alias("s"))
+    return signed.select("review_id", "text", "n", F.struct("s.even", "s.odd", "hash").alias("class"), "s.keys")
 
 
 def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, bands: int = 20,
@@ -95,14 +145,12 @@ def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, bands: int
     candidate is verified exactly, so no pair below the threshold is output.
 
     Reviews with equal sets are compared with others once, as one class, and
-    meet each other only where their pairs are output.
+    meet each other only where their pairs are output.  Texts are stored in
+    place of their shingles, which take several times the room.
     """
-    same = F.array_sort("shingles")
-    members = materialize(shingle_sets(current_reviews(reviews, ["text"]), min_words).select(
-        F.concat_ws("-", F.xxhash64(same).cast("string"), F.hash(same).cast("string")).alias("class"), "review_id", "shingles"), "shingle-sets")
-    classes = materialize(members.groupBy("class").agg(F.first("shingles").alias("shingles")), "shingle-classes")
+    members = materialize(signed_texts(reviews, bands, rows_per_band, min_words), "review-texts")
     ids = members.select("class", "review_id")
-    pairs = _similar_classes(classes, threshold, bands, rows_per_band)
+    pairs = _similar_classes(members, threshold, min(bands * rows_per_band, SKETCH_BITS), min_words)
     across = pairs.join(ids.select(F.col("class").alias("class_a"), F.col("review_id").alias("one")), "class_a").join(
         ids.select(F.col("class").alias("class_b"), F.col("review_id").alias("other")), "class_b")
     within = ids.withColumnRenamed("review_id", "one").join(ids.withColumnRenamed("review_id", "other"), "class").where("one < other")
@@ -110,29 +158,33 @@ def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, bands: int
         F.least("one", "other").alias("review_id_a"), F.greatest("one", "other").alias("review_id_b"), "jaccard")
 
 
-def _similar_classes(classes: DataFrame, threshold: float, bands: int, rows_per_band: int) -> DataFrame:
+def candidate_classes(members: DataFrame, threshold: float, bits: int) -> DataFrame:
+    """Pairs of classes that share a band and whose sizes and sketches allow Jaccard >= threshold.
+
+    The keys are dealt once; both sides of the join read that one shuffle.
+    Unlike texts that share a band by chance grow with the square of the
+    texts.  Their sketches tell most of them apart within the join: a
+    pair may differ in 4.5 standard deviations more bits than are expected at
+    the threshold, which keeps over 99.9% of the pairs there.
+    """
+    p = (1 - threshold) / 2
+    most = math.ceil(bits * p + 4.5 * math.sqrt(bits * p * (1 - p)))
+    keyed = spread(members.select(F.explode("keys").alias("key"), "class", "n"), "key").distinct()
+    a = keyed.select("key", F.col("class").alias("class_a"), F.col("n").alias("n_a"))
+    b = keyed.select("key", F.col("class").alias("class_b"), F.col("n").alias("n_b"))
+    differ = sum(F.bit_count(F.col(f"class_a.{half}").bitwiseXOR(F.col(f"class_b.{half}"))) for half in ("even", "odd"))
+    near = (F.col("class_a") < F.col("class_b")) & (F.least("n_a", "n_b") / F.greatest("n_a", "n_b") >= threshold)
+    return a.join(b.hint("merge"), "key").where(near & (differ <= most)).select("class_a", "class_b").distinct()
+
+
+def _similar_classes(members: DataFrame, threshold: float, bits: int, min_words: int) -> DataFrame:
     """Pairs of classes that share a band and have Jaccard >= threshold."""
-    k = bands * rows_per_band
-    # One row per shingle and k min-aggregates, evaluated in generated code.
-    per_shingle = classes.select("class", F.explode("shingles").alias("s"))
-    mins = per_shingle.groupBy("class").agg(*[F.min(F.xxhash64("s", F.lit(i))).alias(f"m{i}") for i in range(k)])
-    sig = mins.select("class", F.array(*[F.col(f"m{i}") for i in range(k)]).alias("sig"))
-    keyed = sig.select(
-        "class",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)).alias("h")),
-            )
-        ).alias("key"),
-    )
-    a = keyed.select(F.col("class").alias("class_a"), "key")
-    b = keyed.select(F.col("class").alias("class_b"), "key")
-    candidates = a.join(b, "key").where(F.col("class_a") < F.col("class_b")).select(
-        "class_a", "class_b"
-    ).distinct()
-    sa = classes.select(F.col("class").alias("class_a"), F.col("shingles").alias("sa"))
-    sb = classes.select(F.col("class").alias("class_b"), F.col("shingles").alias("sb"))
+    candidates = materialize(candidate_classes(members, threshold, bits), "candidate-classes")
+    wanted = candidates.select(F.explode(F.array("class_a", "class_b")).alias("class")).distinct()
+    texts = members.select("class", "text").join(wanted, "class", "left_semi").groupBy("class").agg(F.first("text").alias("text"))
+    sets = materialize(shingle_sets(texts, min_words, keep=("class",)), "shingle-sets")
+    sa = sets.select(F.col("class").alias("class_a"), F.col("shingles").alias("sa"))
+    sb = sets.select(F.col("class").alias("class_b"), F.col("shingles").alias("sb"))
     scored = candidates.join(sa, "class_a").join(sb, "class_b").select(
         "class_a",
         "class_b",
